@@ -21,6 +21,12 @@ def is_missing_text(col: Column | str) -> Column:
     return c.isNull() | c.isin(*MISSING_TOKENS)
 
 
+def is_blank_or_missing(col: Column | str) -> Column:
+    """True when a text cell is NULL, a missing token, or only spaces."""
+    c = F.col(col) if isinstance(col, str) else col
+    return is_missing_text(c) | (F.trim(c) == "")
+
+
 def text_or_null(col: Column | str) -> Column:
     """The text unchanged, or NULL when it is a missing token."""
     c = F.col(col) if isinstance(col, str) else col

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.missing import is_missing_text
+from strata.functions.missing import is_blank_or_missing
 from strata.functions.timestamps import parse_timestamp
 
 ORDER_COLUMNS = [
@@ -86,7 +86,7 @@ def products_dedup(products: DataFrame) -> DataFrame:
     counted = products.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     rest = [c for c in cols if c not in ("product_id", "product_category_name")]
     preference = F.struct(
-        is_missing_text("product_category_name").alias("_no_category"),
+        is_blank_or_missing("product_category_name").alias("_no_category"),
         (-F.col("_n")).alias("_neg_n"),
         *_nulls_last("product_category_name"),
         *[part for c in rest for part in _nulls_last(c)],

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.geo import haversine_km
 from strata.functions.text import normal_form, state_code
 from strata.operators.dedup import customers_dedup, latest_order_records
+from strata.plans import duckdb_sql as _sql
 from strata.plans.sales import distinct_items
 from strata.sources.tables import read_source
 
@@ -87,3 +88,50 @@ def seller_customer_distance_job(spark: SparkSession, source_dir: str) -> DataFr
         read_source(spark, source_dir, "order_items"), read_source(spark, source_dir, "sellers"),
         read_source(spark, source_dir, "shop_orders"), read_source(spark, source_dir, "customers"),
         read_source(spark, source_dir, "geolocation"))
+
+
+# ---- the same results in DuckDB SQL, checked by the test suite ------------------
+
+def _most_frequent_sql(expr: str, name: str) -> str:
+    return f"""{name}_pick AS (
+  SELECT zip_code_prefix, v AS {name} FROM (
+    SELECT zip_code_prefix, v, row_number() OVER (PARTITION BY zip_code_prefix
+             ORDER BY n DESC, v ASC) AS rn
+    FROM (SELECT geolocation_zip_code_prefix AS zip_code_prefix, {expr} AS v, count(*) AS n
+          FROM geolocation GROUP BY ALL) WHERE v IS NOT NULL) WHERE rn = 1)"""
+
+
+CITY_NAME_NORMALIZATION_SQL = ("WITH " + _most_frequent_sql(_sql.normal_form("geolocation_city"), "city")
+                               + ",\n" + _most_frequent_sql(_sql.state_code("geolocation_state"), "state")
+                               + """,
+r AS (SELECT geolocation_zip_code_prefix AS zip_code_prefix, CAST(count(*) AS BIGINT) AS n_rows
+      FROM geolocation GROUP BY ALL)
+SELECT r.zip_code_prefix, c.city, s.state, r.n_rows
+FROM r LEFT JOIN city_pick c ON r.zip_code_prefix = c.zip_code_prefix
+LEFT JOIN state_pick s ON r.zip_code_prefix = s.zip_code_prefix""")
+
+_CENTROIDS = f"""centroids AS (
+  SELECT geolocation_zip_code_prefix AS zip_code_prefix, avg(geolocation_lat) AS lat,
+         avg(geolocation_lng) AS lng, CAST(count(*) AS BIGINT) AS n_points
+  FROM geolocation
+  WHERE geolocation_lat BETWEEN {LAT_RANGE[0]} AND {LAT_RANGE[1]}
+    AND geolocation_lng BETWEEN {LNG_RANGE[0]} AND {LNG_RANGE[1]}
+  GROUP BY ALL)"""
+
+ZIP_PREFIX_CENTROIDS_SQL = "WITH " + _CENTROIDS + "\nSELECT * FROM centroids"
+
+SELLER_CUSTOMER_DISTANCE_SQL = ("WITH " + _CENTROIDS + ",\n" + _sql.DISTINCT_ITEMS + ",\n"
+                                + _sql.LATEST_ORDERS + ",\n" + _sql.CUSTOMERS_DEDUP + f""",
+j AS (
+  SELECT {_sql.state_code('c.customer_state')} AS state,
+         radians(sp.lat) AS p1, radians(cp.lat) AS p2,
+         radians(cp.lat) - radians(sp.lat) AS dlat, radians(cp.lng) - radians(sp.lng) AS dlng
+  FROM d_items i JOIN sellers s ON i.seller_id = s.seller_id
+  JOIN centroids sp ON s.seller_zip_code_prefix = sp.zip_code_prefix
+  JOIN latest l ON i.order_id = l.order_id
+  JOIN cust c ON l.customer_id = c.customer_id
+  JOIN centroids cp ON c.customer_zip_code_prefix = cp.zip_code_prefix)
+SELECT state, CAST(count(*) AS BIGINT) AS n_items,
+       avg(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(dlat / 2), 2)
+           + cos(p1) * cos(p2) * pow(sin(dlng / 2), 2))))) AS avg_km
+FROM j GROUP BY state""")

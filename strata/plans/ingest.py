@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.schemas import ORDER_TABLES, SILVER_INPUT_COLUMNS, projected_schema, source_schema
+from strata.plans import duckdb_sql as _sql
+from strata.schemas import (ORDER_TABLES, SILVER_INPUT_COLUMNS, SOURCE_SCHEMAS, projected_schema,
+                            source_schema)
 from strata.session import run_folder
 from strata.sources import bronze, raw
 from strata.sources.tables import read_source, read_sources
@@ -92,3 +94,32 @@ def scan_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
     load_bronze(spark, f"{folder}/raw", f"{folder}/bronze", tables=["order_payments"]).collect()
     return bronze.scan_documents(spark, bronze.bronze_path(f"{folder}/bronze", "order_payments"),
                                  projected_schema("order_payments", ["order_id", "payment_value"]))
+
+
+# ---- the same results in DuckDB SQL, checked by the test suite ------------------
+
+LAND_RAW_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, "
+    f"CAST({len(SOURCE_SCHEMAS[t])} AS INTEGER) AS n_columns FROM {t}" for t in ORDER_TABLES)
+
+
+def _null_cells(table: str) -> str:
+    return " + ".join(f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT)"
+                      for c, _ in SOURCE_SCHEMAS[table])
+
+
+LOAD_BRONZE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS n_documents, "
+    f"CAST({_null_cells(t)} AS BIGINT) AS n_null_cells FROM ({_sql.bronze_select(t)})"
+    for t in ORDER_TABLES)
+
+SCAN_CSV_SQL = f"""
+SELECT order_id, CAST(order_item_id AS BIGINT) AS order_item_id, product_id, seller_id,
+       shipping_limit_date, {_sql.nan_null('price')} AS price,
+       {_sql.nan_null('freight_value')} AS freight_value
+FROM order_items"""
+
+SCAN_DOCUMENTS_SQL = f"""
+SELECT CASE WHEN order_id IN ({_sql.TOKENS}) THEN NULL ELSE order_id END AS order_id,
+       {_sql.nan_null('payment_value')} AS payment_value
+FROM order_payments"""

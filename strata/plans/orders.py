@@ -16,6 +16,7 @@ from strata.functions.money import money_sum
 from strata.functions.text import state_code, status_key
 from strata.functions.timestamps import parse_timestamp, utc_date, utc_month
 from strata.operators.dedup import customers_dedup, latest_order_records
+from strata.plans import duckdb_sql as _sql
 from strata.plans.silver import payments_per_order
 from strata.sources.tables import read_bronze, read_source
 
@@ -163,3 +164,86 @@ def customer_rfm_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_cohort_retention(read_source(spark, source_dir, "shop_orders"),
                                     read_source(spark, source_dir, "customers"))
+
+
+# ---- the same results in DuckDB SQL, checked by the test suite ------------------
+
+ORDER_STATUS_COUNTS_SQL = "WITH " + _sql.LATEST_ORDERS + f"""
+SELECT {_sql.category_key('order_status')} AS status, CAST(count(*) AS BIGINT) AS n_orders
+FROM latest GROUP BY ALL"""
+
+DAILY_ORDERS_AND_REVENUE_SQL = ("WITH " + _sql.LATEST_ORDERS + ",\n" + _sql.bronze_ctes("order_payments")
+                                + ",\n" + _sql.PAYMENT_TOTALS + f"""
+SELECT CAST({_sql.parse_ts('l.order_purchase_timestamp')} AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS n_orders,
+       CAST(count(DISTINCT CASE WHEN NOT {_sql.missing('l.customer_id')} THEN l.customer_id END)
+            AS BIGINT) AS n_customers,
+       {_sql.money_sum('t.payment_value')} AS paid_value
+FROM latest l LEFT JOIN pay_totals t ON l.order_id = t.order_id
+WHERE {_sql.parse_ts('l.order_purchase_timestamp')} IS NOT NULL
+GROUP BY ALL""")
+
+_DELIVERED = ("WITH " + _sql.LATEST_ORDERS + ",\n" + _sql.CUSTOMERS_DEDUP + f""",
+d AS (
+  SELECT {_sql.state_code('c.customer_state')} AS state,
+         {_sql.parse_ts('l.order_purchase_timestamp')} AS purchased,
+         {_sql.parse_ts('l.order_delivered_customer_date')} AS delivered,
+         {_sql.parse_ts('l.order_estimated_delivery_date')} AS estimated
+  FROM latest l JOIN cust c ON l.customer_id = c.customer_id
+  WHERE lower(trim(l.order_status)) = 'delivered'
+    AND {_sql.parse_ts('l.order_purchase_timestamp')} IS NOT NULL
+    AND {_sql.parse_ts('l.order_delivered_customer_date')} IS NOT NULL)""")
+
+DELIVERY_TIME_BY_STATE_SQL = _DELIVERED + """
+SELECT state, CAST(count(*) AS BIGINT) AS n_orders,
+       avg((epoch_us(delivered) - epoch_us(purchased)) / 86400000000.0) AS avg_days,
+       max((epoch_us(delivered) - epoch_us(purchased)) / 86400000000.0) AS max_days
+FROM d GROUP BY state"""
+
+LATE_DELIVERY_RATE_BY_STATE_SQL = _DELIVERED + """
+SELECT state, CAST(count(*) AS BIGINT) AS n_delivered,
+       CAST(count(*) FILTER (WHERE delivered > estimated) AS BIGINT) AS n_late,
+       count(*) FILTER (WHERE delivered > estimated) / count(*) AS late_rate
+FROM d WHERE estimated IS NOT NULL GROUP BY state"""
+
+_BUYER_ORDERS = ("WITH " + _sql.LATEST_ORDERS + ",\n" + _sql.CUSTOMERS_DEDUP + f""",
+bo AS (
+  SELECT l.order_id, c.customer_unique_id, {_sql.state_code('c.customer_state')} AS state,
+         {_sql.parse_ts('l.order_purchase_timestamp')} AS purchased
+  FROM latest l JOIN cust c ON l.customer_id = c.customer_id)""")
+
+REPEAT_CUSTOMER_RATE_BY_STATE_SQL = _BUYER_ORDERS + """
+SELECT state, CAST(count(*) AS BIGINT) AS n_buyers,
+       CAST(count(*) FILTER (WHERE k >= 2) AS BIGINT) AS n_repeat,
+       count(*) FILTER (WHERE k >= 2) / count(*) AS repeat_rate
+FROM (SELECT state, customer_unique_id, count(DISTINCT order_id) AS k FROM bo GROUP BY ALL)
+GROUP BY state"""
+
+CUSTOMER_RFM_SQL = (_BUYER_ORDERS + ",\n" + _sql.bronze_ctes("order_payments") + ",\n"
+                    + _sql.PAYMENT_TOTALS + f""",
+per AS (
+  SELECT bo.customer_unique_id, max(bo.purchased) AS last_purchase,
+         CAST(count(DISTINCT bo.order_id) AS BIGINT) AS frequency,
+         {_sql.money_sum('t.payment_value')} AS monetary
+  FROM bo LEFT JOIN pay_totals t ON bo.order_id = t.order_id
+  WHERE bo.purchased IS NOT NULL GROUP BY bo.customer_unique_id)
+SELECT customer_unique_id, last_purchase,
+       CAST(floor(((SELECT max(epoch_us(purchased)) FROM bo WHERE purchased IS NOT NULL)
+                   - epoch_us(last_purchase)) / 86400000000.0) AS INTEGER) AS recency_days,
+       frequency, monetary
+FROM per""")
+
+MONTHLY_COHORT_RETENTION_SQL = _BUYER_ORDERS + """,
+m AS (SELECT DISTINCT customer_unique_id, CAST(date_trunc('month', purchased) AS DATE) AS month
+      FROM bo WHERE purchased IS NOT NULL),
+c AS (SELECT customer_unique_id, min(month) AS cohort_month FROM m GROUP BY ALL),
+a AS (
+  SELECT c.cohort_month,
+         CAST((year(m.month) - year(c.cohort_month)) * 12 + month(m.month) - month(c.cohort_month)
+              AS INTEGER) AS month_offset,
+         CAST(count(*) AS BIGINT) AS n_buyers
+  FROM m JOIN c ON m.customer_unique_id = c.customer_unique_id GROUP BY ALL),
+s AS (SELECT cohort_month, CAST(count(*) AS BIGINT) AS cohort_size FROM c GROUP BY ALL)
+SELECT a.cohort_month, a.month_offset, a.n_buyers, s.cohort_size,
+       a.n_buyers / s.cohort_size AS retention
+FROM a JOIN s ON a.cohort_month = s.cohort_month"""

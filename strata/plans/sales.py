@@ -18,6 +18,7 @@ from strata.functions.timestamps import utc_date, utc_month
 from strata.operators.dedup import (customers_dedup, distinct_rows, latest_order_records,
                                     products_dedup)
 from strata.operators.ranking import top_k_with_ties
+from strata.plans import duckdb_sql as _sql
 from strata.plans.silver import fact_orders_frame
 from strata.sources.tables import read_bronze, read_source
 
@@ -309,3 +310,147 @@ def installments_by_payment_type_job(spark: SparkSession, source_dir: str) -> Da
 def payment_price_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return payment_price_reconciliation(read_source(spark, source_dir, "order_items"),
                                         read_source(spark, source_dir, "order_payments"))
+
+
+# ---- the same results in DuckDB SQL, checked by the test suite ------------------
+
+_F = _sql.FACT_ORDERS_CTES
+
+REVENUE_BY_STATE_CITY_SQL = _F + f"""
+SELECT {_sql.state_code('customer_state')} AS state, {_sql.normal_form('customer_city')} AS city,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS n_orders,
+       {_sql.money_sum('price')} AS item_revenue
+FROM fact GROUP BY ALL"""
+
+MONTHLY_REVENUE_BY_STATE_SQL = _F + f""",
+per_order AS (
+  SELECT customer_state, CAST(date_trunc('month', order_date) AS DATE) AS month, order_id,
+         payment_value, sum({_sql.cents('price')}) AS item_cents
+  FROM fact WHERE order_date IS NOT NULL GROUP BY ALL)
+SELECT customer_state, month, CAST(count(DISTINCT order_id) AS BIGINT) AS n_orders,
+       CAST(sum(item_cents) AS DOUBLE) / 100 AS item_revenue,
+       {_sql.money_sum('payment_value')} AS paid_revenue
+FROM per_order GROUP BY customer_state, month"""
+
+RUNNING_REVENUE_BY_STATE_SQL = _F + f""",
+daily AS (
+  SELECT customer_state, CAST(order_date AS DATE) AS day,
+         coalesce(sum({_sql.cents('price')}), 0) AS c
+  FROM fact WHERE order_date IS NOT NULL GROUP BY ALL)
+SELECT customer_state, day, CAST(c AS DOUBLE) / 100 AS day_revenue,
+       CAST(sum(c) OVER (PARTITION BY customer_state ORDER BY day
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) / 100
+         AS running_revenue
+FROM daily"""
+
+CATEGORY_REVENUE_SHARE_BY_STATE_SQL = _F + f""",
+per_cat AS (
+  SELECT customer_state, product_category_name, coalesce(sum({_sql.cents('price')}), 0) AS c
+  FROM fact GROUP BY ALL)
+SELECT customer_state, product_category_name, CAST(c AS DOUBLE) / 100 AS revenue,
+       CASE WHEN sum(c) OVER (PARTITION BY customer_state) <> 0
+            THEN CAST(c AS DOUBLE) / sum(c) OVER (PARTITION BY customer_state) END AS share
+FROM per_cat"""
+
+REVENUE_ROLLUP_STATE_CATEGORY_SQL = _F + f"""
+SELECT CASE grouping(customer_state, product_category_name)
+         WHEN 0 THEN 'state_category' WHEN 1 THEN 'state' ELSE 'total' END AS level,
+       customer_state, product_category_name, CAST(count(*) AS BIGINT) AS n_rows,
+       {_sql.money_sum('price')} AS item_revenue
+FROM fact GROUP BY ROLLUP (customer_state, product_category_name)"""
+
+AVERAGE_ORDER_VALUE_BY_STATE_SQL = _F + f"""
+SELECT customer_state, CAST(count(DISTINCT order_id) AS BIGINT) AS n_orders,
+       {_sql.money_avg('payment_value')} AS avg_order_value
+FROM (SELECT DISTINCT order_id, customer_state, payment_value FROM fact)
+GROUP BY customer_state"""
+
+REVENUE_BY_CATEGORY_SQL = "WITH " + _sql.DISTINCT_ITEMS + f"""
+SELECT {_sql.category_key('p.product_category_name')} AS category,
+       CAST(count(*) AS BIGINT) AS n_items, {_sql.money_sum('i.price')} AS item_revenue
+FROM d_items i JOIN (SELECT DISTINCT product_id, product_category_name FROM products) p
+  ON i.product_id = p.product_id
+GROUP BY ALL"""
+
+SELLER_REVENUE_RANKING_SQL = "WITH " + _sql.DISTINCT_ITEMS + f""",
+per_seller AS (
+  SELECT s.seller_state, s.seller_id, coalesce({_sql.money_sum('i.price')}, 0) AS revenue,
+         CAST(count(*) AS BIGINT) AS n_items
+  FROM d_items i JOIN sellers s ON i.seller_id = s.seller_id GROUP BY ALL)
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY seller_state ORDER BY revenue DESC) AS INTEGER) AS rank
+  FROM per_seller) WHERE rank <= 10"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = "WITH " + _sql.DISTINCT_ITEMS + ",\n" + _sql.PRODUCTS_DEDUP + f""",
+per_product AS (
+  SELECT {_sql.category_key('p.product_category_name')} AS category, i.product_id,
+         CAST(count(*) AS BIGINT) AS n_items, {_sql.money_sum('i.price')} AS revenue
+  FROM d_items i JOIN prod p ON i.product_id = p.product_id GROUP BY ALL)
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY n_items DESC) AS INTEGER) AS rank
+  FROM per_product) WHERE rank <= 5"""
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = "WITH " + _sql.DISTINCT_ITEMS + ",\n" + _sql.PRODUCTS_DEDUP + f""",
+agg AS (
+  SELECT {_sql.category_key('p.product_category_name')} AS category, CAST(count(*) AS BIGINT) AS n_items,
+         sum({_sql.cents('i.freight_value')}) AS f, sum({_sql.cents('i.price')}) AS pr
+  FROM d_items i JOIN prod p ON i.product_id = p.product_id
+  WHERE i.price IS NOT NULL AND NOT isnan(i.price)
+    AND i.freight_value IS NOT NULL AND NOT isnan(i.freight_value)
+  GROUP BY ALL)
+SELECT category, n_items, CAST(f AS DOUBLE) / 100 AS freight_total,
+       CAST(pr AS DOUBLE) / 100 AS price_total,
+       CASE WHEN f + pr <> 0 THEN CAST(f AS DOUBLE) / (f + pr) END AS freight_share
+FROM agg"""
+
+SELLER_CUSTOMER_STATE_FLOWS_SQL = ("WITH " + _sql.DISTINCT_ITEMS + ",\n" + _sql.LATEST_ORDERS
+                                   + ",\n" + _sql.CUSTOMERS_DEDUP + f"""
+SELECT {_sql.state_code('s.seller_state')} AS seller_state,
+       {_sql.state_code('c.customer_state')} AS customer_state,
+       CAST(count(*) AS BIGINT) AS n_items, CAST(count(DISTINCT i.order_id) AS BIGINT) AS n_orders
+FROM d_items i JOIN latest l ON i.order_id = l.order_id
+JOIN cust c ON l.customer_id = c.customer_id
+JOIN sellers s ON i.seller_id = s.seller_id
+GROUP BY ALL""")
+
+ITEMS_PER_ORDER_HISTOGRAM_SQL = """
+SELECT n_items, CAST(count(*) AS BIGINT) AS n_orders
+FROM (SELECT order_id, CAST(count(DISTINCT order_item_id) AS BIGINT) AS n_items
+      FROM order_items GROUP BY order_id)
+GROUP BY n_items"""
+
+PAYMENT_TYPE_MIX_SQL = "WITH " + _sql.DISTINCT_PAYMENTS + f""",
+per_type AS (
+  SELECT payment_type, CAST(count(*) AS BIGINT) AS n_payments,
+         CAST(count(DISTINCT order_id) AS BIGINT) AS n_orders,
+         sum({_sql.cents('payment_value')}) AS c
+  FROM d_payments GROUP BY payment_type)
+SELECT payment_type, n_payments, n_orders, CAST(c AS DOUBLE) / 100 AS total_value,
+       CAST(c AS DOUBLE) / (SELECT sum({_sql.cents('payment_value')}) FROM d_payments) AS value_share
+FROM per_type"""
+
+INSTALLMENTS_BY_PAYMENT_TYPE_SQL = "WITH " + _sql.DISTINCT_PAYMENTS + f"""
+SELECT payment_type, payment_installments, CAST(count(*) AS BIGINT) AS n_payments,
+       {_sql.money_avg('payment_value')} AS avg_value
+FROM d_payments GROUP BY ALL"""
+
+PAYMENT_PRICE_RECONCILIATION_SQL = ("WITH " + _sql.DISTINCT_ITEMS + ",\n" + _sql.DISTINCT_PAYMENTS
+                                    + f""",
+it AS (
+  SELECT order_id, sum({_sql.cents('price')} + {_sql.cents('freight_value')}) AS c,
+         bool_or(price IS NULL OR isnan(price) OR freight_value IS NULL OR isnan(freight_value)) AS unpriced
+  FROM d_items GROUP BY order_id),
+pa AS (SELECT order_id, sum({_sql.cents('payment_value')}) AS c FROM d_payments GROUP BY order_id),
+j AS (
+  SELECT coalesce(it.order_id, pa.order_id) AS order_id, it.order_id IS NOT NULL AS has_items,
+         pa.order_id IS NOT NULL AS has_pay,
+         CASE WHEN NOT it.unpriced THEN CAST(it.c AS DOUBLE) / 100 END AS items_total,
+         CAST(pa.c AS DOUBLE) / 100 AS paid_total
+  FROM it FULL OUTER JOIN pa ON it.order_id = pa.order_id),
+s AS (
+  SELECT order_id, items_total, paid_total, paid_total - items_total AS diff,
+         CASE WHEN NOT has_items THEN 'no_items' WHEN NOT has_pay THEN 'no_payments'
+              WHEN items_total IS NULL OR paid_total IS NULL THEN 'unpriced'
+              WHEN abs(paid_total - items_total) < 0.005 THEN 'match' ELSE 'mismatch' END AS status
+  FROM j)
+SELECT * FROM s WHERE status <> 'match'""")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.money import money_sum
+from strata.plans import duckdb_sql as _sql
 from strata.functions.timestamps import parse_timestamp
 from strata.schemas import FACT_ORDERS_COLUMNS, ORDER_TABLES, SILVER_INPUT_COLUMNS
 from strata.session import run_folder
@@ -138,3 +139,28 @@ def fact_orders_english_category_job(spark: SparkSession, source_dir: str) -> Da
     fact = fact_orders_frame(spark, source_dir)
     lookup = read_bronze(spark, source_dir, "category_names")
     return add_english_category(fact, lookup)
+
+
+# ---- the same results in DuckDB SQL, checked by the test suite ------------------
+
+FACT_ORDERS_SQL = _sql.FACT_ORDERS_CTES + "\nSELECT * FROM fact"
+
+PAYMENTS_PER_ORDER_SQL = (
+    "WITH " + _sql.bronze_ctes("order_payments") + ",\n" + _sql.PAYMENT_TOTALS
+    + "\nSELECT order_id, payment_value FROM pay_totals")
+
+JOIN_RAW_PAYMENTS_SQL = "WITH " + _sql.bronze_ctes(
+    "shop_orders", "order_items", "order_payments", "customers", "products") + """
+SELECT o.order_id, o.customer_id, o.order_purchase_timestamp, i.product_id, i.price,
+       p.product_category_name, c.customer_city, c.customer_state, y.payment_value
+FROM b_shop_orders o JOIN b_customers c ON o.customer_id = c.customer_id
+JOIN b_order_items i ON o.order_id = i.order_id
+JOIN b_products p ON i.product_id = p.product_id
+JOIN b_order_payments y ON o.order_id = y.order_id"""
+
+FACT_ORDERS_ENGLISH_CATEGORY_SQL = _sql.FACT_ORDERS_CTES + """,
+lookup AS (SELECT product_category_name, min(product_category_name_english)
+             AS product_category_name_english
+           FROM (""" + _sql.bronze_select("category_names") + """) GROUP BY product_category_name)
+SELECT f.*, l.product_category_name_english
+FROM fact f LEFT JOIN lookup l ON f.product_category_name = l.product_category_name"""

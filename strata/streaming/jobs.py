@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.functions.missing import normalize_missing
+from strata.plans import duckdb_sql as _sql
+from strata.plans.silver import FACT_ORDERS_SQL
 from strata.schemas import ORDER_TABLES, SILVER_INPUT_COLUMNS
 from strata.session import run_folder
 from strata.sources.tables import read_bronze, read_source, table_path
@@ -58,3 +59,22 @@ def stream_hourly_orders_watermarked_job(spark: SparkSession, source_dir: str) -
               .option("path", f"{folder}/hourly").outputMode("append"))
     so.run_to_end(writer, f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/hourly")
+
+
+# ---- the same results in DuckDB SQL, checked by the test suite ------------------
+
+STREAM_ORDERS_TO_BRONZE_SQL = "SELECT DISTINCT * FROM (" + _sql.bronze_select("shop_orders") + ")"
+
+STREAM_LATEST_ORDER_STATUS_SQL = ("WITH " + _sql.LATEST_ORDERS
+                                  + "\nSELECT order_id, order_status, order_delivered_customer_date "
+                                  "FROM latest")
+
+STREAM_FACT_ORDERS_SQL = FACT_ORDERS_SQL
+
+STREAM_REVENUE_BY_STATE_SQL = ("WITH " + _sql.LATEST_ORDERS + ",\n" + _sql.CUSTOMERS_DEDUP + ",\n"
+                               + _sql.bronze_ctes("order_payments") + f"""
+SELECT {_sql.state_code('c.customer_state')} AS state,
+       {_sql.money_sum('p.payment_value')} AS paid_revenue, CAST(count(*) AS BIGINT) AS n_payments
+FROM b_order_payments p JOIN latest l ON p.order_id = l.order_id
+JOIN cust c ON l.customer_id = c.customer_id
+GROUP BY ALL""")
