@@ -23,13 +23,19 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# The CSV reader turns a quoted empty cell into ``emptyValue`` and then any
+# cell equal to ``nullValue`` into NULL, so with both set to "" an empty
+# string would come back as NULL. Quoted empty cells are read as this marker
+# instead and mapped back to "".
+EMPTY_MARKER = "\u0000"
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -82,7 +88,11 @@ def read_raw_text(spark: SparkSession, path: str,
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     df = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false") \
         .schema(schema).csv(path)
-    return df.select(*(columns or header))
+    return df.select(*[_restore_empty(F.col(c)).alias(c) for c in (columns or header)])
+
+
+def _restore_empty(col: F.Column) -> F.Column:
+    return F.when(col == EMPTY_MARKER, F.lit("")).otherwise(col)
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -102,6 +112,8 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     out = []
     for field in df.schema.fields:
         c = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            c = _restore_empty(c)
         if isinstance(field.dataType, T.IntegerType):
             c = c.cast("bigint")
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
