@@ -8,7 +8,10 @@ label of its groups, and a pointer jump (a node takes its label's label)
 shortens long chains. Every step is a join plus a grouped min on the
 membership table, so work stays linear in it per round; a hot node is one
 key of a skewed join that adaptive execution splits. Iteration runs to the
-exact fixed point, checkpointing to cut the lineage each round.
+exact fixed point. Each round's labels are written as Parquet under the
+shared checkpoint folder and read back: that cuts the lineage (a lost
+executor recomputes one round, not all of them) and gives the next round's
+planner real file sizes instead of estimates compounded over rounds.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root
+from strata.session import run_folder
 
 
 def connected_components(membership: DataFrame, node_col: str, group_col: str,
@@ -27,11 +30,18 @@ def connected_components(membership: DataFrame, node_col: str, group_col: str,
     ``membership`` has one row per (group, node) occurrence; NULLs are
     ignored. A node only ever alone in its groups is its own component.
     """
-    checkpoint_root(membership.sparkSession)
-    edges = (membership.select(F.col(group_col).alias("g"), F.col(node_col).alias("n"))
-             .where(F.col("g").isNotNull() & F.col("n").isNotNull()).distinct()
-             .checkpoint())
-    labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    spark = membership.sparkSession
+    folder = run_folder(spark, "connected_components")
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    edges = materialize(
+        membership.select(F.col(group_col).alias("g"), F.col(node_col).alias("n"))
+        .where(F.col("g").isNotNull() & F.col("n").isNotNull()).distinct(), "edges")
+    labels = materialize(edges.select("n").distinct().withColumn("label", F.col("n")),
+                         "labels-0")
     rounds = 0
     while True:
         rounds += 1
@@ -42,7 +52,7 @@ def connected_components(membership: DataFrame, node_col: str, group_col: str,
         parent = spread.select(F.col("n").alias("p"), F.col("label").alias("parent_label"))
         jumped = spread.join(parent, spread.label == parent.p, "left").select(
             "n", F.least("label", F.coalesce("parent_label", "label")).alias("label"))
-        new_labels = jumped.checkpoint()
+        new_labels = materialize(jumped, f"labels-{rounds}")
         changed = (new_labels.alias("a").join(labels.alias("b"), "n")
                    .where(F.col("a.label") != F.col("b.label")).limit(1).count())
         labels = new_labels
