@@ -7,35 +7,30 @@ from pyspark.sql import functions as F
 
 # YYYY-MM-DD, optionally followed by a space or 'T' and HH:MM:SS with up to six
 # fraction digits. Other layouts (such as DD/MM/YYYY HH:MM) are not accepted.
-TIMESTAMP_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?))?$"
-)
-
-_MICROS_PER_DAY = 86_400_000_000
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?$"
 
+# The same layout for the datetime parser, with an explicit UTC offset appended
+# so the wall-clock time is read as UTC whatever the session time zone.
+_PARSE_FORMAT = "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]] Z"
 
-def _part(text: Column, index: int, default: str = "0") -> Column:
-    value = F.regexp_extract(text, TIMESTAMP_PATTERN, index)
-    return F.when(value == "", F.lit(default)).otherwise(value)
+_MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_timestamp(col: Column | str) -> Column:
     """Parse text as a UTC wall-clock time; anything unparsable gives NULL.
 
-    Spaces around the text are ignored and a date alone means midnight.
-    Impossible dates (month 13, day 0, 29 February of a common year) give NULL
-    instead of an error, whatever the session's ANSI setting.
+    Spaces around the text are ignored and a date alone means midnight. One
+    regular-expression test checks the layout; the datetime parser (strict
+    resolver) then rejects impossible values such as month 13, hour 24,
+    second 60 or 29 February of a common year. Never raises, whatever the
+    session's ANSI setting.
     """
     c = F.col(col) if isinstance(col, str) else col
     text = F.trim(c)
-    seconds = _part(text, 6).cast("decimal(8,6)")
     return F.when(
-        text.rlike(TIMESTAMP_PATTERN) & (seconds < 60),
-        F.try_make_timestamp(
-            _part(text, 1).cast("int"), _part(text, 2).cast("int"),
-            _part(text, 3).cast("int"), _part(text, 4).cast("int"),
-            _part(text, 5).cast("int"), seconds, F.lit("UTC"),
-        ),
+        text.rlike(TIMESTAMP_PATTERN),
+        F.try_to_timestamp(F.concat(F.translate(text, "T", " "), F.lit(" +0000")),
+                           F.lit(_PARSE_FORMAT)),
     )
 
 
