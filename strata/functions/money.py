@@ -31,4 +31,4 @@ def money_sum_or_zero(col: Column | str, scale: int = 2) -> Column:
 def money_avg(col: Column | str, scale: int = 2) -> Column:
     """Mean of the non-missing amounts, from their exact sum."""
     units = minor_units(col, scale)
-    return (F.sum(units) / F.count(units) / F.lit(10 ** scale)).cast("double")
+    return (F.try_divide(F.sum(units), F.count(units)) / F.lit(10 ** scale)).cast("double")

@@ -88,7 +88,7 @@ def category_revenue_share_by_state(fact: DataFrame) -> DataFrame:
     return per_cat.select(
         "customer_state", "product_category_name",
         (F.col("_cents") / 100).cast("double").alias("revenue"),
-        F.when(state_total != 0, F.col("_cents") / state_total).alias("share"))
+        F.when(state_total != 0, F.try_divide(F.col("_cents"), state_total)).alias("share"))
 
 
 def revenue_rollup_state_category(fact: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def freight_share_by_category(items: DataFrame, products: DataFrame) -> DataFram
         "category", "n_items",
         (F.col("_freight") / 100).cast("double").alias("freight_total"),
         (F.col("_price") / 100).cast("double").alias("price_total"),
-        F.when(total != 0, F.col("_freight") / total).alias("freight_share"))
+        F.when(total != 0, F.try_divide(F.col("_freight"), total)).alias("freight_share"))
 
 
 def seller_customer_state_flows(items: DataFrame, orders: DataFrame, customers: DataFrame,
@@ -205,7 +205,7 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
     return per_type.select(
         "payment_type", "n_payments", "n_orders",
         (F.col("_cents") / 100).cast("double").alias("total_value"),
-        (F.col("_cents") / grand).alias("value_share"))
+        F.try_divide(F.col("_cents"), grand).alias("value_share"))
 
 
 def installments_by_payment_type(payments: DataFrame) -> DataFrame:

@@ -43,9 +43,11 @@ def stream_fact_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_revenue_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_revenue_by_state")
+    so.order_states(read_source(spark, source_dir, "shop_orders"),
+                    read_source(spark, source_dir, "customers")) \
+        .write.mode("overwrite").parquet(f"{folder}/order_states")
     payments = so.read_stream(spark, table_path(source_dir, "order_payments"), "order_payments")
-    agg = so.revenue_by_state_stream(payments, read_source(spark, source_dir, "shop_orders"),
-                                     read_source(spark, source_dir, "customers"))
+    agg = so.revenue_by_state_stream(payments, spark.read.parquet(f"{folder}/order_states"))
     writer = agg.writeStream.outputMode("complete").foreachBatch(
         so.overwrite_snapshot(f"{folder}/revenue"))
     so.run_to_end(writer, f"{folder}/checkpoint")

@@ -82,7 +82,8 @@ def upsert_current_orders(path: str, buckets: int = 64):
                 BUCKET, order_bucket("order_id", buckets))
             stage = f"{path}__staging/{batch_id}"
             first.write.mode("overwrite").parquet(stage)
-            spark.read.parquet(stage).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+            spark.read.parquet(stage).repartition(F.col(BUCKET)).write.mode("overwrite") \
+                .partitionBy(BUCKET).parquet(path)
             return
         touched, _, _, new_current = merge_current_records(spark, path, batch, buckets)
         if touched:
@@ -113,18 +114,26 @@ def items_to_silver(items: DataFrame, orders: DataFrame, products: DataFrame,
 
 # ---- running revenue per state --------------------------------------------------
 
-def revenue_by_state_stream(payments: DataFrame, orders: DataFrame,
-                            customers: DataFrame) -> DataFrame:
-    """Running paid revenue and payment count per normalized customer state.
-
-    The aggregate state (one row per state) lives in the checkpoint, so a
-    restart does not count a payment twice.
-    """
+def order_states(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """(order_id, state) of every current order with a known customer: the
+    current-record rule for orders, one stored version per customer key, and
+    the state trimmed and upper-cased. One row per order."""
     order_customer = latest_order_records(orders).select("order_id", "customer_id")
     state = customers_dedup(customers).select(
         "customer_id", state_code("customer_state").alias("state"))
-    matched = (normalize_missing(payments.select("order_id", "payment_value"))
-               .join(order_customer, "order_id").join(state, "customer_id"))
+    return order_customer.join(state, "customer_id").select("order_id", "state")
+
+
+def revenue_by_state_stream(payments: DataFrame, order_state: DataFrame) -> DataFrame:
+    """Running paid revenue and payment count per state from arriving payments.
+
+    ``order_state`` is a static (order_id, state) table; write it once before
+    the stream starts so each micro-batch joins a stored table instead of
+    recomputing it. The aggregate state (one row per state) lives in the
+    checkpoint, so a restart does not count a payment twice.
+    """
+    matched = normalize_missing(payments.select("order_id", "payment_value")) \
+        .join(order_state, "order_id")
     return matched.groupBy("state").agg(
         F.sum(minor_units("payment_value")).alias("_cents"),
         F.count(F.lit(1)).alias("n_payments"))
