@@ -131,6 +131,35 @@ def monthly_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFra
                       (F.col("n_buyers") / F.col("cohort_size")).alias("retention"))
 
 
+def late_handover_rate_by_seller_state(items: DataFrame, orders: DataFrame,
+                                       sellers: DataFrame) -> DataFrame:
+    """Share of sold items handed to the carrier after their shipping limit, per
+    seller state.
+
+    Distinct item rows meet their order's current record and their seller;
+    items whose limit or carrier hand-over time does not parse are left out.
+    An item is late when the hand-over is strictly after its limit.
+    """
+    items_d = items.dropDuplicates(["order_id", "order_item_id"]).select(
+        "order_id", "seller_id", parse_timestamp("shipping_limit_date").alias("limit_ts"))
+    handed = latest_order_records(orders).select(
+        "order_id", parse_timestamp("order_delivered_carrier_date").alias("carrier_ts"))
+    joined = (items_d.join(handed, "order_id")
+              .join(sellers.select("seller_id", state_code("seller_state").alias("state")),
+                    "seller_id")
+              .where(F.col("limit_ts").isNotNull() & F.col("carrier_ts").isNotNull()))
+    agg = joined.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.count_if(F.col("carrier_ts") > F.col("limit_ts")).alias("n_late"))
+    return agg.withColumn("late_rate", F.col("n_late") / F.col("n_items"))
+
+
+def late_handover_rate_by_seller_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_handover_rate_by_seller_state(read_source(spark, source_dir, "order_items"),
+                                              read_source(spark, source_dir, "shop_orders"),
+                                              read_source(spark, source_dir, "sellers"))
+
+
 def order_status_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_status_counts(read_source(spark, source_dir, "shop_orders"))
 
@@ -247,3 +276,15 @@ s AS (SELECT cohort_month, CAST(count(*) AS BIGINT) AS cohort_size FROM c GROUP
 SELECT a.cohort_month, a.month_offset, a.n_buyers, s.cohort_size,
        a.n_buyers / s.cohort_size AS retention
 FROM a JOIN s ON a.cohort_month = s.cohort_month"""
+
+LATE_HANDOVER_RATE_BY_SELLER_STATE_SQL = "WITH " + _sql.LATEST_ORDERS + ",\n" + _sql.DISTINCT_ITEMS + f""",
+j AS (
+  SELECT {_sql.state_code('s.seller_state')} AS state,
+         {_sql.parse_ts('i.shipping_limit_date')} AS limit_ts,
+         {_sql.parse_ts('l.order_delivered_carrier_date')} AS carrier_ts
+  FROM d_items i JOIN latest l ON i.order_id = l.order_id
+  JOIN sellers s ON i.seller_id = s.seller_id)
+SELECT state, CAST(count(*) AS BIGINT) AS n_items,
+       CAST(count(*) FILTER (WHERE carrier_ts > limit_ts) AS BIGINT) AS n_late,
+       count(*) FILTER (WHERE carrier_ts > limit_ts) / count(*) AS late_rate
+FROM j WHERE limit_ts IS NOT NULL AND carrier_ts IS NOT NULL GROUP BY state"""

@@ -110,6 +110,23 @@ def average_order_value_by_state(fact: DataFrame) -> DataFrame:
         money_avg("payment_value").alias("avg_order_value"))
 
 
+def revenue_by_english_category(fact: DataFrame, category_names: DataFrame) -> DataFrame:
+    """Item rows, orders and item revenue per English category name.
+
+    Categories without a translation (or without a category) form the NULL
+    group. The lookup is reduced to one name per category, so no fact row is
+    counted twice.
+    """
+    lookup = category_names.groupBy("product_category_name").agg(
+        F.min("product_category_name_english").alias("category_english"))
+    joined = fact.select("order_id", "product_category_name", "price").join(
+        lookup, "product_category_name", "left")
+    return joined.groupBy("category_english").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.count_distinct("order_id").alias("n_orders"),
+        money_sum("price").alias("item_revenue"))
+
+
 # ---- over items, products and sellers ------------------------------------------
 
 def revenue_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -269,6 +286,11 @@ def average_order_value_by_state_job(spark: SparkSession, source_dir: str) -> Da
     return average_order_value_by_state(fact_orders_frame(spark, source_dir))
 
 
+def revenue_by_english_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_by_english_category(fact_orders_frame(spark, source_dir),
+                                       read_bronze(spark, source_dir, "category_names"))
+
+
 def revenue_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue_by_category(read_source(spark, source_dir, "order_items"),
                                read_source(spark, source_dir, "products"))
@@ -454,3 +476,12 @@ s AS (
               WHEN abs(paid_total - items_total) < 0.005 THEN 'match' ELSE 'mismatch' END AS status
   FROM j)
 SELECT * FROM s WHERE status <> 'match'""")
+
+REVENUE_BY_ENGLISH_CATEGORY_SQL = _F + """,
+lookup AS (SELECT product_category_name, min(product_category_name_english) AS category_english
+           FROM (""" + _sql.bronze_select("category_names") + f""") GROUP BY product_category_name)
+SELECT l.category_english, CAST(count(*) AS BIGINT) AS n_items,
+       CAST(count(DISTINCT f.order_id) AS BIGINT) AS n_orders,
+       {_sql.money_sum('f.price')} AS item_revenue
+FROM fact f LEFT JOIN lookup l ON f.product_category_name = l.product_category_name
+GROUP BY l.category_english"""
