@@ -46,7 +46,7 @@ def publish_revenue_by_state(silver: DataFrame, table: str, snapshot_root: str)
     return publish_table(revenue_by_state(silver), table, REVENUE_BY_STATE_DDL, snapshot_root)
 
 
-def _run_stage(name: str, work: Callable[[], object], retries: int = 1) -> None:
+def run_stage(name: str, work: Callable[[], object], retries: int = 1) -> None:
     for attempt in range(retries + 1):
         try:
             work()
@@ -85,7 +85,7 @@ def medallion_refresh(spark: SparkSession, layers: Layers, start_from: str = "ra
 
     work = {"raw": raw_stage, "bronze": bronze_stage, "silver": silver_stage, "gold": gold_stage}
     for stage in todo:
-        _run_stage(stage, work[stage], retries)
+        run_stage(stage, work[stage], retries)
     return spark.table(layers.gold_table)
 
 
