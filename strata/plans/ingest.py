@@ -15,40 +15,50 @@ from strata.sources import bronze, raw
 from strata.sources.tables import read_source, read_sources
 
 
+def raw_report(spark: SparkSession, raw_dir: str, tables) -> DataFrame:
+    """Per raw table: rows read back from the written text and its column count."""
+    parts = []
+    for name in tables:
+        written = raw.read_raw_text(spark, raw.raw_table_path(raw_dir, name))
+        parts.append(written.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), F.col("n_rows").cast("bigint"),
+            F.lit(len(written.columns)).cast("int").alias("n_columns")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def land_raw(spark: SparkSession, sources: dict[str, DataFrame], raw_dir: str) -> DataFrame:
     """Copy every source into the raw zone and report what was written.
 
     Returns one row per table: rows read back from the written text (equal to
     the source count) and the number of columns written.
     """
-    paths = raw.land_raw(sources, raw_dir)
-    parts = []
-    for name, path in paths.items():
-        written = raw.read_raw_text(spark, path)
-        parts.append(written.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("table_name"), F.col("n_rows").cast("bigint"),
-            F.lit(len(written.columns)).cast("int").alias("n_columns")))
-    return reduce(DataFrame.unionByName, parts)
+    raw.land_raw(sources, raw_dir)
+    return raw_report(spark, raw_dir, list(sources))
 
 
-def load_bronze(spark: SparkSession, raw_dir: str, bronze_dir: str,
-                tables=ORDER_TABLES, fmt: str = "json",
-                options: dict[str, str] | None = None) -> DataFrame:
+def write_bronze(spark: SparkSession, raw_dir: str, bronze_dir: str, tables=ORDER_TABLES,
+                 fmt: str = "json", options: dict[str, str] | None = None) -> None:
     """Load raw tables into bronze collections, one document per row.
 
     All raw tables are resolved (header read) before any collection is
     replaced. Missing tokens and NaN become NULL and the declared columns are
-    typed by name. Returns per table the documents stored and the NULL cells
-    among them, read back from the collection.
+    typed by name; each collection is replaced as a whole.
     """
     raw_tables = {name: raw.read_raw_text(spark, raw.raw_table_path(raw_dir, name))
                   for name in tables}
-    parts = []
     for name, text in raw_tables.items():
+        bronze.write_documents(bronze.typed_bronze(text, source_schema(name)),
+                               bronze.bronze_path(bronze_dir, name), fmt, options)
+
+
+def bronze_report(spark: SparkSession, bronze_dir: str, tables=ORDER_TABLES, fmt: str = "json",
+                  options: dict[str, str] | None = None) -> DataFrame:
+    """Per collection: documents stored and NULL cells among them, read back."""
+    parts = []
+    for name in tables:
         schema = source_schema(name)
-        path = bronze.bronze_path(bronze_dir, name)
-        bronze.write_documents(bronze.typed_bronze(text, schema), path, fmt, options)
-        stored = bronze.scan_documents(spark, path, schema, fmt, options)
+        stored = bronze.scan_documents(spark, bronze.bronze_path(bronze_dir, name), schema,
+                                       fmt, options)
         nulls = sum((F.col(c).isNull().cast("bigint") for c in stored.columns), F.lit(0))
         parts.append(stored.agg(F.count(F.lit(1)).alias("n_documents"),
                                 F.sum(nulls).alias("n_null_cells")).select(
@@ -57,6 +67,14 @@ def load_bronze(spark: SparkSession, raw_dir: str, bronze_dir: str,
     return reduce(DataFrame.unionByName, parts)
 
 
+def load_bronze(spark: SparkSession, raw_dir: str, bronze_dir: str,
+                tables=ORDER_TABLES, fmt: str = "json",
+                options: dict[str, str] | None = None) -> DataFrame:
+    """Write bronze from the raw zone, then report documents and NULL cells."""
+    write_bronze(spark, raw_dir, bronze_dir, tables, fmt, options)
+    return bronze_report(spark, bronze_dir, tables, fmt, options)
+
+
 def read_bronze_orders(spark: SparkSession, bronze_dir: str) -> dict[str, DataFrame]:
     """The five bronze collections under the silver build's narrow column lists."""
     return {name: bronze.scan_documents(spark, bronze.bronze_path(bronze_dir, name),
@@ -91,7 +109,7 @@ def scan_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """order_payments loaded to bronze, read back under a two-column schema."""
     folder = run_folder(spark, "scan_documents")
     raw.land_raw(read_sources(spark, source_dir, ["order_payments"]), f"{folder}/raw")
-    load_bronze(spark, f"{folder}/raw", f"{folder}/bronze", tables=["order_payments"]).collect()
+    write_bronze(spark, f"{folder}/raw", f"{folder}/bronze", tables=["order_payments"])
     return bronze.scan_documents(spark, bronze.bronze_path(f"{folder}/bronze", "order_payments"),
                                  projected_schema("order_payments", ["order_id", "payment_value"]))
 

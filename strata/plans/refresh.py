@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.quality import require_schema
 from strata.plans.gold import revenue_by_state
-from strata.plans.ingest import land_raw, load_bronze, read_bronze_orders
+from strata.plans.ingest import read_bronze_orders, write_bronze
 from strata.plans.silver import (fact_orders_frame, fact_orders_from_tables, read_silver,
                                  write_silver)
 from strata.schemas import ORDER_TABLES, REVENUE_BY_STATE_DDL, SOURCE_SCHEMAS
 from strata.session import run_folder
+from strata.sources.raw import land_raw as land_raw_files
 from strata.sources.tables import read_sources
 from strata.sources.warehouse import ensure_database, publish_table, read_table_preview
 
@@ -70,10 +71,10 @@ def medallion_refresh(spark: SparkSession, layers: Layers, start_from: str = "ra
     todo = STAGES[STAGES.index(start_from):]
 
     def raw_stage():
-        land_raw(spark, sources, layers.raw_dir).collect()
+        land_raw_files(sources, layers.raw_dir)
 
     def bronze_stage():
-        load_bronze(spark, layers.raw_dir, layers.bronze_dir).collect()
+        write_bronze(spark, layers.raw_dir, layers.bronze_dir)
 
     def silver_stage():
         tables = read_bronze_orders(spark, layers.bronze_dir)

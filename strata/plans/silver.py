@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.missing import normalize_missing
 from strata.functions.money import money_sum
 from strata.plans import duckdb_sql as _sql
 from strata.functions.timestamps import parse_timestamp
@@ -93,9 +94,9 @@ def add_english_category(fact: DataFrame, category_names: DataFrame) -> DataFram
 
 def bronze_order_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The five order tables as bronze holds them, narrowed to what silver reads."""
-    read_sources(spark, source_dir, ORDER_TABLES)
-    return {name: read_bronze(spark, source_dir, name).select(*SILVER_INPUT_COLUMNS[name])
-            for name in ORDER_TABLES}
+    sources = read_sources(spark, source_dir, ORDER_TABLES)
+    return {name: normalize_missing(df.select(*SILVER_INPUT_COLUMNS[name]))
+            for name, df in sources.items()}
 
 
 def fact_orders_from_tables(tables: dict[str, DataFrame]) -> DataFrame:

@@ -28,9 +28,14 @@ def read_sources(spark: SparkSession, source_dir: str,
     return {name: read_source(spark, source_dir, name) for name in names}
 
 
-def read_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A source table as bronze holds it: missing tokens and NaN are NULL."""
-    return normalize_missing(read_source(spark, source_dir, name))
+def read_bronze(spark: SparkSession, source_dir: str, name: str,
+                columns: list[str] | None = None) -> DataFrame:
+    """A source table as bronze holds it: missing tokens and NaN are NULL.
+
+    With ``columns``, only those are read and mapped.
+    """
+    df = read_source(spark, source_dir, name)
+    return normalize_missing(df.select(*columns) if columns else df)
 
 
 def stream_path(path: str) -> str:

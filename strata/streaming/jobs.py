@@ -30,7 +30,7 @@ def stream_latest_order_status_job(spark: SparkSession, source_dir: str) -> Data
 
 def stream_fact_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_fact_orders")
-    static = {n: read_bronze(spark, source_dir, n).select(*SILVER_INPUT_COLUMNS[n])
+    static = {n: read_bronze(spark, source_dir, n, SILVER_INPUT_COLUMNS[n])
               for n in ORDER_TABLES if n != "order_items"}
     items = so.read_stream(spark, table_path(source_dir, "order_items"), "order_items") \
         .select(*SILVER_INPUT_COLUMNS["order_items"])
