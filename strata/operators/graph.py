@@ -48,14 +48,17 @@ def connected_components(membership: DataFrame, node_col: str, group_col: str,
         group_min = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         offered = edges.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("offer"))
         spread = labels.join(offered, "n", "left").select(
-            "n", F.least("label", F.coalesce("offer", "label")).alias("label"))
+            "n", F.col("label").alias("old"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"))
         parent = spread.select(F.col("n").alias("p"), F.col("label").alias("parent_label"))
         jumped = spread.join(parent, spread.label == parent.p, "left").select(
-            "n", F.least("label", F.coalesce("parent_label", "label")).alias("label"))
-        new_labels = materialize(jumped, f"labels-{rounds}")
-        changed = (new_labels.alias("a").join(labels.alias("b"), "n")
-                   .where(F.col("a.label") != F.col("b.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+            "n", F.least("label", F.coalesce("parent_label", "label")).alias("label"), "old")
+        # Each round stores whether a label moved, so the convergence test is
+        # a scan of one column rather than a join of two rounds.
+        stored = materialize(jumped.select("n", "label", (F.col("label") != F.col("old"))
+                                           .alias("changed")), f"labels-{rounds}")
+        labels = stored.select("n", "label")
+        moved = stored.where(F.col("changed")).limit(1).count()
+        if moved == 0 or (max_rounds is not None and rounds >= max_rounds):
             break
     return labels.select(F.col("n").alias(node_col), F.col("label").alias(component_col))
