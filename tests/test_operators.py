@@ -151,3 +151,28 @@ def test_orphan_and_duplicate_reports(spark):
                                  ("b", None), ("b", None), ("c", 2.0)], "k string, v double")
     d = duplicate_counts("t", dup).first()
     assert (d.n_rows, d.n_distinct_rows, d.n_extra_copies, d.n_conflicting_keys) == (7, 4, 3, 1)
+
+
+def test_co_occurring_pairs_match_all_pairs_count(spark):
+    from itertools import combinations
+
+    from strata.operators.pairs import co_occurring_pairs
+    rng = random.Random(11)
+    groups = {f"o{i}": {f"p{rng.randint(0, 30):02d}" for _ in range(rng.randint(1, 5))}
+              for i in range(300)}
+    # two large groups overlapping each other and the small ones, plus a lone large group
+    groups["big1"] = {f"p{i:02d}" for i in range(0, 25)}
+    groups["big2"] = {f"p{i:02d}" for i in range(10, 40)}
+    groups["lonely"] = {f"q{i:02d}" for i in range(40)}
+    rows = [(g, i) for g, items in groups.items() for i in items] + [("o1", None), ("o1", "p01")]
+    groups["o1"].add("p01")
+    df = spark.createDataFrame(rows, "order_id string, product_id string")
+    counts = {}
+    for items in groups.values():
+        for a, b in combinations(sorted(items), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    want = {k: v for k, v in counts.items() if v >= 2}
+    for limit in (3, 8, 1000):
+        got = {(r.item_a, r.item_b): r.n_groups for r in
+               co_occurring_pairs(df, "order_id", "product_id", 2, limit).collect()}
+        assert got == want, limit
