@@ -1,9 +1,9 @@
 """Sales analytics over items, payments and the silver fact rows.
 
-Money is summed exactly in cents (:mod:`strata.functions.money`). Inputs
-whose rows are equal on a key are copies by contract of the exports
-(items on ``order_id, order_item_id``; payments on ``order_id,
-payment_sequential``), so "distinct rows" is a dedup on that key.
+Money is summed exactly in cents (:mod:`strata.functions.money`). The
+exports guarantee that rows equal on a key are exact copies (items on
+``order_id, order_item_id``; payments on ``order_id, payment_sequential``),
+so "distinct rows" is a dedup on that key.
 """
 
 from __future__ import annotations
