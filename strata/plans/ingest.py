@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.plans import duckdb_sql as _sql
 from strata.schemas import (ORDER_TABLES, SILVER_INPUT_COLUMNS, SOURCE_SCHEMAS, projected_schema,
                             source_schema)
-from strata.session import run_folder
+from strata.session import run_folder, run_independent
 from strata.sources import bronze, raw
 from strata.sources.tables import read_source, read_sources
 
@@ -44,11 +44,14 @@ def write_bronze(spark: SparkSession, raw_dir: str, bronze_dir: str, tables=ORDE
     replaced. Missing tokens and NaN become NULL and the declared columns are
     typed by name; each collection is replaced as a whole.
     """
-    raw_tables = {name: raw.read_raw_text(spark, raw.raw_table_path(raw_dir, name))
-                  for name in tables}
-    for name, text in raw_tables.items():
-        bronze.write_documents(bronze.typed_bronze(text, source_schema(name)),
-                               bronze.bronze_path(bronze_dir, name), fmt, options)
+    raw_tables = run_independent(
+        {name: (lambda name=name: raw.read_raw_text(spark, raw.raw_table_path(raw_dir, name)))
+         for name in tables})
+    run_independent(
+        {name: (lambda name=name, text=text: bronze.write_documents(
+            bronze.typed_bronze(text, source_schema(name)), bronze.bronze_path(bronze_dir, name),
+            fmt, options))
+         for name, text in raw_tables.items()})
 
 
 def bronze_report(spark: SparkSession, bronze_dir: str, tables=ORDER_TABLES, fmt: str = "json",

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -70,6 +73,20 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/strata/{job}/{uuid.uuid4().hex}"
 
 
+T = TypeVar("T")
+
+
+def run_independent(actions: dict[str, Callable[[], T]], max_parallel: int = 8) -> dict[str, T]:
+    """Run independent Spark actions (such as writes of different tables) from
+    a few threads so their jobs share the cluster, and return their results
+    by name. The first failure is raised after every action has finished."""
+    if len(actions) <= 1:
+        return {name: action() for name, action in actions.items()}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+    return {name: future.result() for name, future in futures.items()}
+
+
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or "://" not in path
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import run_independent
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -63,11 +65,9 @@ def land_raw(sources: dict[str, DataFrame], raw_dir: str) -> dict[str, str]:
     The caller resolves every source first (see ``read_sources``), so a
     missing table stops the job before any write. Returns the written paths.
     """
-    written = {}
-    for name, df in sources.items():
-        path = raw_table_path(raw_dir, name)
-        write_raw(df, path)
-        written[name] = path
+    written = {name: raw_table_path(raw_dir, name) for name in sources}
+    run_independent({name: (lambda df=df, path=written[name]: write_raw(df, path))
+                     for name, df in sources.items()})
     return written
 
 
