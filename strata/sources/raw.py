@@ -95,15 +95,18 @@ def _restore_empty(col: F.Column) -> F.Column:
     return F.when(col == EMPTY_MARKER, F.lit("")).otherwise(col)
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Read a headed raw table and infer column types from its values.
 
     Integers become bigint and decimals double; empty cells and ``NaN`` in a
     number column are NULL. Dates and times stay text (timestamp inference
-    is off), and columns are bound by header name.
+    is off), and columns are bound by header name. Inference reads the data
+    once before the scan; ``sampling_ratio`` below 1 infers from a sample,
+    at the risk of typing a column from values that do not cover all rows.
     """
     df = (spark.read.options(**CSV_READ_OPTIONS)
           .option("inferSchema", "true")
+          .option("samplingRatio", str(sampling_ratio))
           .option("preferDate", "false")
           .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX'__never__'")
           .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'__never__'")
