@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.geo import haversine_km
+from strata.functions.stats import fixed_point_mean
 from strata.functions.text import normal_form, state_code
 from strata.operators.dedup import customers_dedup, latest_order_records
 from strata.plans import duckdb_sql as _sql
@@ -17,6 +18,11 @@ from strata.sources.tables import read_source
 LAT_RANGE = (-35.0, 6.0)
 LNG_RANGE = (-75.0, -30.0)
 
+# Coordinates are averaged at micro-degree precision (about 0.1 m) and
+# distances at millimetres, so the means do not depend on row order.
+COORDINATE_DECIMALS = 6
+DISTANCE_DECIMALS = 6
+
 
 def _most_frequent(df: DataFrame, key: str, value: F.Column, name: str) -> DataFrame:
     """Per key, the value with the most rows; ties to the smallest value."""
@@ -43,7 +49,8 @@ def zip_prefix_centroids(geolocation: DataFrame) -> DataFrame:
     inside = lat.between(*LAT_RANGE) & lng.between(*LNG_RANGE)
     return geolocation.where(inside).groupBy(
         F.col("geolocation_zip_code_prefix").alias("zip_code_prefix")).agg(
-        F.avg(lat).alias("lat"), F.avg(lng).alias("lng"),
+        fixed_point_mean(lat, COORDINATE_DECIMALS).alias("lat"),
+        fixed_point_mean(lng, COORDINATE_DECIMALS).alias("lng"),
         F.count(F.lit(1)).alias("n_points"))
 
 
@@ -71,8 +78,9 @@ def seller_customer_distance(items: DataFrame, sellers: DataFrame, orders: DataF
               .join(order_customer, "order_id").join(buyer, "customer_id")
               .join(buyer_pt, "customer_zip"))
     distance = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
-    return joined.groupBy("state").agg(F.count(F.lit(1)).alias("n_items"),
-                                       F.avg(distance).alias("avg_km"))
+    return joined.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        fixed_point_mean(distance, DISTANCE_DECIMALS).alias("avg_km"))
 
 
 def city_name_normalization_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,8 +119,12 @@ FROM r LEFT JOIN city_pick c ON r.zip_code_prefix = c.zip_code_prefix
 LEFT JOIN state_pick s ON r.zip_code_prefix = s.zip_code_prefix""")
 
 _CENTROIDS = f"""centroids AS (
-  SELECT geolocation_zip_code_prefix AS zip_code_prefix, avg(geolocation_lat) AS lat,
-         avg(geolocation_lng) AS lng, CAST(count(*) AS BIGINT) AS n_points
+  SELECT geolocation_zip_code_prefix AS zip_code_prefix,
+         CAST(sum(CAST(round(geolocation_lat * 1000000) AS BIGINT)) AS DOUBLE) / count(*) / 1000000.0
+           AS lat,
+         CAST(sum(CAST(round(geolocation_lng * 1000000) AS BIGINT)) AS DOUBLE) / count(*) / 1000000.0
+           AS lng,
+         CAST(count(*) AS BIGINT) AS n_points
   FROM geolocation
   WHERE geolocation_lat BETWEEN {LAT_RANGE[0]} AND {LAT_RANGE[1]}
     AND geolocation_lng BETWEEN {LNG_RANGE[0]} AND {LNG_RANGE[1]}
@@ -132,6 +144,7 @@ j AS (
   JOIN cust c ON l.customer_id = c.customer_id
   JOIN centroids cp ON c.customer_zip_code_prefix = cp.zip_code_prefix)
 SELECT state, CAST(count(*) AS BIGINT) AS n_items,
-       avg(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(dlat / 2), 2)
-           + cos(p1) * cos(p2) * pow(sin(dlng / 2), 2))))) AS avg_km
+       CAST(sum(CAST(round(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(dlat / 2), 2)
+           + cos(p1) * cos(p2) * pow(sin(dlng / 2), 2)))) * 1000000) AS BIGINT)) AS DOUBLE)
+         / count(*) / 1000000.0 AS avg_km
 FROM j GROUP BY state""")

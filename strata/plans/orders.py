@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.missing import is_missing_text
 from strata.functions.money import money_sum
+from strata.functions.stats import integer_mean
 from strata.functions.text import state_code, status_key
 from strata.functions.timestamps import parse_timestamp, utc_date, utc_month
 from strata.operators.dedup import customers_dedup, latest_order_records
@@ -62,10 +63,10 @@ def delivered_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def delivery_time_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     d = delivered_orders(orders, customers)
-    days = _micros_between(F.col("delivered"), F.col("purchased")) / F.lit(_MICROS_PER_DAY)
+    micros = _micros_between(F.col("delivered"), F.col("purchased"))
     return d.groupBy("state").agg(F.count(F.lit(1)).alias("n_orders"),
-                                  F.avg(days).alias("avg_days"),
-                                  F.max(days).alias("max_days"))
+                                  integer_mean(micros, _MICROS_PER_DAY).alias("avg_days"),
+                                  (F.max(micros) / F.lit(_MICROS_PER_DAY)).alias("max_days"))
 
 
 def late_delivery_rate_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -225,8 +226,9 @@ d AS (
 
 DELIVERY_TIME_BY_STATE_SQL = _DELIVERED + """
 SELECT state, CAST(count(*) AS BIGINT) AS n_orders,
-       avg((epoch_us(delivered) - epoch_us(purchased)) / 86400000000.0) AS avg_days,
-       max((epoch_us(delivered) - epoch_us(purchased)) / 86400000000.0) AS max_days
+       CAST(sum(epoch_us(delivered) - epoch_us(purchased)) AS DOUBLE) / count(*) / 86400000000.0
+         AS avg_days,
+       max(epoch_us(delivered) - epoch_us(purchased)) / 86400000000.0 AS max_days
 FROM d GROUP BY state"""
 
 LATE_DELIVERY_RATE_BY_STATE_SQL = _DELIVERED + """
