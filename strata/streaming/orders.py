@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from strata.functions.missing import normalize_missing
 from strata.functions.money import minor_units
 from strata.functions.text import state_code
-from strata.functions.timestamps import parse_timestamp
+from strata.functions.timestamps import parse_timestamp, utc_hour
 from strata.operators.dedup import ORDER_COLUMNS, customers_dedup, latest_order_records
 from strata.plans.silver import build_fact_orders
 from strata.plans.upsert import BUCKET, merge_current_records, order_bucket, replace_buckets
@@ -153,12 +153,14 @@ def overwrite_snapshot(path: str):
 def hourly_orders(orders: DataFrame, watermark: str = "1 day") -> DataFrame:
     """Orders per purchase hour; an hour is final once the watermark (latest
     purchase time seen minus ``watermark``) passes its end, and rows arriving
-    after that are dropped. Repeats of an order within the watermark count once."""
+    after that are dropped. An order counts once in each hour its purchase
+    time falls in: re-sent rows of it within the watermark are dropped."""
     timed = (orders.select("order_id",
                            parse_timestamp("order_purchase_timestamp").alias("purchased"))
              .where(F.col("purchased").isNotNull())
+             .withColumn("hour", utc_hour(F.col("purchased")))
              .withWatermark("purchased", watermark)
-             .dropDuplicatesWithinWatermark(["order_id"]))
+             .dropDuplicatesWithinWatermark(["order_id", "hour"]))
     counted = timed.groupBy(F.window("purchased", "1 hour")).agg(
         F.count(F.lit(1)).alias("n_orders"))
     return counted.select(F.col("window.start").alias("hour_start"),
