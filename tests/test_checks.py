@@ -51,3 +51,17 @@ def test_a_failed_stage_is_retried_once():
     with pytest.raises(RuntimeError):
         refresh.run_stage("raw", broken)
     assert len(calls) == 2
+
+
+def test_command_line_runs_a_job_and_the_refresh(spark, small_dir, workdir):
+    from strata.cli import available_jobs, main
+    assert {"revenue_by_state", "medallion_refresh", "stream_fact_orders"} <= set(available_jobs())
+    main(["job", "revenue_by_state", "--source-dir", small_dir, "--output", f"{workdir}/out"],
+         spark=spark)
+    assert spark.read.parquet(f"{workdir}/out").count() > 0
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS cli_test LOCATION '{workdir}/wh'")
+    main(["refresh", "--source-dir", small_dir, "--raw-dir", f"{workdir}/raw",
+          "--bronze-dir", f"{workdir}/bronze", "--silver-path", f"{workdir}/silver",
+          "--gold-table", "cli_test.revenue_by_state", "--gold-snapshots", f"{workdir}/gold"],
+         spark=spark)
+    assert spark.table("cli_test.revenue_by_state").count() > 0
