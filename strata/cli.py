@@ -1,8 +1,12 @@
 """Command line: run the layered refresh, or any job, under spark-submit.
 
-    spark-submit -m strata.cli refresh --source-dir S --raw-dir R --bronze-dir B \\
-        --silver-path P --gold-table db.revenue_by_state --gold-snapshots G
-    spark-submit -m strata.cli job revenue_by_state --source-dir S --output O
+    spark-submit --py-files strata.zip strata/cli.py refresh --source-dir S \\
+        --raw-dir R --bronze-dir B --silver-path P \\
+        --gold-table db.revenue_by_state --gold-snapshots G
+    spark-submit --py-files strata.zip strata/cli.py job revenue_by_state \\
+        --source-dir S --output O
+
+(``python -m strata.cli ...`` does the same with a local session.)
 
 ``job`` writes the job's result as Parquet to ``--output`` (replacing it).
 """
