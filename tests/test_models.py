@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -9,10 +12,13 @@ from strata.plans.orders import customer_rfm
 from strata.plans.reviews import labelled_reviews, predict_sentiment, train_sentiment
 from strata.plans.segments import customer_segments
 from strata.sources.tables import read_bronze, read_source
+from tests.conftest import data_root
 
 
-def test_sentiment_accuracy_on_held_out_reviews(spark, sf_dir, workdir):
-    labelled = labelled_reviews(read_source(spark, sf_dir, "order_reviews"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sentiment_accuracy_on_held_out_reviews(spark, folder, workdir):
+    labelled = labelled_reviews(read_source(spark, os.path.join(data_root(), folder),
+                                            "order_reviews"))
     train_sentiment(labelled, f"{workdir}/model")
     model = PipelineModel.load(f"{workdir}/model")
     held = labelled.where(F.col("held_out"))
