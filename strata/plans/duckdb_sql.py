@@ -128,4 +128,5 @@ FACT_FROM = f"""fact AS (
 # fact_orders over the bronze order tables, as CTEs ending in ``fact``.
 FACT_ORDERS_CTES = ("WITH " + bronze_ctes("shop_orders", "order_items", "order_payments",
                                           "customers", "products")
-                    + ",\n" + PAYMENT_TOTALS + ",\n" + FACT_FROM.replace("__ORDERS__", "b_shop_orders"))
+                    + ",\n" + PAYMENT_TOTALS + ",\n"
+                    + FACT_FROM.replace("__ORDERS__", "b_shop_orders"))

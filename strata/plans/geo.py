@@ -11,7 +11,7 @@ from strata.functions.text import normal_form, state_code
 from strata.operators.dedup import customers_dedup, latest_order_records
 from strata.plans import duckdb_sql as _sql
 from strata.plans.sales import distinct_items
-from strata.sources.tables import read_source
+from strata.sources.tables import read_source, read_tables
 
 # Bounding box of the country the marketplace ships in (degrees, inclusive);
 # points outside it are geocoding errors.
@@ -92,10 +92,9 @@ def zip_prefix_centroids_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def seller_customer_distance_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return seller_customer_distance(
-        read_source(spark, source_dir, "order_items"), read_source(spark, source_dir, "sellers"),
-        read_source(spark, source_dir, "shop_orders"), read_source(spark, source_dir, "customers"),
-        read_source(spark, source_dir, "geolocation"))
+    tables = read_tables(spark, source_dir, "order_items", "sellers", "shop_orders", "customers",
+                         "geolocation")
+    return seller_customer_distance(*tables)
 
 
 # ---- the same results in DuckDB SQL, checked by the test suite ------------------
@@ -109,8 +108,10 @@ def _most_frequent_sql(expr: str, name: str) -> str:
           FROM geolocation GROUP BY ALL) WHERE v IS NOT NULL) WHERE rn = 1)"""
 
 
-CITY_NAME_NORMALIZATION_SQL = ("WITH " + _most_frequent_sql(_sql.normal_form("geolocation_city"), "city")
-                               + ",\n" + _most_frequent_sql(_sql.state_code("geolocation_state"), "state")
+CITY_NAME_NORMALIZATION_SQL = ("WITH "
+                               + _most_frequent_sql(_sql.normal_form("geolocation_city"), "city")
+                               + ",\n"
+                               + _most_frequent_sql(_sql.state_code("geolocation_state"), "state")
                                + """,
 r AS (SELECT geolocation_zip_code_prefix AS zip_code_prefix, CAST(count(*) AS BIGINT) AS n_rows
       FROM geolocation GROUP BY ALL)

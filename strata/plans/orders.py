@@ -19,7 +19,7 @@ from strata.functions.timestamps import parse_timestamp, utc_date, utc_month
 from strata.operators.dedup import customers_dedup, latest_order_records
 from strata.plans import duckdb_sql as _sql
 from strata.plans.silver import payments_per_order
-from strata.sources.tables import read_bronze, read_source
+from strata.sources.tables import read_bronze, read_source, read_tables
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -156,9 +156,8 @@ def late_handover_rate_by_seller_state(items: DataFrame, orders: DataFrame,
 
 
 def late_handover_rate_by_seller_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return late_handover_rate_by_seller_state(read_source(spark, source_dir, "order_items"),
-                                              read_source(spark, source_dir, "shop_orders"),
-                                              read_source(spark, source_dir, "sellers"))
+    tables = read_tables(spark, source_dir, "order_items", "shop_orders", "sellers")
+    return late_handover_rate_by_seller_state(*tables)
 
 
 def order_status_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,18 +170,16 @@ def daily_orders_and_revenue_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def delivery_time_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return delivery_time_by_state(read_source(spark, source_dir, "shop_orders"),
-                                  read_source(spark, source_dir, "customers"))
+    return delivery_time_by_state(*read_tables(spark, source_dir, "shop_orders", "customers"))
 
 
 def late_delivery_rate_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return late_delivery_rate_by_state(read_source(spark, source_dir, "shop_orders"),
-                                       read_source(spark, source_dir, "customers"))
+    return late_delivery_rate_by_state(*read_tables(spark, source_dir, "shop_orders", "customers"))
 
 
 def repeat_customer_rate_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return repeat_customer_rate_by_state(read_source(spark, source_dir, "shop_orders"),
-                                         read_source(spark, source_dir, "customers"))
+    tables = read_tables(spark, source_dir, "shop_orders", "customers")
+    return repeat_customer_rate_by_state(*tables)
 
 
 def customer_rfm_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -192,8 +189,7 @@ def customer_rfm_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly_cohort_retention(read_source(spark, source_dir, "shop_orders"),
-                                    read_source(spark, source_dir, "customers"))
+    return monthly_cohort_retention(*read_tables(spark, source_dir, "shop_orders", "customers"))
 
 
 # ---- the same results in DuckDB SQL, checked by the test suite ------------------
@@ -202,8 +198,9 @@ ORDER_STATUS_COUNTS_SQL = "WITH " + _sql.LATEST_ORDERS + f"""
 SELECT {_sql.category_key('order_status')} AS status, CAST(count(*) AS BIGINT) AS n_orders
 FROM latest GROUP BY ALL"""
 
-DAILY_ORDERS_AND_REVENUE_SQL = ("WITH " + _sql.LATEST_ORDERS + ",\n" + _sql.bronze_ctes("order_payments")
-                                + ",\n" + _sql.PAYMENT_TOTALS + f"""
+DAILY_ORDERS_AND_REVENUE_SQL = ("WITH " + _sql.LATEST_ORDERS + ",\n"
+                                + _sql.bronze_ctes("order_payments") + ",\n"
+                                + _sql.PAYMENT_TOTALS + f"""
 SELECT CAST({_sql.parse_ts('l.order_purchase_timestamp')} AS DATE) AS day,
        CAST(count(*) AS BIGINT) AS n_orders,
        CAST(count(DISTINCT CASE WHEN NOT {_sql.missing('l.customer_id')} THEN l.customer_id END)

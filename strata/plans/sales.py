@@ -20,7 +20,7 @@ from strata.operators.dedup import (customers_dedup, distinct_rows, latest_order
 from strata.operators.ranking import top_k_with_ties
 from strata.plans import duckdb_sql as _sql
 from strata.plans.silver import fact_orders_frame
-from strata.sources.tables import read_bronze, read_source
+from strata.sources.tables import read_bronze, read_source, read_tables
 
 ITEM_KEY = ["order_id", "order_item_id"]
 PAYMENT_KEY = ["order_id", "payment_sequential"]
@@ -292,29 +292,24 @@ def revenue_by_english_category_job(spark: SparkSession, source_dir: str) -> Dat
 
 
 def revenue_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue_by_category(read_source(spark, source_dir, "order_items"),
-                               read_source(spark, source_dir, "products"))
+    return revenue_by_category(*read_tables(spark, source_dir, "order_items", "products"))
 
 
 def seller_revenue_ranking_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return seller_revenue_ranking(read_source(spark, source_dir, "order_items"),
-                                  read_source(spark, source_dir, "sellers"))
+    return seller_revenue_ranking(*read_tables(spark, source_dir, "order_items", "sellers"))
 
 
 def top_products_per_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_products_per_category(read_source(spark, source_dir, "order_items"),
-                                     read_source(spark, source_dir, "products"))
+    return top_products_per_category(*read_tables(spark, source_dir, "order_items", "products"))
 
 
 def freight_share_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return freight_share_by_category(read_source(spark, source_dir, "order_items"),
-                                     read_source(spark, source_dir, "products"))
+    return freight_share_by_category(*read_tables(spark, source_dir, "order_items", "products"))
 
 
 def seller_customer_state_flows_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return seller_customer_state_flows(
-        read_source(spark, source_dir, "order_items"), read_source(spark, source_dir, "shop_orders"),
-        read_source(spark, source_dir, "customers"), read_source(spark, source_dir, "sellers"))
+    tables = read_tables(spark, source_dir, "order_items", "shop_orders", "customers", "sellers")
+    return seller_customer_state_flows(*tables)
 
 
 def items_per_order_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,8 +325,8 @@ def installments_by_payment_type_job(spark: SparkSession, source_dir: str) -> Da
 
 
 def payment_price_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payment_price_reconciliation(read_source(spark, source_dir, "order_items"),
-                                        read_source(spark, source_dir, "order_payments"))
+    tables = read_tables(spark, source_dir, "order_items", "order_payments")
+    return payment_price_reconciliation(*tables)
 
 
 # ---- the same results in DuckDB SQL, checked by the test suite ------------------

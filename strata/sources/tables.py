@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.missing import normalize_missing
+from strata.session import run_independent
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -23,9 +24,17 @@ def read_sources(spark: SparkSession, source_dir: str,
     """Resolve every named source before any work starts.
 
     ``spark.read.parquet`` checks that the path exists, so a missing table
-    fails here, before a job writes anything.
+    fails here, before a job writes anything. The tables are resolved
+    together (listing and footer reads overlap).
     """
-    return {name: read_source(spark, source_dir, name) for name in names}
+    return run_independent({name: (lambda name=name: read_source(spark, source_dir, name))
+                            for name in names})
+
+
+def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
+    """Several source tables, resolved together, in the order named."""
+    tables = read_sources(spark, source_dir, names)
+    return [tables[name] for name in names]
 
 
 def read_bronze(spark: SparkSession, source_dir: str, name: str,

@@ -9,7 +9,7 @@ from strata.plans import duckdb_sql as _sql
 from strata.plans.silver import FACT_ORDERS_SQL
 from strata.schemas import ORDER_TABLES, SILVER_INPUT_COLUMNS
 from strata.session import run_folder
-from strata.sources.tables import read_bronze, read_source, table_path
+from strata.sources.tables import read_bronze, read_source, read_tables, table_path
 from strata.streaming import orders as so
 
 
@@ -43,8 +43,7 @@ def stream_fact_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_revenue_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_revenue_by_state")
-    so.order_states(read_source(spark, source_dir, "shop_orders"),
-                    read_source(spark, source_dir, "customers")) \
+    so.order_states(*read_tables(spark, source_dir, "shop_orders", "customers")) \
         .write.mode("overwrite").parquet(f"{folder}/order_states")
     payments = so.read_stream(spark, table_path(source_dir, "order_payments"), "order_payments")
     agg = so.revenue_by_state_stream(payments, spark.read.parquet(f"{folder}/order_states"))
