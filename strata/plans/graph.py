@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from strata.operators.graph import connected_components
 from strata.operators.pairs import co_occurring_pairs
-from strata.plans import duckdb_sql as _sql
 from strata.sources.tables import read_source
 
 

@@ -48,6 +48,11 @@ def publish_revenue_by_state(silver: DataFrame, table: str, snapshot_root: str)
 
 
 def run_stage(name: str, work: Callable[[], object], retries: int = 1) -> None:
+    """Run one stage, retrying it up to ``retries`` times before giving up.
+
+    Stages replace whole layers, so a retry after a partial failure leaves
+    the same layer as a first-time success.
+    """
     for attempt in range(retries + 1):
         try:
             work()

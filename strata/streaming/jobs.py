@@ -9,7 +9,7 @@ from strata.plans import duckdb_sql as _sql
 from strata.plans.silver import FACT_ORDERS_SQL
 from strata.schemas import ORDER_TABLES, SILVER_INPUT_COLUMNS
 from strata.session import run_folder
-from strata.sources.tables import read_bronze, read_source, read_tables, table_path
+from strata.sources.tables import read_bronze, read_tables, table_path
 from strata.streaming import orders as so
 
 
