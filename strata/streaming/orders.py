@@ -20,7 +20,8 @@ from strata.functions.text import state_code
 from strata.functions.timestamps import parse_timestamp, utc_hour
 from strata.operators.dedup import ORDER_COLUMNS, customers_dedup, latest_order_records
 from strata.plans.silver import build_fact_orders
-from strata.plans.upsert import BUCKET, merge_current_records, order_bucket, replace_buckets
+from strata.plans.upsert import (initial_records, plan_record_merge, read_current_records,
+                                 replace_partitions)
 from strata.schemas import FACT_ORDERS_COLUMNS, source_schema
 from strata.sources.tables import stream_path
 
@@ -72,28 +73,27 @@ def upsert_current_orders(path: str, buckets: int = 64):
     """A ``foreachBatch`` function keeping one current record per order.
 
     Each batch is merged with the stored records of its orders by the
-    current-record rule and only the touched buckets are rewritten. The
-    rule is a max, so replaying a batch after a failure changes nothing.
+    current-record rule and only the touched (month, bucket) partitions are
+    rewritten. The rule is a max, so replaying a batch after a failure
+    changes nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        stage = f"{path}__staging/{batch_id}"
         if not _exists(spark, path):
-            first = latest_order_records(batch.select(*ORDER_COLUMNS)).withColumn(
-                BUCKET, order_bucket("order_id", buckets))
-            stage = f"{path}__staging/{batch_id}"
-            first.write.mode("overwrite").parquet(stage)
-            spark.read.parquet(stage).repartition(F.col(BUCKET)).write.mode("overwrite") \
-                .partitionBy(BUCKET).parquet(path)
+            first = latest_order_records(batch.select(*ORDER_COLUMNS))
+            first.write.mode("overwrite").parquet(f"{stage}/first")
+            initial_records(spark, spark.read.parquet(f"{stage}/first"), path, buckets)
             return
-        touched, _, _, new_current = merge_current_records(spark, path, batch, buckets)
-        if touched:
-            replace_buckets(spark, path, new_current, f"{path}__staging/{batch_id}")
+        plan = plan_record_merge(spark, path, batch, buckets, stage)
+        if plan is not None:
+            replace_partitions(spark, path, plan.table, f"{stage}/orders")
     return merge
 
 
 def current_order_status(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("order_id", "order_status",
-                                           "order_delivered_customer_date")
+    return read_current_records(spark, path).select("order_id", "order_status",
+                                                    "order_delivered_customer_date")
 
 
 # ---- silver from arriving items --------------------------------------------------

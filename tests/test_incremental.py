@@ -67,6 +67,31 @@ def test_upsert_equals_rebuild_and_is_idempotent(spark, workdir):
     assert sorted(read_upserted_silver(spark, tables).collect()) == sorted(snapshot)
 
 
+def test_upsert_moves_orders_between_month_partitions(spark, workdir):
+    first = spark.createDataFrame([
+        _order("o1", "c1", "shipped", "2019-01-01 10:00:00"),
+        _order("o2", "c2", "created", "2019-03-05 10:00:00"),
+        _order("o4", "c2", "created", "bad time"),
+    ], ORDER_DDL)
+    # o2 is re-sent with a purchase time in another month and a later state;
+    # o4's time now parses; o1 is untouched.
+    batch = spark.createDataFrame([
+        _order("o2", "c2", "approved", "2019-05-05 10:00:00", "2019-05-05 11:00:00"),
+        _order("o4", "c2", "approved", "2019-06-01 00:00:00", "2019-06-01 01:00:00"),
+    ], ORDER_DDL)
+    dims = _dims(spark)
+    tables = UpsertTables(f"{workdir}/silver", f"{workdir}/orders", buckets=1)
+    initial_load(spark, tables, first, dims)
+    merge_orders(spark, tables, batch, dims, "b1")
+    got = read_upserted_silver(spark, tables)
+    expected = build_fact_orders(latest_order_records(first.unionByName(batch)), dims.items,
+                                 dims.products, dims.customers, dims.payments)
+    assert _same(got, expected)
+    months = {r.order_id: r.order_month for r in spark.read.parquet(f"{workdir}/silver")
+              .where("not _marker").collect()}
+    assert months == {"o1": "2019-01", "o2": "2019-05", "o4": "2019-06"}
+
+
 def _write_batches(spark, folder, batches):
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, ORDER_DDL).coalesce(1).write.mode("overwrite") \
