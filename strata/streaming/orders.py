@@ -69,7 +69,7 @@ def orders_to_bronze(orders: DataFrame, bronze_path: str) -> DataStreamWriter:
 
 # ---- current status per order ----------------------------------------------------
 
-def upsert_current_orders(path: str, buckets: int = 64):
+def upsert_current_orders(path: str, buckets: int = 16):
     """A ``foreachBatch`` function keeping one current record per order.
 
     Each batch is merged with the stored records of its orders by the
