@@ -65,3 +65,19 @@ def test_command_line_runs_a_job_and_the_refresh(spark, small_dir, workdir):
           "--gold-table", "cli_test.revenue_by_state", "--gold-snapshots", f"{workdir}/gold"],
          spark=spark)
     assert spark.table("cli_test.revenue_by_state").count() > 0
+
+
+def test_refresh_stops_before_writing_when_a_schema_differs(spark, small_dir, workdir):
+    import os
+
+    from strata.sources.tables import read_source
+    source = f"{workdir}/sources"
+    for name in ("shop_orders", "order_items", "order_payments", "customers"):
+        read_source(spark, small_dir, name).write.parquet(f"{source}/{name}.parquet")
+    products = read_source(spark, small_dir, "products")
+    products.withColumn("product_weight_g", products["product_weight_g"].cast("string")) \
+        .write.parquet(f"{source}/products.parquet")
+    layers = refresh.run_layers(spark, source, "test_refresh_schema")
+    with pytest.raises(SchemaMismatch):
+        refresh.medallion_refresh(spark, layers)
+    assert not os.path.exists(layers.raw_dir)

@@ -182,3 +182,26 @@ def test_hourly_counts_close_hours_after_the_watermark(spark, workdir):
     got = {r.hour_start.astimezone(dt.timezone.utc).replace(tzinfo=None): r.n_orders
            for r in spark.read.parquet(out).collect()}
     assert got == {dt.datetime(2019, 1, 1, 10): 2, dt.datetime(2019, 1, 3, 0): 1}
+
+
+def test_stream_revenue_restarts_without_double_counting(spark, workdir):
+    order_state = spark.createDataFrame([("o1", "SP"), ("o2", "RJ"), ("o3", "SP")],
+                                        "order_id string, state string")
+    pay_ddl = ("order_id string, payment_sequential int, payment_type string, "
+               "payment_installments int, payment_value double")
+    batches = [
+        [("o1", 1, "credit_card", 1, 10.0), ("o2", 1, "voucher", 1, 5.5)],
+        [("o1", 1, "credit_card", 1, 10.0), ("o9", 1, "voucher", 1, 99.0)],
+        [("o3", 1, "boleto", 1, float("nan")), ("o3", 2, "boleto", 1, 1.25)],
+    ]
+    source, out, ck = f"{workdir}/payments", f"{workdir}/revenue", f"{workdir}/ck"
+    schema = spark.createDataFrame([], pay_ddl).schema
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, pay_ddl).coalesce(1).write.parquet(f"{source}/batch={i}")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+            .parquet(f"{source}/batch=*")
+        writer = so.revenue_by_state_stream(stream, order_state).writeStream \
+            .outputMode("complete").foreachBatch(so.overwrite_snapshot(out))
+        so.run_to_end(writer, ck)
+    got = {r.state: (r.paid_revenue, r.n_payments) for r in spark.read.parquet(out).collect()}
+    assert got == {"SP": (21.25, 4), "RJ": (5.5, 1)}

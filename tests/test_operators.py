@@ -176,3 +176,17 @@ def test_co_occurring_pairs_match_all_pairs_count(spark):
         got = {(r.item_a, r.item_b): r.n_groups for r in
                co_occurring_pairs(df, "order_id", "product_id", 2, limit).collect()}
         assert got == want, limit
+
+
+def test_quarantine_tables_split_every_row_once(spark, workdir):
+    from strata.plans.quality import quarantine_orders
+    good = _order("o1", "c1", "delivered", "2019-01-01 10:00:00")
+    rows = [good, good, _order("o2", None, "created", "2019-01-01 10:00:00"),
+            _order("o3", "c3", "created", "2019-01-01 10:00:00")]
+    classified = classify_orders(spark.createDataFrame(rows, ORDER_DDL))
+    both = quarantine_orders(classified, f"{workdir}/validated", f"{workdir}/quarantine")
+    clean = spark.read.parquet(f"{workdir}/validated")
+    bad = spark.read.parquet(f"{workdir}/quarantine")
+    assert clean.count() + bad.count() == both.count() == len(rows)
+    assert clean.where("reason IS NOT NULL").count() == 0
+    assert bad.where("reason IS NULL").count() == 0
