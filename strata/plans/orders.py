@@ -155,6 +155,34 @@ def late_handover_rate_by_seller_state(items: DataFrame, orders: DataFrame,
     return agg.withColumn("late_rate", F.col("n_late") / F.col("n_items"))
 
 
+def seller_dispatch_delay_by_state(items: DataFrame, orders: DataFrame,
+                                   sellers: DataFrame) -> DataFrame:
+    """Hours from order approval to carrier hand-over over sold items, per
+    seller state: the seller-side part of delivery time.
+
+    Distinct item rows meet their order's current record and their seller;
+    items whose approval or hand-over time does not parse are left out.
+    """
+    items_d = items.dropDuplicates(["order_id", "order_item_id"]).select("order_id", "seller_id")
+    timed = latest_order_records(orders).select(
+        "order_id", parse_timestamp("order_approved_at").alias("approved"),
+        parse_timestamp("order_delivered_carrier_date").alias("handed"))
+    joined = (items_d.join(timed, "order_id")
+              .join(sellers.select("seller_id", state_code("seller_state").alias("state")),
+                    "seller_id")
+              .where(F.col("approved").isNotNull() & F.col("handed").isNotNull()))
+    micros = _micros_between(F.col("handed"), F.col("approved"))
+    return joined.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        integer_mean(micros, 3_600_000_000).alias("avg_hours"),
+        (F.max(micros) / F.lit(3_600_000_000)).alias("max_hours"))
+
+
+def seller_dispatch_delay_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return seller_dispatch_delay_by_state(
+        *read_tables(spark, source_dir, "order_items", "shop_orders", "sellers"))
+
+
 def late_handover_rate_by_seller_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = read_tables(spark, source_dir, "order_items", "shop_orders", "sellers")
     return late_handover_rate_by_seller_state(*tables)
@@ -287,3 +315,16 @@ SELECT state, CAST(count(*) AS BIGINT) AS n_items,
        CAST(count(*) FILTER (WHERE carrier_ts > limit_ts) AS BIGINT) AS n_late,
        count(*) FILTER (WHERE carrier_ts > limit_ts) / count(*) AS late_rate
 FROM j WHERE limit_ts IS NOT NULL AND carrier_ts IS NOT NULL GROUP BY state"""
+
+SELLER_DISPATCH_DELAY_BY_STATE_SQL = "WITH " + _sql.LATEST_ORDERS + ",\n" + _sql.DISTINCT_ITEMS + f""",
+j AS (
+  SELECT {_sql.state_code('s.seller_state')} AS state,
+         {_sql.parse_ts('l.order_approved_at')} AS approved,
+         {_sql.parse_ts('l.order_delivered_carrier_date')} AS handed
+  FROM d_items i JOIN latest l ON i.order_id = l.order_id
+  JOIN sellers s ON i.seller_id = s.seller_id)
+SELECT state, CAST(count(*) AS BIGINT) AS n_items,
+       CAST(sum(epoch_us(handed) - epoch_us(approved)) AS DOUBLE) / count(*) / 3600000000.0
+         AS avg_hours,
+       max(epoch_us(handed) - epoch_us(approved)) / 3600000000.0 AS max_hours
+FROM j WHERE approved IS NOT NULL AND handed IS NOT NULL GROUP BY state"""
