@@ -38,7 +38,7 @@ def stream_fact_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                 static["customers"], static["order_payments"],
                                 f"{folder}/silver")
     so.run_to_end(writer, f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/silver")
+    return so.read_streamed_silver(spark, f"{folder}/silver")
 
 
 def stream_revenue_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:

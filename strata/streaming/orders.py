@@ -101,15 +101,28 @@ def current_order_status(spark: SparkSession, path: str) -> DataFrame:
 def items_to_silver(items: DataFrame, orders: DataFrame, products: DataFrame,
                     customers: DataFrame, payments: DataFrame, silver_path: str) -> DataStreamWriter:
     """Join each arriving item with the current orders, products, customers and
-    payment totals and append the fact rows.
-
-    A stream-static join: the static tables are read again for each
-    micro-batch, so items see the tables as they are when they arrive. The
-    file sink commits each batch once, so an item is never joined twice.
+    payment totals and add the fact rows to silver.
+
+    Each micro-batch reads the static tables as they are when it runs, but
+    only for its own orders: orders and payments are semi-joined to the
+    batch's order ids first, so the payment totals are summed for those
+    orders alone instead of the whole table. A batch is written to its own
+    folder keyed by the batch id, so a replayed batch replaces its earlier
+    attempt and no item is joined twice.
     """
-    fact = build_fact_orders(orders, normalize_missing(items), products, customers, payments)
-    return (fact.select(*FACT_ORDERS_COLUMNS).writeStream.format("parquet")
-            .option("path", silver_path).outputMode("append"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrived = normalize_missing(batch)
+        ids = arrived.select("order_id").distinct()
+        fact = build_fact_orders(orders.join(ids, "order_id", "left_semi"), arrived, products,
+                                 customers, payments.join(ids, "order_id", "left_semi"))
+        fact.select(*FACT_ORDERS_COLUMNS).write.mode("overwrite") \
+            .parquet(f"{silver_path}/batch={batch_id}")
+    return items.writeStream.foreachBatch(write)
+
+
+def read_streamed_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The fact rows appended by ``items_to_silver``, all batches together."""
+    return spark.read.parquet(silver_path).select(*FACT_ORDERS_COLUMNS)
 
 
 # ---- running revenue per state --------------------------------------------------

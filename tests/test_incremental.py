@@ -158,7 +158,7 @@ def test_stream_fact_orders_joins_each_item_once(spark, workdir):
     so.run_to_end(so.items_to_silver(stream, orders, dims.products, dims.customers,
                                      dims.payments, out), ck)
     expected = build_fact_orders(orders, dims.items, dims.products, dims.customers, dims.payments)
-    assert _same(spark.read.parquet(out), expected)
+    assert _same(so.read_streamed_silver(spark, out), expected)
 
 
 def test_hourly_counts_close_hours_after_the_watermark(spark, workdir):
