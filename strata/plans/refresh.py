@@ -73,7 +73,7 @@ def medallion_refresh(spark: SparkSession, layers: Layers, start_from: str = "ra
     sources = read_sources(spark, layers.source_dir, ORDER_TABLES)
     for name, df in sources.items():
         require_schema(name, SOURCE_SCHEMAS[name], df)
-    todo = STAGES[STAGES.index(start_from):]
+    stages = STAGES[STAGES.index(start_from):]
 
     def raw_stage():
         land_raw_files(sources, layers.raw_dir)
@@ -90,7 +90,7 @@ def medallion_refresh(spark: SparkSession, layers: Layers, start_from: str = "ra
                                  layers.gold_snapshots)
 
     work = {"raw": raw_stage, "bronze": bronze_stage, "silver": silver_stage, "gold": gold_stage}
-    for stage in todo:
+    for stage in stages:
         run_stage(stage, work[stage], retries)
     return spark.table(layers.gold_table)
 
