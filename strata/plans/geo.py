@@ -58,12 +58,11 @@ def seller_customer_distance(items: DataFrame, sellers: DataFrame, orders: DataF
                              customers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Average great-circle distance from seller to buyer per customer state.
 
-    The centroid table has at most one row per 5-digit zip prefix (100,000
-    rows, a few MB), a bound that does not grow with the order volume, so it
-    is broadcast to both lookups instead of shuffling the item rows twice.
+    The centroid table has one row per zip prefix, so it is small next to the
+    item rows; Spark broadcasts it to both lookups when its measured size is
+    under the broadcast threshold and falls back to a shuffle join otherwise.
     """
-    centroids = F.broadcast(zip_prefix_centroids(geolocation).select(
-        "zip_code_prefix", "lat", "lng"))
+    centroids = zip_prefix_centroids(geolocation).select("zip_code_prefix", "lat", "lng")
     seller_pt = centroids.select(F.col("zip_code_prefix").alias("seller_zip"),
                                  F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
     buyer_pt = centroids.select(F.col("zip_code_prefix").alias("customer_zip"),
