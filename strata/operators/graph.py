@@ -8,7 +8,9 @@ label of its groups, and a pointer jump (a node takes its label's label)
 shortens long chains. Every step is a join plus a grouped min on the
 membership table, so work stays linear in it per round; a hot node is one
 key of a skewed join that adaptive execution splits. Iteration runs to the
-exact fixed point. Each round's labels are written as Parquet under the
+exact fixed point. Groups with a single node link nothing and are left out
+of the rounds; their nodes are their own components unless linked elsewhere.
+Each round's labels are written as Parquet under the
 shared checkpoint folder and read back: that cuts the lineage (a lost
 executor recomputes one round, not all of them) and gives the next round's
 planner real file sizes instead of estimates compounded over rounds.
@@ -37,9 +39,12 @@ def connected_components(membership: DataFrame, node_col: str, group_col: str,
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    edges = materialize(
-        membership.select(F.col(group_col).alias("g"), F.col(node_col).alias("n"))
-        .where(F.col("g").isNotNull() & F.col("n").isNotNull()).distinct(), "edges")
+    members = (membership.select(F.col(group_col).alias("g"), F.col(node_col).alias("n"))
+               .where(F.col("g").isNotNull() & F.col("n").isNotNull()).distinct())
+    # Only groups with two or more distinct nodes link anything; most orders hold
+    # one product, so the rounds run over a small part of the membership table.
+    linking = members.groupBy("g").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
+    edges = materialize(members.join(linking.select("g"), "g", "left_semi"), "edges")
     labels = materialize(edges.select("n").distinct().withColumn("label", F.col("n")),
                          "labels-0")
     rounds = 0
@@ -61,4 +66,7 @@ def connected_components(membership: DataFrame, node_col: str, group_col: str,
         moved = stored.where(F.col("changed")).limit(1).count()
         if moved == 0 or (max_rounds is not None and rounds >= max_rounds):
             break
-    return labels.select(F.col("n").alias(node_col), F.col("label").alias(component_col))
+    alone = members.select("n").distinct().join(labels, "n", "left_anti") \
+        .withColumn("label", F.col("n"))
+    return labels.unionByName(alone).select(F.col("n").alias(node_col),
+                                            F.col("label").alias(component_col))
