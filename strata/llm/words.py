@@ -70,3 +70,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     real = pc.greater(pc.binary_length(words), 0)
     kept = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
     return words.filter(real), kept[bounds]
+
+
+# ASCII letters in lower case and every non-ASCII byte stay, the rest becomes a space.
+_LETTERS = np.frombuffer(bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20
+                               for b in range(256)).lower(), np.uint8)
+
+
+def letters_only(texts: pa.Array) -> pa.Array:
+    """Texts with spaces for ASCII digits, marks and controls, and A-Z lower-cased.
+    Each text keeps its length in bytes; a null text becomes empty."""
+    filled = pc.fill_null(texts, "")
+    _, offsets, data = filled.buffers()
+    mapped = _LETTERS[np.frombuffer(data, np.uint8)] if data else np.zeros(0, np.uint8)
+    return pa.Array.from_buffers(filled.type, len(filled), [None, offsets, pa.py_buffer(mapped)],
+                                 offset=filled.offset)
