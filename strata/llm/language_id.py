@@ -189,6 +189,21 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
                                     "languages map<string, double>")
 
 
+def with_known_language(documents: DataFrame, model: LanguageModel,
+                        text_column: str = "text") -> DataFrame:
+    """The rows of ``documents`` whose language can be told, in all their columns.
+    Texts that are null or have no letter go."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, text_column):
+                texts = piece.column(text_column)
+                chosen, _ = proportions(texts, model)
+                lettered = pc.fill_null(pc.match_substring_regex(texts, HAS_LETTER), False)
+                yield piece.filter(pc.and_(lettered, pa.array(chosen.sum(1) > 0)))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """A quarter of all ids, never learned from."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 4 == 2, F.lit(False))

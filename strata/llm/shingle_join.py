@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.stored import stored
@@ -292,11 +292,49 @@ def near_duplicate_components(documents: DataFrame, words_per_shingle: int = 5,
     copies of one another. A row without id takes part like any other; a
     component of such rows alone has a null id. Other columns are ignored.
     """
+    return _grouped(documents, words_per_shingle, percent, id_column, text_column).select(
+        "doc_id", "n_shingles", "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80,
+                            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``documents`` with one row of each component (see
+    :func:`near_duplicate_components`): the one with the smallest id, rows
+    without id last. Rows without words all stay."""
+    groups = _grouped(documents, words_per_shingle, percent, id_column, text_column)
+    preference = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = stored(
+        groups.where("n_shingles > 0").groupBy("component")
+        .agg(F.min(preference).getField("row_key").alias("row_key")).select("row_key")
+        .unionByName(groups.where("n_shingles = 0").select("row_key").distinct()),
+        run_folder(documents.sparkSession, "near_duplicates"), "kept")
+    repeated = (groups.where("n_shingles > 0").join(kept, "row_key", "left_semi")
+                .groupBy("row_key").agg(F.count(F.lit(1)).alias("times"))
+                .where("times > 1").select("row_key"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+                            .alias("document"), _row_key(id_column, text_column))
+    rows = rows.join(kept, "row_key", "left_semi")
+    if not repeated.isEmpty():
+        # Fully repeated rows share a key: only they are compared with each other.
+        rows = (rows.join(repeated, "row_key", "left_anti")
+                .unionByName(rows.join(repeated, "row_key", "left_semi")
+                             .dropDuplicates(["row_key"])))
+    return rows.select("document.*")
+
+
+def _row_key(id_column: str, text_column: str) -> Column:
+    return F.xxhash64(F.col(id_column), F.col(text_column)).alias("row_key")
+
+
+def _grouped(documents: DataFrame, words_per_shingle: int, percent: int, id_column: str,
+             text_column: str) -> DataFrame:
+    """Every row's ``doc_id``, ``row_key``, ``n_shingles``, ``component`` (null
+    without words) and ``component_id``."""
     spark = documents.sparkSession
     folder = run_folder(spark, "near_duplicates")
-    texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    keyed = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    keyed = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
+                             _row_key(id_column, text_column))
+    id_type = keyed.schema["doc_id"].dataType.simpleString()
     sets = stored(keyed.mapInArrow(
         _signed(words_per_shingle, percent),
         f"doc_id {id_type}, row_key long, n_shingles long, set_id long, "
@@ -343,12 +381,12 @@ def _with_components(sets: DataFrame, labels: DataFrame) -> DataFrame:
                 .where("label IS NOT NULL OR copies > 1").withColumn("label", label))
     components = (smallest.join(smallest.groupBy("label").agg(F.min("first_id")
                                                               .alias("component_id")), "label")
-                  .select("set_id", "component_id"))
+                  .select("set_id", "label", "component_id"))
     alone = F.when(F.col("placed").isNull(), F.col("doc_id"))
-    return (sets.select("doc_id", "n_shingles", "set_id")
+    return (sets.select("doc_id", "row_key", "n_shingles", "set_id")
             .join(components.withColumn("placed", F.lit(True)), "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", alone)
-                    .alias("component_id")))
+            .select("doc_id", "row_key", "n_shingles", label.alias("component"),
+                    F.coalesce("component_id", alone).alias("component_id")))
 
 
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
