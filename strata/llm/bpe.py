@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from strata.llm.pretokens import coded, pre_tokens
+from strata.llm.pretokens import coded, list_pieces, pre_tokens
 from strata.sources.tables import read_source
 
 # Byte b is written as the character U+0100 + b: a letter, never white space.
@@ -83,24 +83,25 @@ def _encoded(tokens: list[bytes]):
         engine = SentencePieceProcessor(model_proto=model)
         whole = {_mapped(token): [i] for i, token in enumerate(tokens)}
         for batch in batches:
-            distinct, codes, bounds = coded(batch.column("pre_tokens"))
-            mapped = [_mapped(token.encode()) for token in distinct]
-            # A pre-token that is a piece itself is never split.
-            known = [whole.get(token) for token in mapped]
-            rest = iter(engine.encode([m for m, k in zip(mapped, known) if k is None],
-                                      num_threads=1))
-            ids = [k if k is not None else next(rest) for k in known]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for each in ids for i in each), "<u4", int(lengths.sum()))
-            starts = np.cumsum(lengths) - lengths
-            per_code = lengths[codes]
-            ends = np.append(0, np.cumsum(per_code))
-            at = np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], per_code)
-            packed, cuts = flat[at], ends[bounds]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(cuts)),
-                 pa.array([packed[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])],
-                          pa.binary())], ["doc_id", "n_tokens", "token_ids"])
+            for piece in list_pieces(batch):
+                distinct, codes, bounds = coded(piece.column("pre_tokens"))
+                mapped = [_mapped(token.encode()) for token in distinct]
+                # A pre-token that is a piece itself is never split.
+                known = [whole.get(token) for token in mapped]
+                rest = iter(engine.encode([m for m, k in zip(mapped, known) if k is None],
+                                          num_threads=1))
+                ids = [k if k is not None else next(rest) for k in known]
+                lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+                flat = np.fromiter((i for each in ids for i in each), "<u4", int(lengths.sum()))
+                starts = np.cumsum(lengths) - lengths
+                per_code = lengths[codes]
+                ends = np.append(0, np.cumsum(per_code))
+                at = np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], per_code)
+                packed, cuts = flat[at], ends[bounds]
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("doc_id"), pa.array(np.diff(cuts)),
+                     pa.array([packed[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])],
+                              pa.binary())], ["doc_id", "n_tokens", "token_ids"])
     return encode
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.pretokens import coded, pre_tokens
+from strata.llm.pretokens import coded, list_pieces, pre_tokens
 from strata.sources.tables import read_source
 
 # Distinct pre-tokens tokenized in one call; bounds the memory of their encodings.
@@ -41,18 +41,19 @@ def _counted(tokenizer_json: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         for batch in batches:
-            distinct, codes, bounds = coded(batch.column("pre_tokens"))
-            pieces = np.fromiter(
-                (len(encoding.ids) for start in range(0, len(distinct), CALL_SIZE)
-                 for encoding in tokenizer.encode_batch_fast(distinct[start:start + CALL_SIZE],
-                                                             add_special_tokens=False)),
-                np.int64, len(distinct))
-            totals = np.append(0, np.cumsum(pieces[codes]))
-            n_tokens = totals[bounds[1:]] - totals[bounds[:-1]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_bytes"),
-                 pa.array(n_tokens + batch.column("n_special").to_numpy())],
-                ["doc_id", "n_bytes", "n_tokens"])
+            for piece in list_pieces(batch):
+                distinct, codes, bounds = coded(piece.column("pre_tokens"))
+                pieces = np.fromiter(
+                    (len(encoding.ids) for start in range(0, len(distinct), CALL_SIZE)
+                     for encoding in tokenizer.encode_batch_fast(distinct[start:start + CALL_SIZE],
+                                                                 add_special_tokens=False)),
+                    np.int64, len(distinct))
+                totals = np.append(0, np.cumsum(pieces[codes]))
+                n_tokens = totals[bounds[1:]] - totals[bounds[:-1]]
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("doc_id"), piece.column("n_bytes"),
+                     pa.array(n_tokens + piece.column("n_special").to_numpy())],
+                    ["doc_id", "n_bytes", "n_tokens"])
     return count
 
 
