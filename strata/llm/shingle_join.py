@@ -210,20 +210,23 @@ def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["signature", "set_id"])
 
 
-def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity: overlaps counted per
-    fragment, then summed per pair."""
+def _overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
+    """Pairs (a, b) with their sets' sizes and overlap, counted per fragment and
+    then summed. Pairs without any overlap are left out."""
     left = segments.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), "fragment",
                            F.col("shingles").alias("shingles_a"))
     right = segments.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), "fragment",
                             F.col("shingles").alias("shingles_b"))
-    overlaps = (pairs.join(left, "a").join(right, ["b", "fragment"])
-                .select("a", "b", "n_a", "n_b",
-                        F.size(F.array_intersect("shingles_a", "shingles_b")).alias("overlap")))
-    summed = overlaps.groupBy("a", "b", "n_a", "n_b").agg(F.sum("overlap").alias("overlap"))
-    return (summed.where(100 * F.col("overlap")
-                         >= percent * (F.col("n_a") + F.col("n_b") - F.col("overlap")))
-            .select("a", "b"))
+    counted = (pairs.join(left, "a").join(right, ["b", "fragment"])
+               .select("a", "b", "n_a", "n_b",
+                       F.size(F.array_intersect("shingles_a", "shingles_b")).alias("overlap")))
+    return counted.groupBy("a", "b", "n_a", "n_b").agg(F.sum("overlap").alias("overlap"))
+
+
+def _linked(overlaps: DataFrame, percent: int) -> DataFrame:
+    """The pairs that reach the similarity."""
+    union = F.col("n_a") + F.col("n_b") - F.col("overlap")
+    return overlaps.where(100 * F.col("overlap") >= percent * union).select("a", "b")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -232,48 +235,53 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(members.unionByName(centres), "set_id", "star", "label")
 
 
-def _left_over(members: DataFrame, centres: DataFrame, labels: DataFrame,
+def _left_over(members: DataFrame, centres: DataFrame, labels: DataFrame, overlaps: DataFrame,
                segments: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a segment, lie in different components and were not
     compared with each other as centre and member, if a link is possible at all.
 
-    A set overlaps any other in at most those of its n-grams that a second set
-    here has too, which limits the size of a partner.
+    Two sets overlap at most in what either shares with their centre, plus, of
+    the rest, what either shares with any second set here.
     """
     label = F.coalesce("label", "set_id")
     labelled = members.join(labels, "set_id", "left").withColumn("label", label)
     mains = (centres.join(labels, F.col("centre") == F.col("set_id"), "left")
              .select("signature", "centre", F.coalesce("label", "centre").alias("main")))
     placed = labelled.join(mains, "signature").where(F.col("set_id") != F.col("centre"))
-    outside = placed.where(F.col("label") != F.col("main"))
-    open_signatures = outside.select("signature").distinct()
+    open_signatures = placed.where(F.col("label") != F.col("main")).select("signature").distinct()
     involved = placed.join(open_signatures, "signature", "left_semi")
 
-    grams = (segments.join(involved.select("set_id").distinct(), "set_id", "left_semi")
+    sets = involved.select("set_id").union(involved.select("centre")).distinct()
+    grams = (segments.join(sets, "set_id", "left_semi")
              .select("set_id", "n", F.explode("shingles").alias("shingle")))
     repeated = (grams.groupBy("shingle").agg(F.count(F.lit(1)).alias("k"))
                 .where("k > 1").select("shingle"))
+    # The size of a partner is limited by what it could share.
     sizes = (grams.join(repeated, "shingle").groupBy("set_id", "n")
              .agg(F.count(F.lit(1)).alias("common"))
              .withColumn("least", F.ceil(F.col("n") * percent / 100))
              .withColumn("most", F.floor(F.col("common") * (100 + percent) / percent) - F.col("n"))
              .where("least <= most"))
+    central = overlaps.select(F.col("a").alias("centre"), F.col("b").alias("set_id"),
+                              F.col("overlap").alias("inner"))
+    known = (involved.join(sizes, "set_id").join(central, ["centre", "set_id"], "left")
+             .withColumn("inner", F.coalesce("inner", F.lit(0)))
+             .withColumn("outer", F.col("common") - F.col("inner")))
 
     # Partners are found by size class, so that a probe meets only rows of a fitting size.
     def size_class(size):
         return F.floor(F.log(size) * float(3 / np.log(100 / percent)))
 
-    known = involved.select("signature", "set_id", "label").join(sizes, "set_id")
-    probes = (outside.select("signature", "set_id").join(sizes, "set_id")
-              .join(labels, "set_id", "left").withColumn("label", label)
-              .withColumn("class", F.explode(F.sequence(size_class(F.col("least")),
-                                                        size_class(F.col("most"))))))
-    partners = known.withColumn("class", size_class(F.col("n")))
-    p, q = probes.alias("p"), partners.alias("q")
+    p = (known.where(F.col("label") != F.col("main"))
+         .withColumn("class", F.explode(F.sequence(size_class(F.col("least")),
+                                                   size_class(F.col("most")))))).alias("p")
+    q = known.withColumn("class", size_class(F.col("n"))).alias("q")
+    possible = F.least("p.inner", "q.inner") + F.least("p.outer", "q.outer")
     fits = ((F.col("p.signature") == F.col("q.signature")) & (F.col("p.class") == F.col("q.class"))
             & (F.col("p.label") != F.col("q.label"))
             & F.col("q.n").between(F.col("p.least"), F.col("p.most"))
-            & F.col("p.n").between(F.col("q.least"), F.col("q.most")))
+            & F.col("p.n").between(F.col("q.least"), F.col("q.most"))
+            & ((100 + percent) * possible >= percent * (F.col("p.n") + F.col("q.n"))))
     return p.join(q, fits).select(
         F.least("p.set_id", "q.set_id").alias("a"),
         F.greatest("p.set_id", "q.set_id").alias("b")).distinct()
@@ -363,10 +371,11 @@ def _grouped(documents: DataFrame, words_per_shingle: int, percent: int, id_colu
 
     first_pairs = (members.join(centres, "signature").where("set_id != centre")
                    .select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct())
-    links = stored(_linked(first_pairs, segments, percent), folder, "links")
+    overlaps = stored(_overlaps(first_pairs, segments), folder, "overlaps")
+    links = _linked(overlaps, percent)
     labels = stored(_components(links), folder, "labels")
-    more_pairs = _left_over(members, centres, labels, segments, percent)
-    more_links = stored(_linked(more_pairs, segments, percent), folder, "more-links")
+    more_pairs = _left_over(members, centres, labels, overlaps, segments, percent)
+    more_links = stored(_linked(_overlaps(more_pairs, segments), percent), folder, "more-links")
     if not more_links.isEmpty():
         labels = stored(_components(links.unionByName(more_links)), folder, "all-labels")
     return _with_components(sets, labels)
