@@ -156,13 +156,14 @@ def repeated_line_bitmaps(documents: DataFrame, min_chars: int = 40, min_documen
                     "settled boolean"), folder, "decided")
 
     unsettled = decided.where("NOT settled")
-    edges = unsettled.select("hash", "hash2").distinct()
+    # Two lines per partition at most, so broadcasting them and their totals is safe.
+    edges = F.broadcast(unsettled.select("hash", "hash2").distinct())
     totals = (lines.join(edges, ["hash", "hash2"], "left_semi")
               .select("hash", "hash2", "doc").distinct().groupBy("hash", "hash2")
               .agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc").alias("last_doc"))
               .where(F.col("n_docs") >= min_documents))
     dropped = (decided.where("settled").select("row_key", "position")
-               .unionByName(unsettled.join(totals, ["hash", "hash2"])
+               .unionByName(unsettled.join(F.broadcast(totals), ["hash", "hash2"])
                             .where("doc != last_doc").select("row_key", "position")))
     positions = dropped.groupBy("row_key").agg(F.collect_set("position").alias("positions"))
     # The bitmap ends with the last line that goes; later lines stay.
