@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,31 +12,26 @@ from pyspark.sql import functions as F
 from strata.functions.missing import is_missing_text
 
 
+@cache
 def _accent_table() -> tuple[str, str]:
-    """Pairs (accented letter, base letter) for the Latin blocks.
-
-    Built from the canonical decomposition of every letter in Latin-1,
-    Latin Extended-A/B and Latin Extended Additional whose decomposition is
-    one base letter followed only by combining marks.
-    """
+    """Pairs (precomposed character, what it is without marks), from the canonical
+    decomposition of every character that is one base character with marks."""
     source, target = [], []
-    blocks = list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00))
-    for code in blocks:
+    for code in range(0xC0, sys.maxunicode + 1):
         ch = chr(code)
+        if 0xD800 <= code < 0xE000 or not unicodedata.decomposition(ch):
+            continue
         decomposed = unicodedata.normalize("NFD", ch)
-        if len(decomposed) > 1 and all(unicodedata.combining(m) for m in decomposed[1:]):
+        if decomposed != ch and all(unicodedata.combining(m) for m in decomposed[1:]):
             source.append(ch)
             target.append(decomposed[0])
     return "".join(source), "".join(target)
 
 
-_ACCENTED, _BASE = _accent_table()
-
-
 def strip_accents(col: Column) -> Column:
-    """Remove accents: precomposed Latin letters map to their base letter and
-    any remaining combining mark is dropped."""
-    return F.regexp_replace(F.translate(col, _ACCENTED, _BASE), r"\p{M}+", "")
+    """Remove accents: precomposed letters map to their base letter and any
+    remaining combining mark is dropped."""
+    return F.regexp_replace(F.translate(col, *_accent_table()), r"\p{M}+", "")
 
 
 def squeeze_spaces(col: Column) -> Column:

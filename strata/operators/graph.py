@@ -25,8 +25,7 @@ from strata.session import run_folder
 
 
 def connected_components(membership: DataFrame, node_col: str, group_col: str,
-                         component_col: str = "component_id",
-                         max_rounds: int | None = None) -> DataFrame:
+                         component_col: str = "component_id") -> DataFrame:
     """One row per node: the smallest node id of its connected component.
 
     ``membership`` has one row per (group, node) occurrence; NULLs are
@@ -64,7 +63,7 @@ def connected_components(membership: DataFrame, node_col: str, group_col: str,
                                            .alias("changed")), f"labels-{rounds}")
         labels = stored.select("n", "label")
         moved = stored.where(F.col("changed")).limit(1).count()
-        if moved == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if moved == 0:
             break
     alone = members.select("n").distinct().join(labels, "n", "left_anti") \
         .withColumn("label", F.col("n"))

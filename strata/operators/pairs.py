@@ -1,13 +1,9 @@
-"""Counting items that occur together in groups, exactly, without the square of a big group.
+"""Counting items that occur together in groups, exactly.
 
-A pair can only be reported if it occurs in at least two groups. Small groups
-(at most ``small_group_limit`` distinct items) list their pairs directly, at a
-bounded cost per group. A large group is never expanded into all of its
-pairs: a pair inside it can occur in a second group only if both items are in
-that group too, so for each large group only the pairs of its intersections
-with other groups are listed, and those pairs are results. Items are matched
-to other groups through a join on the item, so a hot item costs one skewed
-join key (split by adaptive execution), not a cross product.
+A pair can only be reported if it occurs in at least two groups, so items found
+in fewer groups are dropped first, then groups left with a single item. Most
+groups go that way; only the rest are listed pair by pair. The join is on the
+group alone, so an item found in very many groups is no hot key.
 """
 
 from __future__ import annotations
@@ -17,33 +13,15 @@ from pyspark.sql import functions as F
 
 
 def co_occurring_pairs(membership: DataFrame, group_col: str, item_col: str,
-                       min_groups: int = 2, small_group_limit: int = 64) -> DataFrame:
+                       min_groups: int = 2) -> DataFrame:
     """Unordered pairs of distinct items found together in at least ``min_groups``
-    groups: ``item_a`` < ``item_b`` (code point order) and ``n_groups``.
-
-    ``min_groups`` must be at least 2; ``small_group_limit`` only chooses the
-    method per group and does not change the result.
-    """
-    if min_groups < 2:
-        raise ValueError("min_groups must be at least 2")
+    groups: ``item_a`` < ``item_b`` (code point order) and ``n_groups``."""
     sets = (membership.select(F.col(group_col).alias("g"), F.col(item_col).alias("i"))
             .where(F.col("g").isNotNull() & F.col("i").isNotNull()).distinct())
-    sized = sets.join(sets.groupBy("g").agg(F.count(F.lit(1)).alias("size")), "g")
-
-    small = sized.where(F.col("size") <= small_group_limit).select("g", "i")
-    small_pairs = (small.alias("x").join(small.alias("y"), "g")
-                   .where(F.col("x.i") < F.col("y.i"))
-                   .select(F.col("x.i").alias("item_a"), F.col("y.i").alias("item_b"), "g"))
-
-    large = sized.where(F.col("size") > small_group_limit).select(F.col("g").alias("big"), "i")
-    shared = (large.join(sets.withColumnRenamed("g", "other"), "i")
-              .where(F.col("big") != F.col("other")))
-    large_pairs = (shared.alias("x").join(shared.alias("y"), ["big", "other"])
-                   .where(F.col("x.i") < F.col("y.i"))
-                   .select(F.col("x.i").alias("item_a"), F.col("y.i").alias("item_b"),
-                           F.col("big").alias("g"))
-                   .distinct())
-
-    occurrences = small_pairs.unionByName(large_pairs)
-    counted = occurrences.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_groups"))
-    return counted.where(F.col("n_groups") >= min_groups)
+    frequent = sets.groupBy("i").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= min_groups)
+    left = sets.join(frequent.select("i"), "i", "left_semi")
+    paired = left.groupBy("g").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+    left = left.join(paired.select("g"), "g", "left_semi")
+    pairs = left.alias("x").join(left.alias("y"), "g").where(F.col("x.i") < F.col("y.i"))
+    return (pairs.groupBy(F.col("x.i").alias("item_a"), F.col("y.i").alias("item_b"))
+            .agg(F.count(F.lit(1)).alias("n_groups")).where(F.col("n_groups") >= min_groups))

@@ -1,4 +1,4 @@
-"""Top-k per group with ties sharing a rank, without funnelling a group into one task."""
+"""Top-k per group with ties sharing a rank."""
 
 from __future__ import annotations
 
@@ -7,27 +7,14 @@ from pyspark.sql import functions as F
 
 
 def top_k_with_ties(df: DataFrame, group_cols: list[str], score_col: str, k: int,
-                    spread_col: str, buckets: int = 64, rank_col: str = "rank") -> DataFrame:
+                    rank_col: str = "rank") -> DataFrame:
     """Rows whose rank within their group is at most ``k``.
 
     rank = 1 + the number of rows of the group with a strictly greater score
     (SQL ``RANK``), so ties may return more than ``k`` rows. NULL group values
-    form their own group.
-
-    Two passes keep a huge group (a state holding a third of all sellers, a
-    common word) from landing in one task. Rows are first spread over
-    ``buckets`` sub-groups by a hash of ``spread_col`` and ranked there; a row's
-    rank in its sub-group never exceeds its rank in the group, so every row of
-    the global top k survives. The survivors (at most about ``buckets * k`` per
-    group) are then ranked within the whole group, which is exact: every row
-    that outranks a survivor is itself a survivor.
+    form their own group. Spark limits each group to its top ranks before the
+    shuffle as well, so a huge group does not travel to one task.
     """
-    bucket = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(buckets))
-    by_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(score_col).desc())
-    candidates = (df.withColumn("_bucket", bucket)
-                  .withColumn("_local_rank", F.rank().over(by_bucket))
-                  .where(F.col("_local_rank") <= k)
-                  .drop("_bucket", "_local_rank"))
     by_group = Window.partitionBy(*group_cols).orderBy(F.col(score_col).desc())
-    return (candidates.withColumn(rank_col, F.rank().over(by_group).cast("int"))
+    return (df.withColumn(rank_col, F.rank().over(by_group).cast("int"))
             .where(F.col(rank_col) <= k))

@@ -17,12 +17,11 @@ def co_purchase_components(items: DataFrame) -> DataFrame:
                                 node_col="product_id", group_col="order_id")
 
 
-def product_pair_counts(items: DataFrame, small_order_limit: int = 64) -> DataFrame:
+def product_pair_counts(items: DataFrame) -> DataFrame:
     """Pairs of distinct products bought in at least two of the same orders,
     with the number of such orders; repeated items of one product add nothing."""
     pairs = co_occurring_pairs(items.select("order_id", "product_id"), "order_id",
-                               "product_id", min_groups=2,
-                               small_group_limit=small_order_limit)
+                               "product_id", min_groups=2)
     return pairs.select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
                         F.col("n_groups").alias("n_orders"))
 

@@ -6,7 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from strata.operators.quality import require_schema
 from strata.plans import duckdb_sql as _sql
 from strata.schemas import (ORDER_TABLES, SILVER_INPUT_COLUMNS, SOURCE_SCHEMAS, projected_schema,
                             source_schema)
@@ -37,29 +39,33 @@ def land_raw(spark: SparkSession, sources: dict[str, DataFrame], raw_dir: str) -
 
 
 def write_bronze(spark: SparkSession, raw_dir: str, bronze_dir: str, tables=ORDER_TABLES,
-                 fmt: str = "json", options: dict[str, str] | None = None) -> None:
+                 fmt: str = "json",
+                 options: dict[str, str] | None = None) -> dict[str, StructType]:
     """Load raw tables into bronze collections, one document per row.
 
     All raw tables are resolved (header read) before any collection is
     replaced. Missing tokens and NaN become NULL and the declared columns are
-    typed by name; each collection is replaced as a whole.
+    typed by name; each collection is replaced as a whole. Returns the schema
+    of each collection, with the columns that are not declared.
     """
     raw_tables = run_independent(
         {name: (lambda name=name: raw.read_raw_text(spark, raw.raw_table_path(raw_dir, name)))
          for name in tables})
+    typed = {name: bronze.typed_bronze(text, source_schema(name))
+             for name, text in raw_tables.items()}
     run_independent(
-        {name: (lambda name=name, text=text: bronze.write_documents(
-            bronze.typed_bronze(text, source_schema(name)), bronze.bronze_path(bronze_dir, name),
-            fmt, options))
-         for name, text in raw_tables.items()})
+        {name: (lambda name=name, df=df: bronze.write_documents(
+            df, bronze.bronze_path(bronze_dir, name), fmt, options))
+         for name, df in typed.items()})
+    return {name: df.schema for name, df in typed.items()}
 
 
-def bronze_report(spark: SparkSession, bronze_dir: str, tables=ORDER_TABLES, fmt: str = "json",
+def bronze_report(spark: SparkSession, bronze_dir: str, schemas: dict[str, StructType],
+                  fmt: str = "json",
                   options: dict[str, str] | None = None) -> DataFrame:
     """Per collection: documents stored and NULL cells among them, read back."""
     parts = []
-    for name in tables:
-        schema = source_schema(name)
+    for name, schema in schemas.items():
         stored = bronze.scan_documents(spark, bronze.bronze_path(bronze_dir, name), schema,
                                        fmt, options)
         nulls = sum((F.col(c).isNull().cast("bigint") for c in stored.columns), F.lit(0))
@@ -74,8 +80,8 @@ def load_bronze(spark: SparkSession, raw_dir: str, bronze_dir: str,
                 tables=ORDER_TABLES, fmt: str = "json",
                 options: dict[str, str] | None = None) -> DataFrame:
     """Write bronze from the raw zone, then report documents and NULL cells."""
-    write_bronze(spark, raw_dir, bronze_dir, tables, fmt, options)
-    return bronze_report(spark, bronze_dir, tables, fmt, options)
+    schemas = write_bronze(spark, raw_dir, bronze_dir, tables, fmt, options)
+    return bronze_report(spark, bronze_dir, schemas, fmt, options)
 
 
 def read_bronze_orders(spark: SparkSession, bronze_dir: str) -> dict[str, DataFrame]:
@@ -85,14 +91,22 @@ def read_bronze_orders(spark: SparkSession, bronze_dir: str) -> dict[str, DataFr
             for name in ORDER_TABLES}
 
 
-def land_raw_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_checked_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The five order tables; fails before any write if one departs from its schema."""
     sources = read_sources(spark, source_dir, ORDER_TABLES)
+    for name, df in sources.items():
+        require_schema(name, SOURCE_SCHEMAS[name], df)
+    return sources
+
+
+def land_raw_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    sources = read_checked_sources(spark, source_dir)
     return land_raw(spark, sources, f"{run_folder(spark, 'land_raw')}/raw")
 
 
 def load_bronze_job(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = run_folder(spark, "load_bronze")
-    raw.land_raw(read_sources(spark, source_dir, ORDER_TABLES), f"{folder}/raw")
+    raw.land_raw(read_checked_sources(spark, source_dir), f"{folder}/raw")
     return load_bronze(spark, f"{folder}/raw", f"{folder}/bronze")
 
 

@@ -14,15 +14,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.quality import require_schema
 from strata.plans.gold import revenue_by_state
-from strata.plans.ingest import read_bronze_orders, write_bronze
+from strata.plans.ingest import read_bronze_orders, read_checked_sources, write_bronze
 from strata.plans.silver import (fact_orders_frame, fact_orders_from_tables, read_silver,
                                  write_silver)
-from strata.schemas import ORDER_TABLES, REVENUE_BY_STATE_DDL, SOURCE_SCHEMAS
+from strata.schemas import REVENUE_BY_STATE_DDL
 from strata.session import run_folder
 from strata.sources.raw import land_raw as land_raw_files
-from strata.sources.tables import read_sources
 from strata.sources.warehouse import ensure_database, publish_table, read_table_preview
 
 log = logging.getLogger(__name__)
@@ -70,9 +68,7 @@ def medallion_refresh(spark: SparkSession, layers: Layers, start_from: str = "ra
     Each stage starts only after the previous one succeeded, and a failed
     stage is retried ``retries`` times.
     """
-    sources = read_sources(spark, layers.source_dir, ORDER_TABLES)
-    for name, df in sources.items():
-        require_schema(name, SOURCE_SCHEMAS[name], df)
+    sources = read_checked_sources(spark, layers.source_dir)
     stages = STAGES[STAGES.index(start_from):]
 
     def raw_stage():

@@ -8,11 +8,10 @@ so "distinct rows" is a dedup on that key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.missing import number_or_null
-from strata.functions.money import minor_units, money_avg, money_sum, money_sum_or_zero
+from strata.functions.money import minor_units, money_avg, money_sum
 from strata.functions.text import category_key, normal_form, state_code
 from strata.functions.timestamps import utc_date, utc_month
 from strata.operators.dedup import (customers_dedup, distinct_rows, latest_order_records,
@@ -129,38 +128,50 @@ def revenue_by_english_category(fact: DataFrame, category_names: DataFrame) -> D
 
 # ---- over items, products and sellers ------------------------------------------
 
+def _per_key(items: DataFrame, key: str) -> DataFrame:
+    """Items and cents per key, so that a join afterwards moves one row per key
+    and a key with a tenth of all items is summed where its rows are."""
+    return distinct_items(items).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_items"), F.sum(minor_units("price")).alias("_cents"))
+
+
+def _money(cents: Column) -> Column:
+    return (cents / F.lit(100)).cast("double")
+
+
 def revenue_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """Item count and revenue per normalized category.
 
-    An item whose product has k distinct product rows counts once per row.
+    An item whose product has k distinct product rows counts k times, once
+    under each row's category.
     """
-    joined = distinct_items(items).select("product_id", "price").join(
-        products.select("product_id", "product_category_name").distinct(), "product_id")
+    rows = (products.distinct().groupBy("product_id", "product_category_name")
+            .agg(F.count(F.lit(1)).alias("_rows")))
+    joined = _per_key(items, "product_id").join(rows, "product_id")
     return joined.groupBy(category_key("product_category_name").alias("category")).agg(
-        F.count(F.lit(1)).alias("n_items"),
-        money_sum(number_or_null("price")).alias("item_revenue"))
+        F.sum(F.col("_items") * F.col("_rows")).alias("n_items"),
+        _money(F.sum(F.col("_cents") * F.col("_rows"))).alias("item_revenue"))
 
 
 def seller_revenue_ranking(items: DataFrame, sellers: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` sellers by item revenue within each seller state, ties sharing a rank."""
-    per_seller = (distinct_items(items).select("seller_id", "price")
+    per_seller = (_per_key(items, "seller_id")
                   .join(sellers.select("seller_id", "seller_state"), "seller_id")
                   .groupBy("seller_state", "seller_id")
-                  .agg(money_sum_or_zero(number_or_null("price")).alias("revenue"),
-                       F.count(F.lit(1)).alias("n_items")))
-    ranked = top_k_with_ties(per_seller, ["seller_state"], "revenue", k, "seller_id")
+                  .agg(F.coalesce(_money(F.sum("_cents")), F.lit(0.0)).alias("revenue"),
+                       F.sum("_items").alias("n_items")))
+    ranked = top_k_with_ties(per_seller, ["seller_state"], "revenue", k)
     return ranked.select("seller_state", "seller_id", "revenue", "n_items", "rank")
 
 
 def top_products_per_category(items: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best-selling products of each category by items sold, ties sharing a rank."""
-    per_product = (distinct_items(items).select("product_id", "price")
+    per_product = (_per_key(items, "product_id")
                    .join(products_dedup(products).select("product_id", "product_category_name"),
                          "product_id")
-                   .groupBy(category_key("product_category_name").alias("category"), "product_id")
-                   .agg(F.count(F.lit(1)).alias("n_items"),
-                        money_sum(number_or_null("price")).alias("revenue")))
-    ranked = top_k_with_ties(per_product, ["category"], "n_items", k, "product_id")
+                   .select(category_key("product_category_name").alias("category"), "product_id",
+                           F.col("_items").alias("n_items"), _money(F.col("_cents")).alias("revenue")))
+    ranked = top_k_with_ties(per_product, ["category"], "n_items", k)
     return ranked.select("category", "product_id", "n_items", "revenue", "rank")
 
 
@@ -169,12 +180,14 @@ def freight_share_by_category(items: DataFrame, products: DataFrame) -> DataFram
     priced = distinct_items(items).where(
         F.col("price").isNotNull() & ~F.isnan("price")
         & F.col("freight_value").isNotNull() & ~F.isnan("freight_value"))
-    joined = priced.select("product_id", "price", "freight_value").join(
+    per_product = priced.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.sum(minor_units("freight_value")).alias("_freight"),
+        F.sum(minor_units("price")).alias("_price"))
+    joined = per_product.join(
         products_dedup(products).select("product_id", "product_category_name"), "product_id")
     agg = joined.groupBy(category_key("product_category_name").alias("category")).agg(
-        F.count(F.lit(1)).alias("n_items"),
-        F.sum(minor_units("freight_value")).alias("_freight"),
-        F.sum(minor_units("price")).alias("_price"))
+        F.sum("_items").alias("n_items"), F.sum("_freight").alias("_freight"),
+        F.sum("_price").alias("_price"))
     total = F.col("_freight") + F.col("_price")
     return agg.select(
         "category", "n_items",
@@ -385,7 +398,7 @@ GROUP BY customer_state"""
 REVENUE_BY_CATEGORY_SQL = "WITH " + _sql.DISTINCT_ITEMS + f"""
 SELECT {_sql.category_key('p.product_category_name')} AS category,
        CAST(count(*) AS BIGINT) AS n_items, {_sql.money_sum('i.price')} AS item_revenue
-FROM d_items i JOIN (SELECT DISTINCT product_id, product_category_name FROM products) p
+FROM d_items i JOIN (SELECT DISTINCT * FROM products) p
   ON i.product_id = p.product_id
 GROUP BY ALL"""
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -85,13 +84,3 @@ def run_independent(actions: dict[str, Callable[[], T]], max_parallel: int = 8)
     with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
         futures = {name: pool.submit(action) for name, action in actions.items()}
     return {name: future.result() for name, future in futures.items()}
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder; remote stores create folders on write."""
-    if is_local_path(path):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.missing import normalize_missing
-from strata.schemas import source_schema
 
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
 
@@ -30,19 +29,22 @@ def typed_bronze(raw_text: DataFrame, schema: T.StructType) -> DataFrame:
     """Map a raw all-text table to bronze values.
 
     Missing tokens become NULL (no trimming), then each declared column is
-    cast by name; NaN in a number becomes NULL. Unparsable numbers become NULL
-    instead of failing the load.
+    cast by name; NaN in a number becomes NULL. Text that is no number in a
+    number column fails the load. Columns that are not declared follow as text.
     """
     cleaned = normalize_missing(raw_text)
     out = []
     for field in schema.fields:
         c = F.col(field.name)
         if not isinstance(field.dataType, T.StringType):
-            c = c.try_cast(field.dataType)
+            number = c.try_cast(field.dataType)
+            problem = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), c)
+            c = F.when(c.isNull() | number.isNotNull(), number).otherwise(F.raise_error(problem))
             if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
                 c = F.nanvl(c, F.lit(None).cast(field.dataType))
         out.append(c.alias(field.name))
-    return cleaned.select(*out)
+    declared = set(schema.fieldNames())
+    return cleaned.select(*out, *[c for c in cleaned.columns if c not in declared])
 
 
 def bronze_path(bronze_dir: str, name: str) -> str:
@@ -65,12 +67,3 @@ def scan_documents(spark: SparkSession, path: str, schema: T.StructType,
     Always pass a schema: an empty collection has none to infer.
     """
     return spark.read.format(fmt).options(**(options or {})).schema(schema).load(path)
-
-
-def read_bronze_table(spark: SparkSession, bronze_dir: str, name: str,
-                      columns: list[str] | None = None) -> DataFrame:
-    """A bronze table under its declared schema, optionally narrowed by name."""
-    schema = source_schema(name)
-    if columns:
-        schema = T.StructType([schema[c] for c in columns])
-    return scan_documents(spark, bronze_path(bronze_dir, name), schema)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.utils import AnalysisException
 
 from strata.functions.missing import normalize_missing
 from strata.functions.money import minor_units
@@ -20,8 +19,9 @@ from strata.functions.text import state_code
 from strata.functions.timestamps import parse_timestamp, utc_hour
 from strata.operators.dedup import ORDER_COLUMNS, customers_dedup, latest_order_records
 from strata.plans.silver import build_fact_orders
-from strata.plans.upsert import (initial_records, plan_record_merge, read_current_records,
-                                 replace_partitions)
+from strata.plans.upsert import (commit_merge, finish_merges, keep_bucket_count, new_stage,
+                                 plan_record_merge, read_current_records, stage_first_records,
+                                 table_exists)
 from strata.schemas import FACT_ORDERS_COLUMNS, source_schema
 from strata.sources.tables import stream_path
 
@@ -35,25 +35,15 @@ def read_stream(spark: SparkSession, path: str, table: str,
     return reader.parquet(stream_path(path))
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
+def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop (resumable from ``checkpoint``)."""
     query = (writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 # ---- bronze ingestion with exact dedup ----------------------------------------
 
 def orders_to_bronze(orders: DataFrame, bronze_path: str) -> DataStreamWriter:
@@ -79,15 +69,18 @@ def upsert_current_orders(path: str, buckets: int = 16):
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage = f"{path}__staging/{batch_id}"
-        if not _exists(spark, path):
-            first = latest_order_records(batch.select(*ORDER_COLUMNS))
-            first.write.mode("overwrite").parquet(f"{stage}/first")
-            initial_records(spark, spark.read.parquet(f"{stage}/first"), path, buckets)
-            return
-        plan = plan_record_merge(spark, path, batch, buckets, stage)
-        if plan is not None:
-            replace_partitions(spark, path, plan.table, f"{stage}/orders")
+        staging = f"{path}__staging"
+        stage = new_stage(staging, batch_id)
+        keep_bucket_count(spark, staging, buckets)
+        finish_merges(spark, staging, {"orders": path})
+        if table_exists(spark, path):
+            plan = plan_record_merge(spark, path, batch, buckets, stage)
+            if plan is None:
+                return
+            plan.table.write.parquet(f"{stage}/orders")
+        else:
+            stage_first_records(batch.select(*ORDER_COLUMNS), stage, buckets)
+        commit_merge(spark, staging, stage, {"orders": path})
     return merge
 
 

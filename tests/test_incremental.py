@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import shutil
+
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.missing import normalize_missing
 from strata.operators.dedup import ORDER_COLUMNS, latest_order_records
 from strata.plans.silver import build_fact_orders
+from strata.plans import upsert
 from strata.plans.upsert import (Dimensions, UpsertTables, initial_load, merge_orders,
                                  read_upserted_silver)
 from strata.streaming import orders as so
@@ -92,6 +96,45 @@ def test_upsert_moves_orders_between_month_partitions(spark, workdir):
     assert months == {"o1": "2019-01", "o2": "2019-05", "o4": "2019-06"}
 
 
+@pytest.mark.parametrize("stop", ["before the swap", "between the tables", "inside a table"])
+def test_a_stopped_merge_is_finished_by_the_next(spark, workdir, monkeypatch, stop):
+    first = spark.createDataFrame([_order("o1", "c1", "shipped", "2019-01-01 10:00:00"),
+                                   _order("o2", "c2", "created", "2019-03-05 10:00:00")], ORDER_DDL)
+    batch = spark.createDataFrame([
+        _order("o2", "c2", "approved", "2019-05-05 10:00:00", "2019-05-05 11:00:00")], ORDER_DDL)
+    dims = _dims(spark)
+    tables = UpsertTables(f"{workdir}/silver", f"{workdir}/orders", buckets=1)
+    initial_load(spark, tables, first, dims)
+
+    def stopped(spark, stage, paths):
+        if stop == "between the tables":
+            swap(spark, stage, {"orders": paths["orders"]})
+        if stop == "inside a table":
+            # A partition is removed before its new files are moved in.
+            shutil.rmtree(f"{workdir}/orders/order_month=2019-03")
+        raise KeyboardInterrupt
+
+    swap = upsert._swap_in
+    monkeypatch.setattr(upsert, "_swap_in", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        merge_orders(spark, tables, batch, dims, "b1")
+    monkeypatch.setattr(upsert, "_swap_in", swap)
+    merge_orders(spark, tables, batch, dims, "b1")
+    expected = build_fact_orders(latest_order_records(first.unionByName(batch)), dims.items,
+                                 dims.products, dims.customers, dims.payments)
+    assert _same(read_upserted_silver(spark, tables), expected)
+    assert upsert.read_current_records(spark, tables.orders_path).count() == 2
+
+
+def test_another_bucket_count_is_refused(spark, workdir):
+    first = spark.createDataFrame([_order("o1", "c1", "shipped", "2019-01-01 10:00:00")], ORDER_DDL)
+    dims = _dims(spark)
+    initial_load(spark, UpsertTables(f"{workdir}/silver", f"{workdir}/orders", 4), first, dims)
+    with pytest.raises(ValueError):
+        merge_orders(spark, UpsertTables(f"{workdir}/silver", f"{workdir}/orders", 8), first, dims,
+                     "b1")
+
+
 def _write_batches(spark, folder, batches):
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, ORDER_DDL).coalesce(1).write.mode("overwrite") \

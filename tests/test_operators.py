@@ -21,7 +21,7 @@ def test_top_k_with_ties_matches_plain_rank(spark):
     rows = [("hot" if i % 3 == 0 else f"g{i % 7}" if i % 11 else None, f"id{i}", rng.randint(0, 12))
             for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, id string, score int")
-    got = top_k_with_ties(df, ["g"], "score", 4, "id", buckets=8)
+    got = top_k_with_ties(df, ["g"], "score", 4)
     w = Window.partitionBy("g").orderBy(F.col("score").desc())
     want = df.withColumn("rank", F.rank().over(w).cast("int")).where("rank <= 4")
     assert sorted(got.collect(), key=str) == sorted(want.select(*got.columns).collect(), key=str)
@@ -172,10 +172,9 @@ def test_co_occurring_pairs_match_all_pairs_count(spark):
         for a, b in combinations(sorted(items), 2):
             counts[(a, b)] = counts.get((a, b), 0) + 1
     want = {k: v for k, v in counts.items() if v >= 2}
-    for limit in (3, 8, 1000):
-        got = {(r.item_a, r.item_b): r.n_groups for r in
-               co_occurring_pairs(df, "order_id", "product_id", 2, limit).collect()}
-        assert got == want, limit
+    got = {(r.item_a, r.item_b): r.n_groups for r in
+           co_occurring_pairs(df, "order_id", "product_id", 2).collect()}
+    assert got == want
 
 
 def test_quarantine_tables_split_every_row_once(spark, workdir):
