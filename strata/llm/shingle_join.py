@@ -33,9 +33,6 @@ from strata.operators.graph import connected_components
 from strata.session import run_folder
 from strata.sources.tables import read_source
 
-# One fragment more than the differences could touch must be equal; one more on
-# top lets almost every document ignore fragments that are empty in both.
-SPARE_FRAGMENTS = 2
 # Fragments that the overlap of a candidate pair is counted in.
 OVERLAP_FRAGMENTS = 4
 
@@ -76,16 +73,25 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     return values, np.searchsorted(owner, np.arange(len(counts) + 1))
 
 
-def _levels(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Size classes in which linked sets are equal or neighbours: their smallest
-    sizes, and the most elements in which two linked sets up to a class can differ."""
+def _levels(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Size classes such that linked sets lie in the same or in neighbouring ones:
+    their smallest sizes, the most elements in which two linked sets up to a
+    class can differ, and the fragments to have beyond those.
+
+    One more fragment than the differences can touch must be equal. Fragments
+    that are empty in both sets are equal too but tell nothing, so there are
+    spare ones for more of them than a set is likely to have.
+    """
     starts = [1]
     while starts[-1] <= largest:
         starts.append(max(starts[-1] + 1, -(-starts[-1] * 100 // percent)))
     starts.append(-(-starts[-1] * 100 // percent))
     starts.append(-(-starts[-1] * 100 // percent))
     sizes = np.array(starts, np.int64)
-    return sizes[:-1], 2 * (sizes[1:] - 1) * (100 - percent) // (100 + percent)
+    differences = 2 * (sizes[1:] - 1) * (100 - percent) // (100 + percent)
+    smallest = np.append(1, sizes[:-2])
+    likely_empty = (differences + 2) * np.exp(-smallest / (differences + 2))
+    return sizes[:-1], differences, 2 + np.rint(2.5 * likely_empty).astype(np.int64)
 
 
 def segment_signatures(values: np.ndarray, bounds: np.ndarray,
@@ -95,14 +101,14 @@ def segment_signatures(values: np.ndarray, bounds: np.ndarray,
     sizes = np.diff(bounds)
     if not len(values):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    starts, differences = _levels(percent, int(sizes.max()))
+    starts, differences, spare = _levels(percent, int(sizes.max()))
     own_level = np.searchsorted(starts, sizes, "right") - 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
     signatures, owners = [], []
     for level in (own_level, own_level + 1):
         # Sets that may not differ at all have no partner but their equals.
         fragments = np.where((sizes > 0) & (differences[level] > 0),
-                             differences[level] + SPARE_FRAGMENTS, 0)
+                             differences[level] + spare[level], 0)
         used = fragments[owner] > 0
         part_owner, part_values = owner[used], values[used]
         if not len(part_owner):
@@ -116,7 +122,7 @@ def segment_signatures(values: np.ndarray, bounds: np.ndarray,
         signatures.append(mix(np.add.reduceat(part_values, at) + mix(place)))
         owners.append(part_owner[at])
         empty = fragments - np.bincount(part_owner[at], minlength=len(sizes))
-        for row in np.flatnonzero(empty >= SPARE_FRAGMENTS):
+        for row in np.flatnonzero((fragments > 0) & (empty >= spare[level])):
             held = fragment[at][part_owner[at] == row]
             missing = np.setdiff1d(np.arange(fragments[row]), held)
             signatures.append(mix(mix(level[row] * (1 << 40) + missing)))
