@@ -317,17 +317,19 @@ def without_near_duplicates(documents: DataFrame, words_per_shingle: int = 5, pe
     without id last. Rows without words all stay."""
     groups = _grouped(documents, words_per_shingle, percent, id_column, text_column)
     preference = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    kept = stored(
-        groups.where("n_shingles > 0").groupBy("component")
-        .agg(F.min(preference).getField("row_key").alias("row_key")).select("row_key")
-        .unionByName(groups.where("n_shingles = 0").select("row_key").distinct()),
-        run_folder(documents.sparkSession, "near_duplicates"), "kept")
-    repeated = (groups.where("n_shingles > 0").join(kept, "row_key", "left_semi")
-                .groupBy("row_key").agg(F.count(F.lit(1)).alias("times"))
-                .where("times > 1").select("row_key"))
+    worded = groups.where("n_shingles > 0")
+    kept = (worded.groupBy("component")
+            .agg(F.min(preference).getField("row_key").alias("kept_key"), F.count(F.lit(1)).alias("rows"))
+            .where("rows > 1"))
+    # Stored, so that Spark knows its size: while it is small, no text has to move.
+    removed = stored(worded.join(kept, "component").where("row_key != kept_key")
+                     .select("row_key").distinct(),
+                     run_folder(documents.sparkSession, "near_duplicates"), "removed")
+    repeated = (worded.groupBy("row_key").agg(F.count(F.lit(1)).alias("times"))
+                .where("times > 1").select("row_key").join(removed, "row_key", "left_anti"))
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns])
                             .alias("document"), _row_key(id_column, text_column))
-    rows = rows.join(kept, "row_key", "left_semi")
+    rows = rows.join(removed, "row_key", "left_anti")
     if not repeated.isEmpty():
         # Fully repeated rows share a key: only they are compared with each other.
         rows = (rows.join(repeated, "row_key", "left_anti")
@@ -367,8 +369,9 @@ def _grouped(documents: DataFrame, words_per_shingle: int, percent: int, id_colu
                      .agg(F.max(F.struct("weight", "set_id")).alias("heaviest"))
                      .select("signature", F.col("heaviest.set_id").alias("centre")),
                      folder, "centres")
-    chosen = (sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
-              .groupBy("set_id").agg(F.min("row_key").alias("row_key")).select("row_key"))
+    chosen = stored(sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
+                    .groupBy("set_id").agg(F.min("row_key").alias("row_key")).select("row_key"),
+                    folder, "chosen")
     segments = stored(
         keyed.join(chosen, "row_key", "left_semi").select("text")
         .mapInArrow(_segmented(words_per_shingle),
