@@ -4,14 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Lets Spark delete a query's shuffle files as soon as it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as Parquet under ``folder`` and read it back.
 
     Cuts the lineage (a lost executor never costs more than the step that was
     running), keeps an expensive step from running once per use, and gives the
-    planner real sizes, so it broadcasts only what is small.
+    planner real sizes, so it broadcasts only what is small. The table replaces
+    the step's shuffle files, so those do not wait for a garbage collection:
+    the disk a job needs is that of its largest step, not of all of them.
     """
     path = f"{folder}/{name}"
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, None)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            conf.unset(SHUFFLE_CLEANUP)
+        else:
+            conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
