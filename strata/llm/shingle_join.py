@@ -8,14 +8,16 @@ the join work on segments:
   their summed sizes, so of one fragment more than that at least one is equal
   in both. Documents meet on equal segments. An equal segment holds several
   n-grams, so a shared passage alone rarely brings two documents together.
-* Verification. For each candidate pair the overlap is counted per fragment
+* Bound. Each set has a bitmap in which every n-gram flips one bit. Two bitmaps
+  differ in at most as many bits as their sets differ in n-grams, so pairs whose
+  bitmaps differ too much are dropped without looking at the sets.
+* Verification. For each pair that is left the overlap is counted per fragment
   and summed, so no task needs a whole set of a long document.
 
 Groups of near copies are never expanded into all of their pairs. Each shared
 segment first compares its documents with one centre, the document sharing
 most; what that links needs no further comparison. Only documents left outside
-their centre's component are compared with the rest, and only with those
-whose size allows a link given how many of their n-grams occur elsewhere.
+their centre's component are compared with the rest of the segment.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ from strata.sources.tables import read_source
 # Fragments that the overlap of a candidate pair is counted in.
 OVERLAP_FRAGMENTS = 4
 
+# 64-bit words of a set's bitmap.
+BITMAP_WORDS = 8
+
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-gram hashes of each text, ascending, and the bounds of each text's own.
@@ -144,6 +149,17 @@ def _set_ids(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.array(ids.view(np.int64), mask=~full)
 
 
+def _bitmaps(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """A bitmap of each set, in which every element flips the bit it falls on."""
+    rows, bits = len(bounds) - 1, 64 * BITMAP_WORDS
+    owner = np.repeat(np.arange(rows), np.diff(bounds))
+    place = owner * bits + (values % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(place, minlength=rows * bits) & 1).astype(np.uint8)
+    return pa.ListArray.from_arrays(
+        pa.array(np.arange(rows + 1) * BITMAP_WORDS, pa.int32()),
+        pa.array(np.packbits(odd, bitorder="little").view(np.int64)))
+
+
 def _lists(values: np.ndarray, owners: np.ndarray, rows: int) -> pa.ListArray:
     order = np.argsort(owners, kind="stable")
     offsets = np.searchsorted(owners[order], np.arange(rows + 1))
@@ -159,8 +175,9 @@ def _signed(length: int, percent: int):
                 signatures, owners = segment_signatures(values, bounds, percent)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), piece.column("row_key"), pa.array(np.diff(bounds)),
-                     _set_ids(values, bounds), _lists(signatures, owners, piece.num_rows)],
-                    ["doc_id", "row_key", "n_shingles", "set_id", "signatures"])
+                     _set_ids(values, bounds), _bitmaps(values, bounds),
+                     _lists(signatures, owners, piece.num_rows)],
+                    ["doc_id", "row_key", "n_shingles", "set_id", "bitmap", "signatures"])
     return sign
 
 
@@ -241,53 +258,48 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(members.unionByName(centres), "set_id", "star", "label")
 
 
-def _left_over(members: DataFrame, centres: DataFrame, labels: DataFrame, overlaps: DataFrame,
-               segments: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a segment, lie in different components and were not
-    compared with each other as centre and member, if a link is possible at all.
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets, given by the aliases of their rows, can reach the similarity:
+    their bitmaps and sizes bound the number of elements in which they differ."""
+    flipped = sum(F.bit_count(F.col(f"{a}.bitmap")[i].bitwiseXOR(F.col(f"{b}.bitmap")[i]))
+                  for i in range(BITMAP_WORDS))
+    differences = F.greatest(flipped, F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")))
+    return (100 + percent) * differences <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
-    Two sets overlap at most in what either shares with their centre, plus, of
-    the rest, what either shares with any second set here.
-    """
-    label = F.coalesce("label", "set_id")
-    labelled = members.join(labels, "set_id", "left").withColumn("label", label)
+
+def _central_pairs(members: DataFrame, centres: DataFrame, profiles: DataFrame,
+                   percent: int) -> DataFrame:
+    """Pairs of a segment's centre and another of its sets that may link."""
+    pairs = (members.join(centres, "signature").where("set_id != centre")
+             .select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct())
+    return (pairs.join(profiles.alias("p"), F.col("a") == F.col("p.set_id"))
+            .join(profiles.alias("q"), F.col("b") == F.col("q.set_id"))
+            .where(_may_link("p", "q", percent)).select("a", "b"))
+
+
+def _left_over(members: DataFrame, centres: DataFrame, labels: DataFrame, profiles: DataFrame,
+               percent: int) -> DataFrame:
+    """Pairs that share a segment, may link, lie in different components and were
+    not compared with each other as centre and member."""
+    labelled = (members.join(labels, "set_id", "left")
+                .withColumn("label", F.coalesce("label", "set_id")))
     mains = (centres.join(labels, F.col("centre") == F.col("set_id"), "left")
              .select("signature", "centre", F.coalesce("label", "centre").alias("main")))
     placed = labelled.join(mains, "signature").where(F.col("set_id") != F.col("centre"))
     open_signatures = placed.where(F.col("label") != F.col("main")).select("signature").distinct()
-    involved = placed.join(open_signatures, "signature", "left_semi")
-
-    sets = involved.select("set_id").union(involved.select("centre")).distinct()
-    grams = (segments.join(sets, "set_id", "left_semi")
-             .select("set_id", "n", F.explode("shingles").alias("shingle")))
-    repeated = (grams.groupBy("shingle").agg(F.count(F.lit(1)).alias("k"))
-                .where("k > 1").select("shingle"))
-    # The size of a partner is limited by what it could share.
-    sizes = (grams.join(repeated, "shingle").groupBy("set_id", "n")
-             .agg(F.count(F.lit(1)).alias("common"))
-             .withColumn("least", F.ceil(F.col("n") * percent / 100))
-             .withColumn("most", F.floor(F.col("common") * (100 + percent) / percent) - F.col("n"))
-             .where("least <= most"))
-    central = overlaps.select(F.col("a").alias("centre"), F.col("b").alias("set_id"),
-                              F.col("overlap").alias("inner"))
-    known = (involved.join(sizes, "set_id").join(central, ["centre", "set_id"], "left")
-             .withColumn("inner", F.coalesce("inner", F.lit(0)))
-             .withColumn("outer", F.col("common") - F.col("inner")))
+    known = placed.join(open_signatures, "signature", "left_semi").join(profiles, "set_id")
 
     # Partners are found by size class, so that a probe meets only rows of a fitting size.
     def size_class(size):
         return F.floor(F.log(size) * float(3 / np.log(100 / percent)))
 
+    least, most = F.ceil(F.col("n") * percent / 100), F.floor(F.col("n") * 100 / percent)
     p = (known.where(F.col("label") != F.col("main"))
-         .withColumn("class", F.explode(F.sequence(size_class(F.col("least")),
-                                                   size_class(F.col("most")))))).alias("p")
+         .withColumn("class", F.explode(F.sequence(size_class(least), size_class(most))))
+         ).alias("p")
     q = known.withColumn("class", size_class(F.col("n"))).alias("q")
-    possible = F.least("p.inner", "q.inner") + F.least("p.outer", "q.outer")
     fits = ((F.col("p.signature") == F.col("q.signature")) & (F.col("p.class") == F.col("q.class"))
-            & (F.col("p.label") != F.col("q.label"))
-            & F.col("q.n").between(F.col("p.least"), F.col("p.most"))
-            & F.col("p.n").between(F.col("q.least"), F.col("q.most"))
-            & ((100 + percent) * possible >= percent * (F.col("p.n") + F.col("q.n"))))
+            & (F.col("p.label") != F.col("q.label")) & _may_link("p", "q", percent))
     return p.join(q, fits).select(
         F.least("p.set_id", "q.set_id").alias("a"),
         F.greatest("p.set_id", "q.set_id").alias("b")).distinct()
@@ -354,7 +366,7 @@ def _grouped(documents: DataFrame, words_per_shingle: int, percent: int, id_colu
     sets = stored(keyed.mapInArrow(
         _signed(words_per_shingle, percent),
         f"doc_id {id_type}, row_key long, n_shingles long, set_id long, "
-        "signatures array<long>"), folder, "sets")
+        "bitmap array<long>, signatures array<long>"), folder, "sets")
 
     members = stored(
         sets.select(F.explode("signatures").alias("signature"), "set_id")
@@ -369,24 +381,30 @@ def _grouped(documents: DataFrame, words_per_shingle: int, percent: int, id_colu
                      .agg(F.max(F.struct("weight", "set_id")).alias("heaviest"))
                      .select("signature", F.col("heaviest.set_id").alias("centre")),
                      folder, "centres")
-    chosen = stored(sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
-                    .groupBy("set_id").agg(F.min("row_key").alias("row_key")).select("row_key"),
-                    folder, "chosen")
-    segments = stored(
-        keyed.join(chosen, "row_key", "left_semi").select("text")
-        .mapInArrow(_segmented(words_per_shingle),
-                    "set_id long, n long, fragment long, shingles array<long>")
-        .dropDuplicates(["set_id", "fragment"]), folder, "segments")
-
-    first_pairs = (members.join(centres, "signature").where("set_id != centre")
-                   .select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct())
-    overlaps = stored(_overlaps(first_pairs, segments), folder, "overlaps")
-    links = _linked(overlaps, percent)
+    # Equal sets have equal sizes and bitmaps; one row's text stands for all of them.
+    profiles = stored(sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
+                      .groupBy("set_id", F.col("n_shingles").alias("n"), "bitmap")
+                      .agg(F.min("row_key").alias("row_key")), folder, "profiles")
+
+    def links_among(pairs: DataFrame, name: str) -> DataFrame:
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        chosen = stored(profiles.join(ends, "set_id", "left_semi").select("row_key"),
+                        folder, f"{name}-chosen")
+        segments = stored(
+            keyed.join(chosen, "row_key", "left_semi").select("text")
+            .mapInArrow(_segmented(words_per_shingle),
+                        "set_id long, n long, fragment long, shingles array<long>")
+            .dropDuplicates(["set_id", "fragment"]), folder, f"{name}-segments")
+        return stored(_linked(_overlaps(pairs, segments), percent), folder, f"{name}-links")
+
+    links = links_among(stored(_central_pairs(members, centres, profiles, percent),
+                               folder, "central-pairs"), "central")
     labels = stored(_components(links), folder, "labels")
-    more_pairs = _left_over(members, centres, labels, overlaps, segments, percent)
-    more_links = stored(_linked(_overlaps(more_pairs, segments), percent), folder, "more-links")
-    if not more_links.isEmpty():
-        labels = stored(_components(links.unionByName(more_links)), folder, "all-labels")
+    more_pairs = stored(_left_over(members, centres, labels, profiles, percent),
+                        folder, "other-pairs")
+    if not more_pairs.isEmpty():
+        links = links.unionByName(links_among(more_pairs, "other"))
+        labels = stored(_components(links), folder, "all-labels")
     return _with_components(sets, labels)
 
 
