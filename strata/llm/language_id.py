@@ -23,6 +23,8 @@ from strata.sources.tables import read_source
 UNDETERMINED = "und"
 # Labelled texts per language that a model learns from, at most.
 TEXTS_PER_LANGUAGE = 2_000
+# Parts that a language's rows are first picked in, so no task sorts all of them.
+PICKING_PARTS = 1_024
 GRAM_CODES = 1 << 16
 SMOOTHING = 0.5
 ROUNDS = 8
@@ -78,8 +80,12 @@ def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
     are ignored."""
     ids = labelled.select(F.col(id_column).alias("doc_id"), F.col(lang_column).alias("lang")) \
         .where("doc_id IS NOT NULL AND lang IS NOT NULL")
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = ids.withColumn("turn", turn).where(F.col("turn") <= texts_per_language)
+    chosen = ids.withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()),
+                                           F.lit(PICKING_PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = (chosen.withColumn("turn", F.row_number().over(order))
+                  .where(F.col("turn") <= texts_per_language))
     texts = labelled.select(F.col(id_column).alias("doc_id"), F.col(lang_column).alias("lang"),
                             F.col(text_column).alias("text"))
     sample = texts.join(chosen.select("doc_id", "lang").distinct(), ["doc_id", "lang"], "left_semi")
