@@ -3,12 +3,14 @@
 Vectors are kept in posting lists around centroids that a bounded sample is
 split into evenly. A vector near the border between lists is stored in each of
 them, so a search rarely needs a list only for its border. Centroids stay in
-memory as a graph of near ones: both storing and searching walk that graph. A
-search reads the lists whose centroids are not much farther than the nearest.
+memory as a graph of near ones, which storing walks. A search reads every list
+whose centroid is not much farther than the nearest. How much farther is
+measured: the exact neighbours of some queries show how far their lists are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,15 +27,17 @@ from strata.sources.tables import read_source
 # there should be to a list. There are never more lists than half the sample.
 SAMPLE_VECTORS = 16_000
 VECTORS_PER_LIST = 400
-# Distances from a vector relative to its nearest centroid: up to the first it is
-# stored in further lists (at most MOST_COPIES), up to the second lists are read.
+# Distance from a vector relative to its nearest centroid up to which it is
+# stored in further lists (at most MOST_COPIES).
 STORE_RATIO = 1.01
 MOST_COPIES = 4
-READ_RATIO = 1.15
+# Share of the exact neighbours of so many queries that the lists read must hold.
+WANTED_RECALL = 0.95
+MEASURED_QUERIES = 256
 # Centroid graph: links of each centroid, and candidates that a walk keeps.
 LINKS = 16
-BEAM = 256
-# Rows of one list that meet in one task.
+BEAM = 8 * MOST_COPIES
+# Rows of one group of lists that meet in one task.
 BLOCK_VECTORS = 20_000
 BLOCK_QUERIES = 2_000
 
@@ -116,15 +120,21 @@ class CentroidGraph:
 
     def lists_to_store(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, list) pairs: the nearest list and others just as near beyond a border."""
-        found, distances = self.nearest(points, 8 * MOST_COPIES)
+        found, distances = self.nearest(points)
         found, distances = found[:, :MOST_COPIES], distances[:, :MOST_COPIES]
         rows, at = np.nonzero(distances <= STORE_RATIO * distances[:, :1])
         return rows, found[rows, at]
 
-    def lists_to_read(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found, distances = self.nearest(points)
-        rows, at = np.nonzero(distances <= READ_RATIO * distances[:, :1])
-        return rows, found[rows, at]
+    def detours(self, points: np.ndarray) -> np.ndarray:
+        """How much farther than its nearest centroid each centroid is from each point."""
+        distances = _distances(points, self.centroids.astype(np.float64))
+        return distances - distances.min(axis=1, keepdims=True)
+
+    @property
+    def lists_together(self) -> int:
+        """Neighbouring lists that are searched as a group. A query is copied once for
+        each group, so its copies grow with the root of the number of lists."""
+        return math.ceil(math.sqrt(len(self.centroids)) / 4)
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -154,37 +164,107 @@ def build_graph(usable: DataFrame, sample_vectors: int = SAMPLE_VECTORS,
     return CentroidGraph.build(balanced_centroids(points, lists))
 
 
-def _placed(graph: CentroidGraph, reading: bool):
-    """Each vector once for every list it is stored in, or that is read for it."""
+def _placed(graph: CentroidGraph):
+    """Each vector once for every list it is stored in."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 2_000):
                 part = batch.slice(start, 2_000)
-                points = _matrix(part.column("vector")).astype(np.float32)
-                rows, lists = (graph.lists_to_read if reading else graph.lists_to_store)(points)
-                chosen = part.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([pa.array(lists.astype(np.int32)), *chosen.columns],
-                                                 ["list", "vec_id", "vector"])
+                rows, lists = graph.lists_to_store(_matrix(part.column("vector")).astype(np.float32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((lists // graph.lists_together).astype(np.int32)),
+                     pa.array(lists.astype(np.int32)), *part.take(pa.array(rows)).columns],
+                    ["lists", "list", "vec_id", "vector"])
     return place
 
 
+def _asked(graph: CentroidGraph, detour: float):
+    """Each query once for every group of lists, with those of the group it reads."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                rows, lists = np.nonzero(graph.detours(_matrix(part.column("vector"))) <= detour)
+                groups = lists // graph.lists_together
+                starts = np.flatnonzero(np.append(True, (np.diff(rows) != 0) | (np.diff(groups) != 0)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(groups[starts].astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(np.append(starts, len(lists)), pa.int32()),
+                                              pa.array(lists, pa.int32())),
+                     *part.take(pa.array(rows[starts])).columns],
+                    ["lists", "reads", "vec_id", "vector"])
+    return ask
+
+
+def detour_for_recall(graph: CentroidGraph, lists: DataFrame, queries: DataFrame, k: int) -> float:
+    """How much farther than the nearest centroid a list may be for a search to read it.
+
+    Compares at most ``MEASURED_QUERIES`` queries, chosen by a hash of their
+    ids, with all stored vectors. Lists within the result hold the share
+    ``WANTED_RECALL`` of the ``k`` exact neighbours of these queries.
+    """
+    sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES).toArrow()
+    if not sample.num_rows:
+        return 0.0
+    query_ids, points = sample["vec_id"].to_numpy(), _matrix(sample["vector"].combine_chunks())
+    detours = graph.detours(points)
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        limit = np.full((len(points), 1), np.inf)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            members = pa.Table.from_batches([batch]).sort_by("vec_id")
+            ids, first, owner = np.unique(members["vec_id"].to_numpy(), return_index=True,
+                                          return_inverse=True)
+            distances = _distances(points, _matrix(members["vector"].combine_chunks()))
+            nearest = np.minimum.reduceat(distances, first, axis=1)
+            # Of the lists that hold an id's nearest row, the one that is read first.
+            extra = np.where(distances <= nearest[:, owner], detours[:, members["list"].to_numpy()],
+                             np.inf)
+            extra = np.minimum.reduceat(extra, first, axis=1)
+            nearest[query_ids[:, None] == ids] = np.inf
+            at = np.argpartition(nearest, min(k, len(ids)) - 1, axis=1)[:, :k]
+            found = np.take_along_axis(nearest, at, axis=1)
+            if len(ids) >= k:
+                limit = np.minimum(limit, found.max(axis=1, keepdims=True))
+            rows, columns = np.nonzero((found <= limit) & np.isfinite(found))
+            at = at[rows, columns]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(query_ids[rows]), pa.array(ids[at]), pa.array(found[rows, columns]),
+                 pa.array(extra[rows, at])], ["query_id", "vec_id", "score", "detour"])
+
+    order = Window.partitionBy("query_id").orderBy("best.score", "vec_id")
+    needed = (lists.select("list", "vec_id", "vector")
+              .mapInArrow(near, "query_id long, vec_id long, score double, detour double")
+              .groupBy("query_id", "vec_id").agg(F.min(F.struct("score", "detour")).alias("best"))
+              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+              .select("best.detour").toArrow()["detour"].to_numpy())
+    # Equal distances can differ by rounding.
+    rounding = 1e-6 * float(np.abs(graph.centroids).max())
+    return rounding + (float(np.quantile(needed, WANTED_RECALL, method="higher")) if len(needed) else 0)
+
+
 def _nearest_in_block(k: int):
     def search(queries: pa.Table, members: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
         if queries.num_rows and members.num_rows:
             members = members.sort_by("vec_id")
-            ids, first = np.unique(members["vec_id"].to_numpy(), return_index=True)
+            stored_ids, stored_lists = members["vec_id"].to_numpy(), members["list"].to_numpy()
             stored_points = _matrix(members["vector"].combine_chunks())
-            query_ids = queries["vec_id"].to_numpy()
-            for query_id, point in zip(query_ids, _matrix(queries["vector"].combine_chunks())):
-                distances = np.sqrt(((stored_points - point) ** 2).sum(1))
+            for query_id, reads, point in zip(queries["vec_id"].to_numpy(), queries["reads"].to_pylist(),
+                                              _matrix(queries["vector"].combine_chunks())):
+                inside = np.flatnonzero(np.isin(stored_lists, reads) & (stored_ids != query_id))
+                if not len(inside):
+                    continue
+                distances = np.sqrt(((stored_points[inside] - point) ** 2).sum(1))
                 # Rows that repeat an id count once, with the nearest of them.
-                distances = np.minimum.reduceat(distances, first)
-                distances[ids == query_id] = np.inf
-                near = np.flatnonzero(distances <= np.partition(distances, min(k, len(ids)) - 1)[
-                    min(k, len(ids)) - 1])
+                ids = stored_ids[inside]
+                first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+                ids, distances = ids[first], np.minimum.reduceat(distances, first)
+                last = min(k, len(ids)) - 1
+                near = np.flatnonzero(distances <= np.partition(distances, last)[last])
                 near = near[np.lexsort((ids[near], distances[near]))][:k]
-                near = near[np.isfinite(distances[near])]
                 found["query_id"].append(np.full(len(near), query_id))
                 found["vec_id"].append(ids[near])
                 found["score"].append(distances[near])
@@ -210,27 +290,29 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
     if graph is None:
         return vectors.sparkSession.createDataFrame(
             [], "query_id long, rank int, vec_id long, score double")
-    schema = "list int, vec_id long, vector array<double>"
-    lists = stored(usable.mapInArrow(_placed(graph, reading=False), schema), folder, "lists")
-    asked = stored(_usable(queries, id_column, vector_column).dropDuplicates(["vec_id"])
-                   .mapInArrow(_placed(graph, reading=True), schema), folder, "queries")
-
-    # A long list, or one that many queries read, is cut into blocks for several tasks.
+    lists = stored(usable.mapInArrow(_placed(graph), "lists int, list int, vec_id long, "
+                                     "vector array<double>"), folder, "lists")
+    wanted = _usable(queries, id_column, vector_column).dropDuplicates(["vec_id"])
+    detour = detour_for_recall(graph, lists, wanted, k)
+    asked = stored(wanted.mapInArrow(_asked(graph, detour), "lists int, reads array<int>, "
+                                     "vec_id long, vector array<double>"), folder, "queries")
+
+    # A long group, or one that many queries read, is cut into blocks for several tasks.
     def blocks(rows: DataFrame, name: str, size: int) -> DataFrame:
-        return rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
+        return rows.groupBy("lists").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
 
     cuts = stored(blocks(lists, "v_blocks", BLOCK_VECTORS)
-                  .join(blocks(asked, "q_blocks", BLOCK_QUERIES), "list"), folder, "cuts")
+                  .join(blocks(asked, "q_blocks", BLOCK_QUERIES), "lists"), folder, "cuts")
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         numbers = F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)
-        return (rows.join(F.broadcast(cuts), "list")      # at most SAMPLE_VECTORS / 2 rows
+        return (rows.join(F.broadcast(cuts), "lists")      # at most SAMPLE_VECTORS / 2 rows
                 .withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}_blocks").cast("int"))
                 .withColumn(other, F.explode(numbers))
-                .select("list", "v", "q", "vec_id", "vector"))
+                .select("v", "q", *rows.columns))
 
-    found = (dealt(asked, "q", "v").groupBy("list", "v", "q")
-             .cogroup(dealt(lists, "v", "q").groupBy("list", "v", "q"))
+    found = (dealt(asked, "q", "v").groupBy("lists", "v", "q")
+             .cogroup(dealt(lists, "v", "q").groupBy("lists", "v", "q"))
              .applyInArrow(_nearest_in_block(k), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     best = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import vector_search
@@ -61,6 +62,24 @@ def test_recall(spark):
     assert set(found) == set(ids[ids % 100 == 0]) and hits >= 0.9 * 10 * len(found)
 
 
+def test_recall_with_many_lists(spark, monkeypatch):
+    """Random vectors hardly cluster, so the neighbours of one are spread over many lists."""
+    monkeypatch.setattr(vector_search, "build_graph",
+                        lambda usable, build=vector_search.build_graph: build(usable, 4_000, 10))
+    points = np.random.default_rng(5).normal(size=(20_000, 32))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)),
+                                              "embedding": list(points)}))
+    found = {}
+    for r in nearest_neighbours(vectors, vectors.where("vec_id % 200 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query_id in range(0, len(points), 200):
+        gaps = ((points - points[query_id]) ** 2).sum(1)
+        gaps[query_id] = np.inf
+        hits += len(found[query_id] & set(np.argsort(gaps)[:10].tolist()))
+    assert hits >= 0.9 * 10 * 100
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_neighbours(empty, empty).count() == 0
