@@ -161,6 +161,16 @@ def proportions(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.n
     return chosen, every
 
 
+def has_letter(texts: pa.Array) -> pa.Array:
+    return pc.fill_null(pc.match_substring_regex(texts, HAS_LETTER), False)
+
+
+def identified(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which texts a language is found for, and the ``proportions`` of all."""
+    chosen, every = proportions(texts, model)
+    return has_letter(texts).to_numpy(zero_copy_only=False) & (chosen.sum(1) > 0), chosen, every
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``lang_pred``, ``score`` and ``languages``.
@@ -175,9 +185,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
         for batch in batches:
             for piece in pieces(batch):
                 texts = piece.column("text")
-                chosen, every = proportions(texts, model)
-                lettered = pc.fill_null(pc.match_substring_regex(texts, HAS_LETTER), False)
-                known = lettered.to_numpy(zero_copy_only=False) & (chosen.sum(1) > 0)
+                known, chosen, every = identified(texts, model)
                 top = chosen.argmax(1) if len(names) else np.zeros(len(texts), int)
                 rows = range(len(texts))
                 found = [names[top[i]] if known[i] else UNDETERMINED for i in rows]
@@ -197,15 +205,15 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
 
 def with_known_language(documents: DataFrame, model: LanguageModel,
                         text_column: str = "text") -> DataFrame:
-    """The rows of ``documents`` whose language can be told, in all their columns.
-    Texts that are null or have no letter go."""
+    """The rows of ``documents`` that ``identify_languages`` finds a language for, in
+    all their columns. A model without languages can tell none apart, so with it
+    every text that has a letter stays."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, text_column):
                 texts = piece.column(text_column)
-                chosen, _ = proportions(texts, model)
-                lettered = pc.fill_null(pc.match_substring_regex(texts, HAS_LETTER), False)
-                yield piece.filter(pc.and_(lettered, pa.array(chosen.sum(1) > 0)))
+                yield piece.filter(pa.array(identified(texts, model)[0]) if model.languages
+                                   else has_letter(texts))
 
     return documents.mapInArrow(keep, documents.schema)
 

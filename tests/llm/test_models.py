@@ -35,6 +35,17 @@ def test_mixed_and_odd_texts(spark, sf_dir):
     assert sum(found[4].languages.values()) == pytest.approx(1, abs=1e-3)
 
 
+def test_documents_stay_by_their_language(spark, sf_dir):
+    texts = spark.createDataFrame([(1, "some text", None), (2, None, None), (3, "12 !", None),
+                                   (4, "ein Text", None)], "doc_id long, text string, lang string")
+    for learned_from in (texts, read_source(spark, sf_dir, "documents")):
+        model = language_id.train(learned_from)
+        kept = language_id.with_known_language(texts, model)
+        assert kept.columns == texts.columns and {r.doc_id for r in kept.collect()} == {1, 4}
+    told = language_id.identify_languages(texts, model).where("lang_pred <> 'und'")
+    assert {r.doc_id for r in told.collect()} == {1, 4}
+
+
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_toxicity_of_held_out_documents(spark, folder):
     folder = os.path.join(data_root(), folder)
