@@ -94,13 +94,16 @@ def _telling(terms: np.ndarray, labels: np.ndarray, share: float) -> np.ndarray:
             & (surprise >= MIN_DEVIATIONS * np.sqrt(texts * share * (1 - share))))
 
 
-def fit(terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
-    """Fit by mini-batch gradient steps (AdaGrad) on the logistic loss. Always
-    the same for the same rows."""
+def fit(terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray,
+        class_weights: tuple[float, float] = (1.0, 1.0)) -> FactorizationMachine:
+    """Fit by mini-batch gradient steps (AdaGrad) on the logistic loss, in which a
+    text counts as much as ``class_weights`` has for its label. Always the same
+    for the same rows."""
     table = np.zeros((BUCKETS, 1 + FACTORS), np.float32)
     if not len(labels) or labels.min() == labels.max():
         rate = (labels.sum() + 1) / (len(labels) + 2)
         return FactorizationMachine(float(np.log(rate / (1 - rate))), table)
+    weights = np.where(labels == 1, class_weights[1], class_weights[0])
     random = np.random.default_rng(7)
     used = _telling(terms, np.repeat(labels, np.diff(bounds)), labels.mean())
     keep = used[terms]
@@ -118,7 +121,7 @@ def fit(terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Factorizat
             owner = np.repeat(np.arange(len(batch)), lengths)
             rows = table[terms[at]]
             margins, vectors = _margins(rows, own)
-            error = (_sigmoid(bias + margins) - labels[batch]) / len(batch)
+            error = (_sigmoid(bias + margins) - labels[batch]) * weights[batch] / len(batch)
             slopes = np.empty_like(rows)
             slopes[:, 0] = error[owner]
             slopes[:, 1:] = error[owner, None] * (vectors[owner] - rows[:, 1:])
@@ -137,12 +140,19 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id",
           text_column: str = "text", label_column: str = "toxic",
           texts_per_class: int = TEXTS_PER_CLASS) -> FactorizationMachine:
     """Learn from at most ``texts_per_class`` labelled texts of each class (label
-    0 or 1), chosen by a hash of their ids. Null ids and labels are ignored; a
-    document with both labels counts as 1."""
+    0 or 1), chosen by a hash of their ids. They are weighted so that each class has
+    its share of all labels, whatever the limit left of it. Null ids and labels are
+    ignored; a document with both labels counts as 1."""
     spark = documents.sparkSession
     known = (labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).alias("label"))
              .where("doc_id IS NOT NULL AND label IN (0, 1)")
              .groupBy("doc_id").agg(F.max("label").cast("int").alias("label")))
+    totals = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    drawn = {label: min(total, texts_per_class) for label, total in totals.items()}
+    # The mean weight of a drawn text is 1.
+    scale = sum(drawn.values()) / max(1, sum(totals.values()))
+    class_weights = tuple(scale * totals[label] / drawn[label] if drawn.get(label) else 1.0
+                          for label in (0, 1))
     order = F.xxhash64("doc_id")
     chosen = [known.where(F.col("label") == label).orderBy(order, "doc_id").limit(texts_per_class)
               for label in (0, 1)]
@@ -168,7 +178,7 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
         model = fit(lists.flatten().to_numpy().astype(np.int64),
                     np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy())),
-                    rows["label"].to_numpy().astype(np.float64))
+                    rows["label"].to_numpy().astype(np.float64), class_weights)
         used = np.flatnonzero(model.table.any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array([model.bias]), pa.array([used.tolist()], pa.list_(pa.int32())),

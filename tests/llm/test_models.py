@@ -63,6 +63,17 @@ def test_toxicity_of_held_out_documents(spark, folder):
     assert np.mean(np.array(scores[0]) >= 0.5) < 0.02
 
 
+def test_scores_keep_the_class_share_of_all_labels(spark):
+    """Made-up texts, a tenth of them positive, of which the limit leaves equal numbers."""
+    rng = np.random.default_rng(3)
+    rows = [(i, f"{'marked' if i % 10 == 0 and rng.random() < 0.7 else 'plain'} text", int(i % 10 == 0))
+            for i in range(3000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(texts, texts, texts_per_class=200)
+    scores = [r.score for r in toxicity.toxicity_scores(texts, model).collect()]
+    assert np.mean(scores) == pytest.approx(0.1, abs=0.04)
+
+
 def test_pairs_mean_more_than_their_parts():
     """Made-up texts, positive only where term 1 meets term 2."""
     rng = np.random.default_rng(1)
