@@ -54,7 +54,9 @@ EXCEPTION_RELIEF = 0.5
 
 # ASCII letters in lower case, digits and every non-ASCII byte make words.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
-_TAG_LINE = re.compile(r"spdx-license-identifier:?([^\r\n]*)", re.IGNORECASE)
+# What follows a tag, up to the next tag or the end of the line.
+_TAGGED = re.compile(r"spdx-license-identifier:?((?:(?!spdx-license-identifier)[^\r\n])*)",
+                     re.IGNORECASE)
 _EXPRESSION_PART = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 
@@ -132,7 +134,7 @@ def _scanner() -> Callable[[str], tuple]:
         labels = {known[place["phrase"]] for place in places}
         score = max(map(obligation, labels), default=0.0)
         if any(phrase == TAG for _, phrase in found):
-            for expression in _TAG_LINE.findall(text):
+            for expression in _TAGGED.findall(text):
                 named, asked = evaluate_expression(expression)
                 labels.update(named)
                 score = max(score, asked)

@@ -40,7 +40,8 @@ def test_odd_texts(spark):
     texts = [None, "", "...", "CC-BY cc by", "cc-by-cc-by", "écc by", "cc by",
              "General\nPublic, LICENSE. All rights reserved!", "ccc by", "cc by" * 3,
              "x " * 50_000 + "cc by",
-             "# SPDX-License-Identifier: (MIT OR GPL-2.0-only) AND BSD-3-Clause\ncc by"]
+             "# SPDX-License-Identifier: (MIT OR GPL-2.0-only) AND BSD-3-Clause\ncc by",
+             "/* SPDX-License-Identifier: MIT */ x SPDX-License-Identifier: ISC AND GPL-2.0-only"]
     rows = [(i, t, 0, "x") for i, t in enumerate(texts)] + [(None, "cc by", 0, "x")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, n_words int, places string")
     found = {r.doc_id: r for r in license_notices(documents).collect()}
@@ -50,6 +51,7 @@ def test_odd_texts(spark):
         assert (n_words, n_base) == (found[doc_id].n_words, len(starts)), text
         assert (first, last) == (min(starts, default=None), max(starts, default=None)), text
     assert found[11].labels == ["bsd-3-clause", "cc-by", "gpl-2.0-only", "mit"]
+    assert (found[12].labels, found[12].score) == (["gpl-2.0-only", "isc", "mit"], 0.6)
 
 
 @pytest.mark.parametrize("expression,labels,value", [
