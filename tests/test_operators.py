@@ -177,6 +177,18 @@ def test_co_occurring_pairs_match_all_pairs_count(spark):
     assert got == want
 
 
+def test_pairs_of_a_large_group_are_spread(spark, monkeypatch):
+    from strata.operators import pairs
+    monkeypatch.setattr(pairs, "BLOCK_ITEMS", 10, raising=False)
+    df = spark.createDataFrame([(g, f"p{i:02d}") for g in ("a", "b") for i in range(40)],
+                               "order_id string, product_id string")
+    found = pairs.co_occurring_pairs(df, "order_id", "product_id")
+    assert sorted((r.item_a, r.item_b, r.n_groups) for r in found.collect()) == [
+        (f"p{i:02d}", f"p{j:02d}", 2) for i in range(40) for j in range(i + 1, 40)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" in plan
+
+
 def test_quarantine_tables_split_every_row_once(spark, workdir):
     from strata.plans.quality import quarantine_orders
     good = _order("o1", "c1", "delivered", "2019-01-01 10:00:00")
