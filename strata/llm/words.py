@@ -8,6 +8,7 @@ buffers of one batch; no Python object is made per word occurrence.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -85,3 +86,50 @@ def letters_only(texts: pa.Array) -> pa.Array:
     mapped = _LETTERS[np.frombuffer(data, np.uint8)] if data else np.zeros(0, np.uint8)
     return pa.Array.from_buffers(filled.type, len(filled), [None, offsets, pa.py_buffer(mapped)],
                                  offset=filled.offset)
+
+
+# ASCII letters in lower case, digits and every non-ASCII byte stay, the rest becomes a space.
+_WORD_BYTES = np.frombuffer(bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20
+                                  for b in range(256)).lower(), np.uint8)
+
+
+@dataclass(frozen=True)
+class WordSpans:
+    """Where the words of some texts stand.
+
+    ``data`` holds the bytes of all texts in a row, each with one space behind
+    it, A-Z lower-cased and all that is no word turned into spaces. Word i is
+    ``data[starts[i]:ends[i]]``; text j has the words ``bounds[j]:bounds[j + 1]``
+    and starts at ``offsets[j]``.
+    """
+
+    data: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+
+    def words(self) -> pa.Array:
+        """All words as strings."""
+        ends = np.append(0, np.cumsum(self.ends - self.starts)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(self.starts), pa.py_buffer(ends),
+                                           pa.py_buffer(self.data[self.data != 0x20]))
+
+    def owners(self) -> np.ndarray:
+        """The text that each word belongs to."""
+        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+
+
+def word_spans(texts: pa.Array) -> WordSpans:
+    """Find words, runs of ASCII letters and digits and non-ASCII characters. A
+    null text has none."""
+    padded = pc.binary_join_element_wise(pc.fill_null(texts, ""), "", " ")
+    offsets = np.frombuffer(padded.buffers()[1], np.int32)[
+        padded.offset:padded.offset + len(padded) + 1].astype(np.int64)
+    data = _WORD_BYTES[np.frombuffer(padded.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]]
+    offsets -= offsets[0]
+    inside = np.zeros(len(data) + 1, bool)
+    inside[1:] = data != 0x20
+    starts = np.flatnonzero(inside[1:] & ~inside[:-1])
+    ends = np.flatnonzero(inside[:-1] & ~inside[1:])
+    return WordSpans(data, offsets, starts, ends, np.searchsorted(starts, offsets))
