@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
 
     ref = commands.add_parser("refresh", help="rebuild raw, bronze, silver and gold")
     ref.add_argument("--source-dir", required=True)
+    ref.add_argument("--source-format", choices=("parquet", "csv"), default="parquet")
     ref.add_argument("--raw-dir", required=True)
     ref.add_argument("--bronze-dir", required=True)
     ref.add_argument("--silver-path", required=True)
@@ -59,7 +60,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     spark = spark or build_session(app_name=f"strata-{args.command}")
     if args.command == "refresh":
         layers = refresh.Layers(args.source_dir, args.raw_dir, args.bronze_dir, args.silver_path,
-                                args.gold_table, args.gold_snapshots)
+                                args.gold_table, args.gold_snapshots, args.source_format)
         refresh.medallion_refresh(spark, layers, start_from=args.start_from).show()
     else:
         available_jobs()[args.name](spark, args.source_dir).write.mode("overwrite") \

@@ -21,7 +21,7 @@ def raw_report(spark: SparkSession, raw_dir: str, tables) -> DataFrame:
     """Per raw table: rows read back from the written text and its column count."""
     parts = []
     for name in tables:
-        written = raw.read_raw_text(spark, raw.raw_table_path(raw_dir, name))
+        written = raw.read_raw_text(spark, raw.raw_table_path(raw_dir, name), multi_line=True)
         parts.append(written.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), F.col("n_rows").cast("bigint"),
             F.lit(len(written.columns)).cast("int").alias("n_columns")))
@@ -48,8 +48,10 @@ def write_bronze(spark: SparkSession, raw_dir: str, bronze_dir: str, tables=ORDE
     typed by name; each collection is replaced as a whole. Returns the schema
     of each collection, with the columns that are not declared.
     """
+    # Files of the raw zone are as large as the tasks that wrote them, so none needs splitting.
     raw_tables = run_independent(
-        {name: (lambda name=name: raw.read_raw_text(spark, raw.raw_table_path(raw_dir, name)))
+        {name: (lambda name=name: raw.read_raw_text(spark, raw.raw_table_path(raw_dir, name),
+                                                    multi_line=True))
          for name in tables})
     typed = {name: bronze.typed_bronze(text, source_schema(name))
              for name, text in raw_tables.items()}
@@ -91,11 +93,19 @@ def read_bronze_orders(spark: SparkSession, bronze_dir: str) -> dict[str, DataFr
             for name in ORDER_TABLES}
 
 
-def read_checked_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The five order tables; fails before any write if one departs from its schema."""
-    sources = read_sources(spark, source_dir, ORDER_TABLES)
+def read_checked_sources(spark: SparkSession, source_dir: str, tables=ORDER_TABLES,
+                         source_format: str = "parquet") -> dict[str, DataFrame]:
+    """Source tables as Parquet or headed CSV (``source_format``); fails before any
+    write if one is missing or departs from its schema. CSV columns are all text, so
+    only their names are checked; bronze gives them their types."""
+    if source_format == "csv":
+        sources = raw.read_exports(spark, source_dir, tables)
+        declared = {name: [(column, "string") for column, _ in SOURCE_SCHEMAS[name]]
+                    for name in tables}
+    else:
+        sources, declared = read_sources(spark, source_dir, tables), SOURCE_SCHEMAS
     for name, df in sources.items():
-        require_schema(name, SOURCE_SCHEMAS[name], df)
+        require_schema(name, declared[name], df)
     return sources
 
 
@@ -125,7 +135,7 @@ def rows_to_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def scan_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """order_payments loaded to bronze, read back under a two-column schema."""
     folder = run_folder(spark, "scan_documents")
-    raw.land_raw(read_sources(spark, source_dir, ["order_payments"]), f"{folder}/raw")
+    raw.land_raw(read_checked_sources(spark, source_dir, ["order_payments"]), f"{folder}/raw")
     write_bronze(spark, f"{folder}/raw", f"{folder}/bronze", tables=["order_payments"])
     return bronze.scan_documents(spark, bronze.bronze_path(f"{folder}/bronze", "order_payments"),
                                  projected_schema("order_payments", ["order_id", "payment_value"]))

@@ -37,6 +37,7 @@ class Layers:
     silver_path: str
     gold_table: str
     gold_snapshots: str
+    source_format: str = "parquet"
 
 
 def publish_revenue_by_state(silver: DataFrame, table: str, snapshot_root: str) -> DataFrame:
@@ -68,7 +69,7 @@ def medallion_refresh(spark: SparkSession, layers: Layers, start_from: str = "ra
     Each stage starts only after the previous one succeeded, and a failed
     stage is retried ``retries`` times.
     """
-    sources = read_checked_sources(spark, layers.source_dir)
+    sources = read_checked_sources(spark, layers.source_dir, source_format=layers.source_format)
     stages = STAGES[STAGES.index(start_from):]
 
     def raw_stage():
@@ -91,7 +92,8 @@ def medallion_refresh(spark: SparkSession, layers: Layers, start_from: str = "ra
     return spark.table(layers.gold_table)
 
 
-def run_layers(spark: SparkSession, source_dir: str, job: str) -> Layers:
+def run_layers(spark: SparkSession, source_dir: str, job: str,
+               source_format: str = "parquet") -> Layers:
     """Fresh layer locations for one run, with the warehouse as a database there."""
     folder = run_folder(spark, job)
     database = f"gold_{folder.rsplit('/', 1)[-1]}"
@@ -99,7 +101,8 @@ def run_layers(spark: SparkSession, source_dir: str, job: str) -> Layers:
     return Layers(source_dir=source_dir, raw_dir=f"{folder}/raw", bronze_dir=f"{folder}/bronze",
                   silver_path=f"{folder}/silver/fact_orders",
                   gold_table=f"{database}.revenue_by_state",
-                  gold_snapshots=f"{folder}/warehouse/revenue_by_state")
+                  gold_snapshots=f"{folder}/warehouse/revenue_by_state",
+                  source_format=source_format)
 
 
 def medallion_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 Cells are written so that every value survives a round trip: quotes are
 doubled (RFC 4180), outer spaces are kept, NULL is an empty unquoted cell and
-an empty string is ``""``. Values containing line breaks are quoted, so the
-reader uses ``multiLine``.
+an empty string is ``""``. Values containing line breaks are quoted. Files that
+hold such values can only be read from their start, one task each; all others
+are split among tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +38,6 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "nullValue": "",
     "emptyValue": EMPTY_MARKER,
     "ignoreLeadingWhiteSpace": "false",
@@ -73,29 +75,49 @@ def land_raw(sources: dict[str, DataFrame], raw_dir: str) -> dict[str, str]:
 
 def header_columns(spark: SparkSession, path: str) -> list[str]:
     """Column names from a raw table's header row (reads only the first line)."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "false") \
-        .csv(path).columns
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+
+
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether any cell holds a line break. Such a cell is quoted, so the line it
+    starts in has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return bool(spark.read.text(path).agg(F.bool_or(quotes % 2 == 1)).first()[0])
 
 
-def read_raw_text(spark: SparkSession, path: str,
-                  columns: list[str] | None = None) -> DataFrame:
-    """Read a raw table with every column as text, bound by header name.
+def read_raw_text(spark: SparkSession, path: str, columns: list[str] | None = None,
+                  multi_line: bool | None = None) -> DataFrame:
+    """Read a headed text table with every column as text, bound by header name.
 
     A CSV schema binds by position, so the header is read first and the
-    requested columns are selected by name afterwards.
+    requested columns are selected by name afterwards. All files of the table
+    have the same header. ``multi_line`` says whether cells may hold line breaks;
+    by default the text is searched for them first, so that large files without
+    any are read by several tasks.
     """
+    if multi_line is None:
+        multi_line = has_broken_lines(spark, path)
     header = header_columns(spark, path)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     df = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false") \
-        .schema(schema).csv(path)
+        .option("multiLine", multi_line).schema(schema).csv(path)
     return df.select(*[_restore_empty(F.col(c)).alias(c) for c in (columns or header)])
 
 
+def read_exports(spark: SparkSession, source_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Source tables that arrive as headed CSV text, ``<name>.csv`` under a folder, with
+    every column as text. Fails if one is missing, before any is read in full."""
+    return run_independent({
+        name: (lambda name=name: read_raw_text(spark, f"{source_dir.rstrip('/')}/{name}.csv"))
+        for name in names})
+
+
 def _restore_empty(col: F.Column) -> F.Column:
     return F.when(col == EMPTY_MARKER, F.lit("")).otherwise(col)
 
 
-def scan_csv(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, sampling_ratio: float = 1.0,
+             multi_line: bool | None = None) -> DataFrame:
     """Read a headed raw table and infer column types from its values.
 
     Integers become bigint and decimals double; empty cells and ``NaN`` in a
@@ -103,8 +125,11 @@ def scan_csv(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> Dat
     is off), and columns are bound by header name. Inference reads the data
     once before the scan; ``sampling_ratio`` below 1 infers from a sample,
     at the risk of typing a column from values that do not cover all rows.
+    ``multi_line`` is as for :func:`read_raw_text`.
     """
-    df = (spark.read.options(**CSV_READ_OPTIONS)
+    if multi_line is None:
+        multi_line = has_broken_lines(spark, path)
+    df = (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
           .option("inferSchema", "true")
           .option("samplingRatio", str(sampling_ratio))
           .option("preferDate", "false")

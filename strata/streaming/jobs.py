@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import duckdb_sql as _sql
 from strata.plans.silver import FACT_ORDERS_SQL
+from strata.plans.upsert import silver_tables
 from strata.schemas import ORDER_TABLES, SILVER_INPUT_COLUMNS
 from strata.session import run_folder
 from strata.sources.tables import read_bronze, read_tables, table_path
@@ -23,9 +24,10 @@ def stream_orders_to_bronze_job(spark: SparkSession, source_dir: str) -> DataFra
 def stream_latest_order_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_latest_order_status")
     stream = so.read_stream(spark, table_path(source_dir, "shop_orders"), "shop_orders")
-    writer = stream.writeStream.foreachBatch(so.upsert_current_orders(f"{folder}/current"))
+    current = silver_tables(spark, f"orders_{folder.rsplit('/', 1)[-1]}", folder).orders
+    writer = stream.writeStream.foreachBatch(so.upsert_current_orders(current))
     so.run_to_end(writer, f"{folder}/checkpoint")
-    return so.current_order_status(spark, f"{folder}/current")
+    return so.current_order_status(spark, current)
 
 
 def stream_fact_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:

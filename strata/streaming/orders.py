@@ -19,11 +19,10 @@ from strata.functions.text import state_code
 from strata.functions.timestamps import parse_timestamp, utc_hour
 from strata.operators.dedup import ORDER_COLUMNS, customers_dedup, latest_order_records
 from strata.plans.silver import build_fact_orders
-from strata.plans.upsert import (commit_merge, finish_merges, keep_bucket_count, new_stage,
-                                 plan_record_merge, read_current_records, stage_first_records,
-                                 table_exists)
+from strata.plans.upsert import merge_records
 from strata.schemas import FACT_ORDERS_COLUMNS, source_schema
 from strata.sources.tables import stream_path
+from strata.sources.versioned import VersionedTable, read_versioned
 
 
 def read_stream(spark: SparkSession, path: str, table: str,
@@ -59,34 +58,21 @@ def orders_to_bronze(orders: DataFrame, bronze_path: str) -> DataStreamWriter:
 
 # ---- current status per order ----------------------------------------------------
 
-def upsert_current_orders(path: str, buckets: int = 16):
+def upsert_current_orders(table: VersionedTable):
     """A ``foreachBatch`` function keeping one current record per order.
 
     Each batch is merged with the stored records of its orders by the
-    current-record rule and only the touched (month, bucket) partitions are
-    rewritten. The rule is a max, so replaying a batch after a failure
+    current-record rule. The rule is a max, so replaying a batch after a failure
     changes nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staging = f"{path}__staging"
-        stage = new_stage(staging, batch_id)
-        keep_bucket_count(spark, staging, buckets)
-        finish_merges(spark, staging, {"orders": path})
-        if table_exists(spark, path):
-            plan = plan_record_merge(spark, path, batch, buckets, stage)
-            if plan is None:
-                return
-            plan.table.write.parquet(f"{stage}/orders")
-        else:
-            stage_first_records(batch.select(*ORDER_COLUMNS), stage, buckets)
-        commit_merge(spark, staging, stage, {"orders": path})
+        merge_records(batch.sparkSession, table, batch, batch.select("order_id").distinct())
     return merge
 
 
-def current_order_status(spark: SparkSession, path: str) -> DataFrame:
-    return read_current_records(spark, path).select("order_id", "order_status",
-                                                    "order_delivered_customer_date")
+def current_order_status(spark: SparkSession, table: VersionedTable) -> DataFrame:
+    return read_versioned(spark, table).select("order_id", "order_status",
+                                               "order_delivered_customer_date")
 
 
 # ---- silver from arriving items --------------------------------------------------

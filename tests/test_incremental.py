@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import shutil
-
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +11,12 @@ from pyspark.sql import functions as F
 from strata.functions.missing import normalize_missing
 from strata.operators.dedup import ORDER_COLUMNS, latest_order_records
 from strata.plans.silver import build_fact_orders
-from strata.plans import upsert
-from strata.plans.upsert import (Dimensions, UpsertTables, initial_load, merge_orders,
-                                 read_upserted_silver)
+from strata.plans import incremental
+from strata.plans.gold import revenue_by_state
+from strata.plans.incremental import incremental_refresh, new_layers
+from strata.plans.upsert import Dimensions, merge_orders, read_merged_silver, silver_tables
+from strata.schemas import ORDER_TABLES, source_schema
+from strata.sources import versioned
 from strata.streaming import orders as so
 
 ORDER_DDL = ", ".join(f"{c} string" for c in ORDER_COLUMNS)
@@ -43,6 +45,10 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def _tables(spark, workdir):
+    return silver_tables(spark, f"silver_{workdir.rsplit('-', 1)[-1]}", workdir)
+
+
 def test_upsert_equals_rebuild_and_is_idempotent(spark, workdir):
     first = spark.createDataFrame([
         _order("o1", "c1", "shipped", "2019-01-01 10:00:00", "2019-01-01 11:00:00"),
@@ -58,20 +64,20 @@ def test_upsert_equals_rebuild_and_is_idempotent(spark, workdir):
         _order("o4", "c2", "created", "2019-01-04 10:00:00"),
     ], ORDER_DDL)
     dims = _dims(spark)
-    tables = UpsertTables(f"{workdir}/silver", f"{workdir}/orders", buckets=4)
-    initial_load(spark, tables, first, dims)
-    merge_orders(spark, tables, batch, dims, "b1")
-    after_one = read_upserted_silver(spark, tables)
+    tables = _tables(spark, workdir)
+    merge_orders(spark, tables, first, dims)
+    merge_orders(spark, tables, batch, dims)
+    after_one = read_merged_silver(spark, tables)
     expected = build_fact_orders(latest_order_records(first.unionByName(batch)), dims.items,
                                  dims.products, dims.customers, dims.payments)
     assert _same(after_one, expected)
     assert after_one.where(F.col("order_id") == "o3").count() == 0
     snapshot = after_one.collect()
-    merge_orders(spark, tables, batch, dims, "b2")
-    assert sorted(read_upserted_silver(spark, tables).collect()) == sorted(snapshot)
+    merge_orders(spark, tables, batch, dims)
+    assert sorted(read_merged_silver(spark, tables).collect()) == sorted(snapshot)
 
 
-def test_upsert_moves_orders_between_month_partitions(spark, workdir):
+def test_upsert_moves_orders_between_months_and_shares_the_rest(spark, workdir):
     first = spark.createDataFrame([
         _order("o1", "c1", "shipped", "2019-01-01 10:00:00"),
         _order("o2", "c2", "created", "2019-03-05 10:00:00"),
@@ -84,56 +90,138 @@ def test_upsert_moves_orders_between_month_partitions(spark, workdir):
         _order("o4", "c2", "approved", "2019-06-01 00:00:00", "2019-06-01 01:00:00"),
     ], ORDER_DDL)
     dims = _dims(spark)
-    tables = UpsertTables(f"{workdir}/silver", f"{workdir}/orders", buckets=1)
-    initial_load(spark, tables, first, dims)
-    merge_orders(spark, tables, batch, dims, "b1")
-    got = read_upserted_silver(spark, tables)
+    tables = _tables(spark, workdir)
+    merge_orders(spark, tables, first, dims)
+    january = spark.table(tables.facts.name).where("part = '2019-01'").inputFiles()
+    merge_orders(spark, tables, batch, dims)
     expected = build_fact_orders(latest_order_records(first.unionByName(batch)), dims.items,
                                  dims.products, dims.customers, dims.payments)
-    assert _same(got, expected)
-    months = {r.order_id: r.order_month for r in spark.read.parquet(f"{workdir}/silver")
-              .where("not _marker").collect()}
-    assert months == {"o1": "2019-01", "o2": "2019-05", "o4": "2019-06"}
+    assert _same(read_merged_silver(spark, tables), expected)
+    facts = spark.table(tables.facts.name)
+    assert {r.order_id: r.part for r in facts.collect()} == {
+        "o1": "2019-01", "o2": "2019-05", "o4": "2019-06"}
+    assert january and facts.where("part = '2019-01'").inputFiles() == january
 
 
-@pytest.mark.parametrize("stop", ["before the swap", "between the tables", "inside a table"])
-def test_a_stopped_merge_is_finished_by_the_next(spark, workdir, monkeypatch, stop):
+@pytest.mark.parametrize("writes", [0, 1, 2, 3])
+def test_a_stopped_merge_changes_nothing_until_it_is_repeated(spark, workdir, monkeypatch, writes):
+    """Stops after so many of the four partition writes of both tables."""
     first = spark.createDataFrame([_order("o1", "c1", "shipped", "2019-01-01 10:00:00"),
                                    _order("o2", "c2", "created", "2019-03-05 10:00:00")], ORDER_DDL)
     batch = spark.createDataFrame([
         _order("o2", "c2", "approved", "2019-05-05 10:00:00", "2019-05-05 11:00:00")], ORDER_DDL)
     dims = _dims(spark)
-    tables = UpsertTables(f"{workdir}/silver", f"{workdir}/orders", buckets=1)
-    initial_load(spark, tables, first, dims)
-
-    def stopped(spark, stage, paths):
-        if stop == "between the tables":
-            swap(spark, stage, {"orders": paths["orders"]})
-        if stop == "inside a table":
-            # A partition is removed before its new files are moved in.
-            shutil.rmtree(f"{workdir}/orders/order_month=2019-03")
-        raise KeyboardInterrupt
-
-    swap = upsert._swap_in
-    monkeypatch.setattr(upsert, "_swap_in", stopped)
+    tables = _tables(spark, workdir)
+    merge_orders(spark, tables, first, dims)
+    before = read_merged_silver(spark, tables).collect()
+    write, done = versioned._write_version, []
+
+    def stopping(rows, table):
+        if len(done) == writes:
+            raise KeyboardInterrupt
+        done.append(table)
+        return write(rows, table)
+
+    monkeypatch.setattr(versioned, "_write_version", stopping)
     with pytest.raises(KeyboardInterrupt):
-        merge_orders(spark, tables, batch, dims, "b1")
-    monkeypatch.setattr(upsert, "_swap_in", swap)
-    merge_orders(spark, tables, batch, dims, "b1")
+        merge_orders(spark, tables, batch, dims)
+    assert read_merged_silver(spark, tables).collect() == before
+    monkeypatch.setattr(versioned, "_write_version", write)
+    merge_orders(spark, tables, batch, dims)
     expected = build_fact_orders(latest_order_records(first.unionByName(batch)), dims.items,
                                  dims.products, dims.customers, dims.payments)
-    assert _same(read_upserted_silver(spark, tables), expected)
-    assert upsert.read_current_records(spark, tables.orders_path).count() == 2
-
-
-def test_another_bucket_count_is_refused(spark, workdir):
-    first = spark.createDataFrame([_order("o1", "c1", "shipped", "2019-01-01 10:00:00")], ORDER_DDL)
-    dims = _dims(spark)
-    initial_load(spark, UpsertTables(f"{workdir}/silver", f"{workdir}/orders", 4), first, dims)
-    with pytest.raises(ValueError):
-        merge_orders(spark, UpsertTables(f"{workdir}/silver", f"{workdir}/orders", 8), first, dims,
-                     "b1")
-
+    assert _same(read_merged_silver(spark, tables), expected)
+    assert versioned.read_versioned(spark, tables.orders).count() == 2
+
+
+# ---- daily loads of all tables ---------------------------------------------------
+
+def _late_rows(spark):
+    """Two loads; in the second, each table holds a row that changes an older order."""
+    def frame(table, rows):
+        schema = source_schema(table)
+        return spark.createDataFrame([row + (None,) * (len(schema) - len(row)) for row in rows], schema)
+
+    first = {
+        "shop_orders": [_order(f"o{i}", f"c{i}", "shipped", f"2019-0{i}-01 10:00:00") for i in range(1, 7)],
+        "order_items": [(f"o{i}", 1, f"p{i}", "s", "", 10.0 * i, 1.0) for i in range(1, 7) if i != 2],
+        "order_payments": [(f"o{i}", 1, "voucher", 1, 11.0 * i) for i in range(1, 7)],
+        "customers": [(f"c{i}", "u", "01", "x", "SP" if i % 2 else "RJ") for i in range(1, 7) if i != 3],
+        "products": [(f"p{i}", "toys") for i in range(1, 7) if i != 4],
+    }
+    later = {
+        "shop_orders": [_order("o5", "c5", "delivered", "2019-05-01 10:00:00", None, None,
+                               "2019-05-09 10:00:00"), _order("o7", "c1", "created", "NA")],
+        "order_items": [("o2", 1, "p1", "s", "", 20.0, 1.0), ("o1", 1, "p1", "s", "", 10.0, 1.0)],
+        "order_payments": [("o1", 2, "voucher", 1, 100.0), ("o6", 1, "voucher", 1, 66.0),
+                           ("o7", 1, "voucher", 1, float("nan"))],
+        "customers": [("c3", "u", "01", "x", "MG"), ("c6", "u", "01", "y", "RJ")],
+        "products": [("p4", "toys"), ("p5", "Toys")],
+    }
+    return [{name: frame(name, rows) for name, rows in load.items()} for load in (first, later)]
+
+
+def _rebuilt(loads):
+    whole = {name: loads[0][name] for name in ORDER_TABLES}
+    for load in loads[1:]:
+        whole = {name: df.unionByName(load[name]) for name, df in whole.items()}
+    whole["shop_orders"] = latest_order_records(whole["shop_orders"])
+    t = {name: normalize_missing(df) for name, df in whole.items()}
+    return revenue_by_state(build_fact_orders(t["shop_orders"], t["order_items"], t["products"],
+                                              t["customers"], t["order_payments"]))
+
+
+def test_late_rows_of_every_table_reach_older_orders(spark):
+    loads = _late_rows(spark)
+    layers = new_layers(spark, "test_late_rows")
+    assert _same(incremental_refresh(spark, loads[0], layers, "day-1"), _rebuilt(loads[:1]))
+    after = incremental_refresh(spark, loads[1], layers, "day-2")
+    assert _same(after, _rebuilt(loads)) and after.count() == 3
+    untouched = "part = '2019-07'"
+    assert spark.table(layers.silver.facts.name).where(untouched).count() == 0
+    files = spark.table(layers.silver.facts.name).inputFiles()
+    again = incremental_refresh(spark, loads[1], layers, "day-2")
+    assert _same(again, _rebuilt(loads))
+    assert spark.table(layers.silver.facts.name).inputFiles() == files
+
+
+@pytest.mark.parametrize("stage", ["write_raw", "write_documents", "merge_orders",
+                                   "publish_revenue_by_state"])
+def test_a_stopped_load_is_run_again(spark, monkeypatch, stage):
+    loads = _late_rows(spark)
+    layers = new_layers(spark, "test_stopped_load")
+    incremental_refresh(spark, loads[0], layers, "day-1")
+    module = {"write_raw": incremental.raw, "write_documents": incremental.bronze}.get(stage, incremental)
+    work, calls = getattr(module, stage), []
+
+    def stopping(*args, **options):
+        calls.append(stage)
+        if stage.startswith("write") and len(calls) < 3:
+            return work(*args, **options)
+        if stage == "publish_revenue_by_state":
+            work(*args, **options)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(module, stage, stopping)
+    with pytest.raises(RuntimeError):
+        incremental_refresh(spark, loads[1], layers, "day-2")
+    monkeypatch.setattr(module, stage, work)
+    assert _same(incremental_refresh(spark, loads[1], layers, "day-2"), _rebuilt(loads))
+
+
+def test_any_split_into_loads_gives_the_same_gold(spark):
+    loads = _late_rows(spark)
+    rows = [(name, row) for load in loads for name, df in load.items() for row in df.collect()]
+    random.Random(2).shuffle(rows)
+    layers = new_layers(spark, "test_any_split")
+    for day in range(3):
+        batch = {name: spark.createDataFrame([r for n, r in rows[day::3] if n == name],
+                                             source_schema(name)) for name in ORDER_TABLES}
+        published = incremental_refresh(spark, batch, layers, f"day-{day}")
+    assert _same(published, _rebuilt(loads))
+
+
+# ---- streaming -------------------------------------------------------------------
 
 def _write_batches(spark, folder, batches):
     for i, rows in enumerate(batches):
@@ -171,14 +259,15 @@ def test_stream_to_bronze_dedups_across_batches_and_restarts(spark, workdir):
 
 def test_stream_latest_status_ignores_less_advanced_late_rows(spark, workdir):
     batches = _stream_folder_batches(spark, workdir)
-    source, path, ck = f"{workdir}/landing", f"{workdir}/current", f"{workdir}/ck"
+    source, ck = f"{workdir}/landing", f"{workdir}/ck"
+    table = _tables(spark, workdir).orders
     schema = spark.createDataFrame([], ORDER_DDL).schema
     for upto in (2, 3):
         _write_batches(spark, source, batches[:upto])
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
             .parquet(f"{source}/batch=*")
-        so.run_to_end(stream.writeStream.foreachBatch(so.upsert_current_orders(path, 4)), ck)
-    got = {r.order_id: r.order_status for r in so.current_order_status(spark, path).collect()}
+        so.run_to_end(stream.writeStream.foreachBatch(so.upsert_current_orders(table)), ck)
+    got = {r.order_id: r.order_status for r in so.current_order_status(spark, table).collect()}
     assert got == {"o1": "delivered", "o2": "created", "o3": " Delivered "}
 
 

@@ -12,9 +12,9 @@ from pyspark.sql.utils import AnalysisException
 from strata.plans.gold import revenue_by_state_job
 from strata.plans.ingest import land_raw, load_bronze
 from strata.plans.refresh import medallion_refresh, run_layers
-from strata.schemas import source_schema
+from strata.schemas import ORDER_TABLES, source_schema
 from strata.sources import bronze, raw, warehouse
-from strata.sources.tables import read_sources
+from strata.sources.tables import read_source, read_sources
 
 # Made-up customer rows with awkward text.
 AWKWARD_CUSTOMERS = [
@@ -148,3 +148,52 @@ def test_land_raw_report(spark, small_dir, workdir):
     sources = read_sources(spark, small_dir, ["products"])
     report = land_raw(spark, sources, f"{workdir}/raw").first()
     assert (report.n_rows, report.n_columns) == (sources["products"].count(), 9)
+
+
+def _export(df, path, columns, newline, mark):
+    """One CSV file with the columns in the given order, as another system may write it."""
+    def cell(value):
+        if value is None:
+            return ""
+        text = str(value)
+        return '"' + text.replace('"', '""') + '"' if any(c in text for c in '",\r\n') else text
+
+    rows = [columns] + [[cell(row[c]) for c in columns] for row in df.collect()]
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(mark + "".join(",".join(row) + newline for row in rows))
+
+
+@pytest.mark.parametrize("newline,mark,city", [
+    ("\n", "", None), ("\r\n", "\ufeff", None), ("\r\n", "\ufeff", 'a "b",\nc'), ("\n", "", "a,\r\nb")])
+def test_refresh_from_csv_files_of_any_form(spark, small_dir, workdir, newline, mark, city):
+    """A byte-order mark, line ends, column order and quoted cells change nothing."""
+    for name in ORDER_TABLES:
+        df = read_source(spark, small_dir, name)
+        if city and name == "customers":
+            df = df.withColumn("customer_city", F.lit(city))
+        _export(df, f"{workdir}/{name}.csv", sorted(df.columns), newline, mark)
+    layers = run_layers(spark, workdir, "test_csv", "csv")
+    found = sorted(medallion_refresh(spark, layers).collect(), key=str)
+    assert found == sorted(revenue_by_state_job(spark, small_dir).collect(), key=str)
+    cities = {r.customer_city for r in spark.read.parquet(layers.silver_path).collect()}
+    assert not city or cities == {city}
+    os.remove(f"{workdir}/products.csv")
+    missing = run_layers(spark, workdir, "test_csv", "csv")
+    with pytest.raises(AnalysisException):
+        medallion_refresh(spark, missing)
+    assert not os.path.exists(missing.raw_dir)
+
+
+def test_a_large_file_without_broken_lines_is_read_by_several_tasks(spark, workdir, monkeypatch):
+    rows = [("id", "text")] + [(str(i), f'"say ""{i}"", ok"') for i in range(20_000)]
+    with open(f"{workdir}/t.csv", "w") as f:
+        f.writelines(",".join(row) + "\n" for row in rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        df = raw.read_raw_text(spark, f"{workdir}/t.csv")
+        assert df.rdd.getNumPartitions() > 3 and df.where("text LIKE 'say \"%'").count() == 20_000
+        with open(f"{workdir}/t.csv", "a") as f:
+            f.write('x,"two\nlines"\n')
+        assert raw.read_raw_text(spark, f"{workdir}/t.csv").where("id = 'x'").first().text == "two\nlines"
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
