@@ -18,8 +18,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import (geo, gold, graph, ingest, orders, quality, refresh, reviews, sales,
-                          segments, silver, sketches)
+from strata.plans import (delivery_model, geo, gold, graph, ingest, marts, orders, quality, refresh,
+                          reviews, sales, segments, silver, sketches)
 from strata.session import build_session
 from strata.streaming import jobs as streaming
 
@@ -30,7 +30,7 @@ def available_jobs() -> dict[str, Job]:
     """Every ``*_job(spark, source_dir)`` function of the job modules, by name."""
     jobs: dict[str, Job] = {}
     for module in (silver, gold, ingest, quality, refresh, sales, orders, reviews, geo,
-                   sketches, graph, segments, streaming):
+                   sketches, graph, segments, marts, delivery_model, streaming):
         for attr in dir(module):
             if attr.endswith("_job"):
                 jobs[attr[: -len("_job")]] = getattr(module, attr)
