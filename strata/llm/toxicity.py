@@ -32,6 +32,13 @@ FACTORS = 4
 # positive texts among those differs by so many standard deviations.
 MIN_TEXTS = 3
 MIN_DEVIATIONS = 3.0
+# So do pairs of terms that say more together than each alone. There are many pairs,
+# so both terms must be in one of so many texts, both together in so many, and the
+# deviation must be larger.
+PAIR_TERM_SHARE = 0.01
+MIN_PAIR_TEXTS = 20
+MIN_PAIR_DEVIATIONS = 6.0
+PAIR_TILE = 1_000
 EPOCHS = 12
 BATCH_TEXTS = 64
 RATE = 0.1
@@ -85,13 +92,51 @@ def _margins(rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return sums[:, 0] + 0.5 * (vectors ** 2 - squares).sum(1), vectors
 
 
-def _telling(terms: np.ndarray, labels: np.ndarray, share: float) -> np.ndarray:
-    """Which buckets say something about the label."""
+def _telling(terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Which buckets say something about the label, alone or next to another."""
+    share = labels.mean()
     texts = np.bincount(terms, minlength=BUCKETS)
-    positive = np.bincount(terms, labels, minlength=BUCKETS)
+    positive = np.bincount(terms, np.repeat(labels, np.diff(bounds)), minlength=BUCKETS)
     surprise = np.abs(positive - texts * share)
-    return ((texts >= MIN_TEXTS)
-            & (surprise >= MIN_DEVIATIONS * np.sqrt(texts * share * (1 - share))))
+    alone = ((texts >= MIN_TEXTS)
+             & (surprise >= MIN_DEVIATIONS * np.sqrt(texts * share * (1 - share))))
+    frequent = np.flatnonzero(texts >= max(MIN_PAIR_TEXTS, PAIR_TERM_SHARE * len(labels)))
+    return alone | _telling_in_pairs(frequent, texts, positive, terms, bounds, labels)
+
+
+def _telling_in_pairs(frequent: np.ndarray, texts: np.ndarray, positive: np.ndarray,
+                      terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Buckets of pairs whose share of positive texts is not what both terms alone
+    let expect. Counts of all pairs are products of tiles of text by term."""
+    found = np.zeros(BUCKETS, bool)
+    owner = np.repeat(np.arange(len(labels)), np.diff(bounds))
+    place = np.full(BUCKETS, -1)
+    place[frequent] = np.arange(len(frequent))
+    column = place[terms]
+    overall = labels.mean()
+
+    def tile(start: int) -> np.ndarray:
+        inside = (column >= start) & (column < start + PAIR_TILE)
+        held = np.zeros((len(labels), min(PAIR_TILE, len(frequent) - start)), np.float32)
+        held[owner[inside], column[inside] - start] = 1
+        return held
+
+    for first in range(0, len(frequent), PAIR_TILE):
+        left = tile(first)
+        left_terms = frequent[first:first + PAIR_TILE]
+        for second in range(first, len(frequent), PAIR_TILE):
+            right = left if second == first else tile(second)
+            right_terms = frequent[second:second + PAIR_TILE]
+            both = left.T @ right
+            hits = (left * labels[:, None].astype(np.float32)).T @ right
+            own, other = ((positive[t] / texts[t]) for t in (left_terms, right_terms))
+            expected = np.clip(own[:, None] + other - overall, overall / 2, (1 + overall) / 2)
+            telling = ((both >= MIN_PAIR_TEXTS) & (left_terms[:, None] != right_terms)
+                       & (np.abs(hits - both * expected)
+                          >= MIN_PAIR_DEVIATIONS * np.sqrt(both * expected * (1 - expected))))
+            found[left_terms[telling.any(1)]] = True
+            found[right_terms[telling.any(0)]] = True
+    return found
 
 
 def fit(terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray,
@@ -105,7 +150,7 @@ def fit(terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray,
         return FactorizationMachine(float(np.log(rate / (1 - rate))), table)
     weights = np.where(labels == 1, class_weights[1], class_weights[0])
     random = np.random.default_rng(7)
-    used = _telling(terms, np.repeat(labels, np.diff(bounds)), labels.mean())
+    used = _telling(terms, bounds, labels)
     keep = used[terms]
     bounds = np.append(0, np.cumsum(keep))[bounds]
     terms = terms[keep]
@@ -125,12 +170,13 @@ def fit(terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray,
             slopes = np.empty_like(rows)
             slopes[:, 0] = error[owner]
             slopes[:, 1:] = error[owner, None] * (vectors[owner] - rows[:, 1:])
-            distinct, where = np.unique(terms[at], return_inverse=True)
-            gradient = np.stack([np.bincount(where, slopes[:, k], len(distinct))
-                                 for k in range(1 + FACTORS)], axis=1)
-            gradient += WEIGHT_DECAY * table[distinct]
-            squared[distinct] += gradient ** 2
-            table[distinct] -= RATE * gradient / np.sqrt(squared[distinct])
+            if len(at):
+                distinct, where = np.unique(terms[at], return_inverse=True)
+                gradient = np.stack([np.bincount(where, slopes[:, k], len(distinct))
+                                     for k in range(1 + FACTORS)], axis=1)
+                gradient += WEIGHT_DECAY * table[distinct]
+                squared[distinct] += gradient ** 2
+                table[distinct] -= RATE * gradient / np.sqrt(squared[distinct])
             bias_squared += error.sum() ** 2
             bias -= RATE * error.sum() / np.sqrt(bias_squared)
     return FactorizationMachine(float(bias), table)

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import language_id, toxicity
 from strata.sources.tables import read_source
@@ -35,6 +36,39 @@ def test_mixed_and_odd_texts(spark, sf_dir):
     assert sum(found[4].languages.values()) == pytest.approx(1, abs=1e-3)
 
 
+def test_texts_in_no_learned_language_go(spark, sf_dir):
+    """Random letters, and a language that the model has not seen, against held-out texts."""
+    documents = read_source(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    learned = documents.where("lang <> 'de'")
+    model = language_id.train(learned.where(~language_id.held_out()))
+    rng = np.random.default_rng(6)
+    letters = [(-i - 1, "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz     "), 300)), None)
+               for i in range(20)]
+    texts = documents.where(language_id.held_out()).withColumn("truth", F.col("lang")) \
+        .withColumn("lang", F.lit(None).cast("string")).unionByName(
+            spark.createDataFrame(letters, "doc_id long, text string, truth string")
+            .withColumn("lang", F.lit(None).cast("string")))
+    kept = {r.doc_id: r for r in language_id.with_known_language(texts, model).collect()}
+    assert not any(i in kept for i, _, _ in letters)
+    stayed = {True: [], False: []}
+    for r in texts.where("length(text) > 500 AND truth IS NOT NULL").collect():
+        stayed[r.truth == "de"].append(r.doc_id in kept)
+    assert np.mean(stayed[False]) == 1 and np.mean(stayed[True]) < 0.05
+    assert np.mean([r.lang == r.truth for r in kept.values()]) > 0.97
+
+
+def test_many_languages_fit_in_memory(spark):
+    """Made-up languages, each with letters of its own, and labels found only once."""
+    rng = np.random.default_rng(9)
+    rows = [(i, " ".join("".join(chr(0x4E00 + 40 * (i % 60) + int(c)) for c in rng.integers(0, 40, 6))
+                         for _ in range(60)), f"l{i % 60:02}") for i in range(600)]
+    texts = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, lang string")
+    model = language_id.train(texts)
+    assert len(model.languages) == 60
+    found = language_id.identify_languages(texts, model).collect()
+    assert len(found) == 603 and all(r.lang_pred == f"l{r.doc_id % 60:02}" for r in found)
+
+
 def test_documents_stay_by_their_language(spark, sf_dir):
     texts = spark.createDataFrame([(1, "some text", None), (2, None, None), (3, "12 !", None),
                                    (4, "ein Text", None)], "doc_id long, text string, lang string")
@@ -87,6 +121,26 @@ def test_pairs_mean_more_than_their_parts():
     assert np.mean((model.scores(np.concatenate(texts), bounds) >= 0.5) == labels) > 0.97
 
 
+def test_pairs_of_terms_that_say_nothing_alone():
+    """Made-up texts, positive where exactly one of terms 1 and 2 is there."""
+    rng = np.random.default_rng(2)
+    texts = [sorted({int(t) for t in (1, 2) if rng.random() < 0.5} | set(rng.integers(10, 400, 5).tolist()))
+             for _ in range(5000)]
+    labels = np.array([len({1, 2} & set(t)) == 1 for t in texts], float)
+    bounds = np.append(0, np.cumsum([len(t) for t in texts]))
+    terms = np.concatenate(texts).astype(np.int64)
+    model = toxicity.fit(terms, bounds, labels)
+    assert np.mean((model.scores(terms, bounds) >= 0.5) == labels) > 0.97
+
+
+def test_labels_that_no_term_tells(spark):
+    """Twenty made-up texts of both classes with the same words."""
+    rows = [(i, f"word text {i}", i % 2) for i in range(20)] + [(20, "long " * 200_000, 0), (3, "again", 1)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int").withColumn("label", F.lit("x"))
+    scores = [r.score for r in toxicity.toxicity_scores(texts, toxicity.train(texts, texts)).collect()]
+    assert len(scores) == 22 and all(0.2 < s < 0.8 for s in scores)
+
+
 def test_no_rows_and_no_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     model = toxicity.train(empty, empty)
