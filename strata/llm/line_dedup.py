@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from strata.llm.stored import stored
+from strata.llm.stored import discard, stored
 from strata.llm.words import hash_strings, pieces
 from strata.session import run_folder
 from strata.sources.tables import read_source
@@ -167,9 +167,11 @@ def repeated_line_bitmaps(documents: DataFrame, min_chars: int = 40, min_documen
                             .where("doc != last_doc").select("row_key", "position")))
     positions = dropped.groupBy("row_key").agg(F.collect_set("position").alias("positions"))
     # The bitmap ends with the last line that goes; later lines stay.
-    return positions.select(
+    bitmaps = stored(positions.select(
         "row_key", F.size("positions").cast("long").alias("n_dropped"),
-        _keep_bitmap(F.array_max("positions") + 1, "positions").alias("keep_lines"))
+        _keep_bitmap(F.array_max("positions") + 1, "positions").alias("keep_lines")), folder, "bitmaps")
+    discard(documents.sparkSession, folder, "lines", "decided")
+    return bitmaps
 
 
 def _cleaned(documents: DataFrame, min_chars: int, min_documents: int,

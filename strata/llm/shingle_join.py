@@ -23,21 +23,25 @@ their centre's component are compared with the rest of the segment.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.stored import stored
+from strata.llm.stored import discard, stored
 from strata.llm.words import hash_strings, mix, pieces, split_words
 from strata.operators.graph import connected_components
 from strata.session import run_folder
 from strata.sources.tables import read_source
 
-# Fragments that the overlap of a candidate pair is counted in.
+# Fragments that the overlap of a candidate pair is counted in, one after the other.
 OVERLAP_FRAGMENTS = 4
 
+# Parts in which signatures are brought together, one after the other.
+SIGNATURE_PARTS = 4
+
 # 64-bit words of a set's bitmap.
 BITMAP_WORDS = 8
 
@@ -233,17 +237,22 @@ def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["signature", "set_id"])
 
 
-def _overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
+def _overlaps(pairs: DataFrame, segments: DataFrame, folder: str, name: str) -> DataFrame:
     """Pairs (a, b) with their sets' sizes and overlap, counted per fragment and
     then summed. Pairs without any overlap are left out."""
-    left = segments.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), "fragment",
-                           F.col("shingles").alias("shingles_a"))
-    right = segments.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), "fragment",
-                            F.col("shingles").alias("shingles_b"))
-    counted = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .select("a", "b", "n_a", "n_b",
-                       F.size(F.array_intersect("shingles_a", "shingles_b")).alias("overlap")))
-    return counted.groupBy("a", "b", "n_a", "n_b").agg(F.sum("overlap").alias("overlap"))
+    parts = []
+    for fragment in range(OVERLAP_FRAGMENTS):
+        own = segments.where(F.col("fragment") == fragment)
+        left = own.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"),
+                          F.col("shingles").alias("shingles_a"))
+        right = own.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"),
+                           F.col("shingles").alias("shingles_b"))
+        counted = pairs.join(left, "a").join(right, "b").select(
+            "a", "b", "n_a", "n_b",
+            F.size(F.array_intersect("shingles_a", "shingles_b")).alias("overlap"))
+        parts.append(stored(counted, folder, f"{name}-overlaps-{fragment}"))
+    return (reduce(DataFrame.unionByName, parts).groupBy("a", "b", "n_a", "n_b")
+            .agg(F.sum("overlap").alias("overlap")))
 
 
 def _linked(overlaps: DataFrame, percent: int) -> DataFrame:
@@ -291,7 +300,7 @@ def _left_over(members: DataFrame, centres: DataFrame, labels: DataFrame, profil
 
     # Partners are found by size class, so that a probe meets only rows of a fitting size.
     def size_class(size):
-        return F.floor(F.log(size) * float(3 / np.log(100 / percent)))
+        return F.floor(F.log(size) * float(1 / np.log(100 / percent)))
 
     least, most = F.ceil(F.col("n") * percent / 100), F.floor(F.col("n") * 100 / percent)
     p = (known.where(F.col("label") != F.col("main"))
@@ -363,18 +372,24 @@ def _grouped(documents: DataFrame, words_per_shingle: int, percent: int, id_colu
     keyed = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
                              _row_key(id_column, text_column))
     id_type = keyed.schema["doc_id"].dataType.simpleString()
-    sets = stored(keyed.mapInArrow(
+    signed = stored(keyed.mapInArrow(
         _signed(words_per_shingle, percent),
         f"doc_id {id_type}, row_key long, n_shingles long, set_id long, "
-        "bitmap array<long>, signatures array<long>"), folder, "sets")
+        "bitmap array<long>, signatures array<long>"), folder, "signed")
+    sets = stored(signed.drop("signatures"), folder, "sets")
 
-    members = stored(
-        sets.select(F.explode("signatures").alias("signature"), "set_id")
+    # Signatures take more room than all else here, so they are moved in parts.
+    signature = signed.select(F.explode("signatures").alias("signature"), "set_id")
+    members = reduce(DataFrame.unionByName, [stored(
+        signature.where(F.pmod("signature", F.lit(SIGNATURE_PARTS)) == part)
         .repartitionByRange("signature", "set_id").sortWithinPartitions("signature", "set_id")
-        .mapInArrow(_shared_runs, "signature long, set_id long"), folder, "shared").distinct()
+        .mapInArrow(_shared_runs, "signature long, set_id long"), folder, f"shared-{part}")
+        for part in range(SIGNATURE_PARTS)]).distinct()
+    discard(spark, folder, "signed")
     shared = (members.groupBy("signature").agg(F.count(F.lit(1)).alias("width"))
               .where("width > 1"))
     members = stored(members.join(shared, "signature"), folder, "members")
+    discard(spark, folder, *[f"shared-{part}" for part in range(SIGNATURE_PARTS)])
 
     weights = members.groupBy("set_id").agg(F.sum("width").alias("weight"))
     centres = stored(members.join(weights, "set_id").groupBy("signature")
@@ -395,7 +410,11 @@ def _grouped(documents: DataFrame, words_per_shingle: int, percent: int, id_colu
             .mapInArrow(_segmented(words_per_shingle),
                         "set_id long, n long, fragment long, shingles array<long>")
             .dropDuplicates(["set_id", "fragment"]), folder, f"{name}-segments")
-        return stored(_linked(_overlaps(pairs, segments), percent), folder, f"{name}-links")
+        links = stored(_linked(_overlaps(pairs, segments, folder, name), percent), folder,
+                       f"{name}-links")
+        discard(spark, folder, f"{name}-segments",
+                *[f"{name}-overlaps-{fragment}" for fragment in range(OVERLAP_FRAGMENTS)])
+        return links
 
     links = links_among(stored(_central_pairs(members, centres, profiles, percent),
                                folder, "central-pairs"), "central")
@@ -405,6 +424,7 @@ def _grouped(documents: DataFrame, words_per_shingle: int, percent: int, id_colu
     if not more_pairs.isEmpty():
         links = links.unionByName(links_among(more_pairs, "other"))
         labels = stored(_components(links), folder, "all-labels")
+    discard(spark, folder, "members", "centres", "profiles", "central-pairs", "other-pairs")
     return _with_components(sets, labels)
 
 

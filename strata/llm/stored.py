@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Lets Spark delete a query's shuffle files as soon as it has ended.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Tables this process wrote and may delete again.
+_written: set[str] = set()
+
 
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as Parquet under ``folder`` and read it back.
@@ -28,4 +31,15 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
             conf.unset(SHUFFLE_CLEANUP)
         else:
             conf.set(SHUFFLE_CLEANUP, before)
+    _written.add(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(spark: SparkSession, folder: str, *names: str) -> None:
+    """Delete tables that :func:`stored` wrote in this process and nothing reads any more."""
+    for name in names:
+        path = f"{folder}/{name}"
+        if path in _written:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(place, True)
+            _written.remove(path)
