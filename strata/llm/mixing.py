@@ -2,22 +2,24 @@
 
 Each source gets a target in words. A document's expected number of copies is
 its source's target over its source's size; the whole part is certain, the
-fraction a probability. Pivotal rounding settles the fractions: two documents
-trade probability, weighted by their sizes, until one of them is certainly in
-or out, so a source's expected words never change. Blocks of documents do this
-side by side, each leaving at most one document open per source; those meet in
-the blocks of the next level, up to one block.
+fraction a probability. Pivotal rounding settles the fractions: of two documents
+the larger is drawn in or out, and the words it gained or lost move to the
+smaller one, so a source's expected words never change and what is left over in
+the end is as small as its smallest documents. Blocks of documents do this side
+by side, each leaving its smallest documents per source open; those meet in the
+blocks of the next level, up to one block.
 """
 
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.stored import stored
+from strata.llm.stored import discard, stored
 from strata.session import run_folder
 from strata.sources.tables import read_source
 
@@ -25,7 +27,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_COPIES = 2
 BLOCK_ROWS = 20_000
-OPEN_PER_BLOCK = 1_000
+BLOCKS_PER_BLOCK = 1_000
+LEFT_OPEN = 10
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
@@ -56,31 +59,38 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                     F.least(F.col("limit"), F.col("level") * F.col("weight")).alias("target")))
 
 
-def _settle(block: pd.DataFrame) -> pd.DataFrame:
-    """Round the fractions of one block; at most one stays open. Always the same for the same rows."""
+def _settle(block: pd.DataFrame, left_open: int = 1) -> pd.DataFrame:
+    """Round the fractions of one block, from large to small documents, but for the
+    ``left_open`` smallest. The first of these takes over what is left, so its
+    fraction may leave the range of a probability. Always the same for the same rows."""
     block = block.sort_values(["size", "row_key"], ascending=False, ignore_index=True)
     chance = random.Random(int(block.row_key.sum()))
     sizes, fractions = block["size"].tolist(), block.fraction.tolist()
-    waiting = None
-    for i, fraction in enumerate(fractions):
-        if not 0.0 < fraction < 1.0:
+    is_open = [size > 0 and fraction not in (0.0, 1.0) for size, fraction in zip(sizes, fractions)]
+    last = ([i for i, value in enumerate(is_open) if value][-left_open:] or [None])[0]
+    # Words that smaller documents can still take on, or give away.
+    room = sum((1 - f) * size for f, size, value in zip(fractions, sizes, is_open) if value)
+    stock = sum(f * size for f, size, value in zip(fractions, sizes, is_open) if value)
+    moved = 0.0
+    for i, (size, fraction) in enumerate(zip(sizes, fractions)):
+        if not is_open[i]:
             continue
-        if waiting is None:
-            waiting = i
-            continue
-        j = waiting
-        a, b = sizes[j], sizes[i]
-        p, q = fractions[j], fraction
-        # Words that can move to j, or from it, before one of the two is settled.
-        up, down = min((1 - p) * a, q * b), min(p * a, (1 - q) * b)
-        if chance.random() * (up + down) < down:
-            p, q = (1.0, q - up / b) if (1 - p) * a <= q * b else (p + up / a, 0.0)
-        else:
-            p, q = (0.0, q + down / b) if p * a <= (1 - q) * b else (p - down / a, 1.0)
-        fractions[j], fractions[i] = p, q
-        waiting = next((k for k in (j, i) if 1e-9 < fractions[k] < 1 - 1e-9), None)
-    rounded = [f if i == waiting else float(round(f)) for i, f in enumerate(fractions)]
-    return block.assign(fraction=rounded)
+        room, stock = room - (1 - fraction) * size, stock - fraction * size
+        wanted = fraction + moved / size
+        if i == last:
+            fractions[i] = wanted
+            break
+        drawn = chance.random() < wanted
+        # Documents that the smaller ones cannot make good go where less is left over.
+        if (wanted - drawn) * size > room or (drawn - wanted) * size > stock:
+            drawn = wanted >= 0.5
+        fractions[i] = float(drawn)
+        moved = (wanted - drawn) * size
+    return block.assign(fraction=fractions)
+
+
+def _settling(left_open: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    return lambda block: _settle(block, left_open)
 
 
 def document_copies(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
@@ -90,8 +100,8 @@ def document_copies(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     """One row per input row: ``doc_id``, ``row_key``, ``size`` (words between
     white space), ``source_size``, ``target`` (both of its source) and ``copies``.
 
-    Each source's taken words miss its target by less than one document. Reruns
-    agree. Null texts have no words; rows without a source form one source.
+    Each source's taken words miss its target by little more than one of its small
+    documents, as far as those can make up for large ones. Reruns agree. Null texts have no words; rows without a source form one source.
     Fully repeated rows share one ``row_key`` and one decision. Other columns
     are ignored.
     """
@@ -118,20 +128,23 @@ def document_copies(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     level = 0
     while True:
         rounded = stored(open_units.groupBy("source", block.alias("block"))
-                         .applyInPandas(_settle, columns), folder, f"level-{level}")
+                         .applyInPandas(_settling(LEFT_OPEN if blocks > 1 else 1), columns),
+                         folder, f"level-{level}")
         done = rounded.where("fraction IN (0.0, 1.0)")
         settled = done if settled is None else settled.unionByName(done)
         open_units = rounded.where("fraction NOT IN (0.0, 1.0)")
         if blocks == 1:
             break
-        blocks = -(-blocks // OPEN_PER_BLOCK)
+        blocks = -(-blocks // BLOCKS_PER_BLOCK)
         block = F.pmod(F.xxhash64("row_key"), F.lit(blocks))
         level += 1
-    # One document per source may still be open: its own probability decides.
-    draw = F.pmod(F.xxhash64("row_key", F.lit("draw")), F.lit(1_000_000)) / 1_000_000
-    last = open_units.withColumn("fraction", (draw < F.col("fraction")).cast("double"))
-    copies = (settled.unionByName(last)
-              .select("row_key", (F.col("whole") + F.col("fraction")).cast("int").alias("copies")))
+    # One small document per source is still open and goes where less is left over.
+    last = open_units.withColumn("fraction", (F.col("fraction") >= 0.5).cast("double"))
+    # Stored, so that Spark knows its size: while it is small, no text has to move.
+    copies = stored(settled.unionByName(last)
+                    .select("row_key", (F.col("whole") + F.col("fraction")).cast("int").alias("copies")),
+                    folder, "copies")
+    discard(documents.sparkSession, folder, *[f"level-{i}" for i in range(level + 1)])
     return (rows.alias("u").join(copies, "row_key").join(targets.alias("t"), same_source)
             .select("doc_id", "row_key", "size", "source_size", "target", "copies"))
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 
 from strata.llm import mixing
@@ -41,21 +43,42 @@ def test_targets(spark):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_taken_words_meet_their_targets(spark, folder, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_ROWS", 100)     # several blocks and levels
-    monkeypatch.setattr(mixing, "OPEN_PER_BLOCK", 4)
+    monkeypatch.setattr(mixing, "BLOCKS_PER_BLOCK", 4)
     folder = os.path.join(data_root(), folder)
     if not os.path.isdir(folder):
         pytest.skip(f"no folder {folder}")
     rows = mixture_job(spark, folder).collect()
-    taken, largest = defaultdict(int), defaultdict(int)
+    taken, sizes = defaultdict(int), defaultdict(list)
     for r in rows:
         assert r.taken in (0, r.size, 2 * r.size)
         key = (r.source_size, r.target)
         taken[key] += r.taken
-        largest[key] = max(largest[key], r.size)
-    assert all(abs(taken[key] - key[1]) <= largest[key] for key in taken)
+        sizes[key] += [r.size] if r.size else []
+    for key, own in sizes.items():
+        # A small document's worth, and one per cent where there are few small ones.
+        assert abs(taken[key] - key[1]) <= sorted(own)[len(own) // 4] + 0.01 * key[1]
     assert sorted(map(str, rows)) == sorted(map(str, mixture_job(spark, folder).collect()))
 
 
+def test_small_documents_make_up_for_large_ones():
+    """Made-up sizes with one document as large as all others together."""
+    for seed in range(200):
+        rng = random.Random(seed)
+        sizes = [5000] + [rng.randrange(1, 200) for _ in range(60)]
+        block = pd.DataFrame({"size": sizes, "row_key": rng.sample(range(10 ** 9), len(sizes)),
+                              "fraction": rng.choice([0.2, 0.5, 0.7])})
+        expected = (block["size"] * block.fraction).sum()
+        done = mixing._settle(block)
+        assert (done["size"] * done.fraction).sum() == pytest.approx(expected)
+        assert done.fraction.isin([0.0, 1.0]).sum() >= len(sizes) - 1
+        small, fraction = sum(sizes[1:]), block.fraction[0]
+        # What is left when the large one is in or out and all small ones make up for it.
+        least = min(max(0, 5000 * (1 - fraction) - small * fraction),
+                    max(0, 5000 * fraction - small * (1 - fraction)))
+        left_over = abs((done["size"] * (done.fraction >= 0.5)).sum() - expected)
+        assert left_over <= least + 20
+
+
 def test_odd_rows(spark):
     rows = [(i, "w " * (i % 50), "s" if i % 3 else None, 1, "x") for i in range(300)]
     rows += [(300, None, "s", 1, "x"), (None, "no id", "t", 1, "x"), (5, "same row", "t", 1, "x"),
