@@ -102,6 +102,8 @@ def _encoded(tokens: list[bytes]):
                     [piece.column("doc_id"), pa.array(np.diff(cuts)),
                      pa.array([packed[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])],
                               pa.binary())], ["doc_id", "n_tokens", "token_ids"])
+            # Freed buffers of one batch would otherwise stay with the worker during the next.
+            pa.default_memory_pool().release_unused()
     return encode
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECE_TOKENS = 400_000
+PIECE_TOKENS = 100_000
 
 # White space as the tokenizer libraries have it (Unicode's White_Space).
 _SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
