@@ -8,7 +8,7 @@ Both are one-row-per-key tables, so joins to them never multiply orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.missing import is_missing_text
@@ -132,6 +132,47 @@ def monthly_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFra
                       (F.col("n_buyers") / F.col("cohort_size")).alias("retention"))
 
 
+def open_orders_by_day(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders still on their way, and those of them overdue, at the end of each day.
+
+    An order is open from the day it was bought to the day before it was delivered,
+    and overdue from its estimated day on. Orders that ended without a delivery time
+    are left out; others without one stay open. Each order becomes a few changes of
+    the state's totals, which are summed per day before the running sum, so that one
+    holds a row per day and not per order. Days on which a state neither bought nor
+    received anything are absent.
+    """
+    current = latest_order_records(orders).select(
+        "customer_id", status_key("order_status").alias("status"),
+        *[utc_date(parse_timestamp(column)).alias(name) for name, column in (
+            ("bought", "order_purchase_timestamp"), ("delivered", "order_delivered_customer_date"),
+            ("due", "order_estimated_delivery_date"))])
+    ended = F.coalesce(F.col("status").isin("delivered", "canceled", "unavailable"), F.lit(False))
+    states = customers_dedup(customers).select("customer_id", state_code("customer_state").alias("state"))
+    counted = (current.where(F.col("bought").isNotNull() & (F.col("delivered").isNotNull() | ~ended))
+               .join(states, "customer_id"))
+
+    def change(day: F.Column, **totals: int) -> F.Column:
+        return F.struct(day.alias("day"), *[F.lit(totals.get(name, 0)).alias(name) for name in (
+            "n_bought", "n_delivered", "n_open", "n_overdue")])
+
+    bought, delivered, due = F.col("bought"), F.col("delivered"), F.col("due")
+    arrived, late = delivered.isNotNull(), due.isNotNull()
+    # An order delivered before it was bought or due opens and closes on the same day.
+    changes = F.array(
+        change(bought, n_bought=1, n_open=1), change(delivered, n_delivered=1),
+        change(F.when(arrived, F.greatest(delivered, bought)), n_open=-1),
+        change(F.when(late, F.greatest(due, bought)), n_overdue=1),
+        change(F.when(arrived & late, F.greatest(delivered, due, bought)), n_overdue=-1))
+    per_day = (counted.select("state", F.inline(changes)).where(F.col("day").isNotNull())
+               .groupBy("state", "day").agg(*[F.sum(c).alias(c) for c in (
+                   "n_bought", "n_delivered", "n_open", "n_overdue")]))
+    so_far = Window.partitionBy("state").orderBy("day")
+    return per_day.select(
+        "state", "day", "n_bought", "n_delivered", F.sum("n_open").over(so_far).alias("n_open"),
+        F.sum("n_overdue").over(so_far).alias("n_overdue")).where("n_bought > 0 OR n_delivered > 0")
+
+
 def late_handover_rate_by_seller_state(items: DataFrame, orders: DataFrame,
                                        sellers: DataFrame) -> DataFrame:
     """Share of sold items handed to the carrier after their shipping limit, per
@@ -216,6 +257,10 @@ def customer_rfm_job(spark: SparkSession, source_dir: str) -> DataFrame:
                         read_bronze(spark, source_dir, "order_payments"))
 
 
+def open_orders_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return open_orders_by_day(*read_tables(spark, source_dir, "shop_orders", "customers"))
+
+
 def monthly_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_cohort_retention(*read_tables(spark, source_dir, "shop_orders", "customers"))
 
@@ -328,3 +373,21 @@ SELECT state, CAST(count(*) AS BIGINT) AS n_items,
          AS avg_hours,
        max(epoch_us(handed) - epoch_us(approved)) / 3600000000.0 AS max_hours
 FROM j WHERE approved IS NOT NULL AND handed IS NOT NULL GROUP BY state"""
+
+OPEN_ORDERS_BY_DAY_SQL = "WITH " + _sql.LATEST_ORDERS + ",\n" + _sql.CUSTOMERS_DEDUP + f""",
+o AS (
+  SELECT {_sql.state_code('c.customer_state')} AS state,
+         CAST({_sql.parse_ts('l.order_purchase_timestamp')} AS DATE) AS bought,
+         CAST({_sql.parse_ts('l.order_delivered_customer_date')} AS DATE) AS delivered,
+         CAST({_sql.parse_ts('l.order_estimated_delivery_date')} AS DATE) AS due,
+         coalesce(lower(trim(l.order_status)) IN ('delivered', 'canceled', 'unavailable'), false) AS ended
+  FROM latest l JOIN cust c ON l.customer_id = c.customer_id),
+counted AS (SELECT * FROM o WHERE bought IS NOT NULL AND (delivered IS NOT NULL OR NOT ended)),
+days AS (SELECT state, bought AS day FROM counted
+         UNION SELECT state, delivered FROM counted WHERE delivered IS NOT NULL)
+SELECT d.state, d.day, count(*) FILTER (WHERE bought = day) AS n_bought,
+       count(*) FILTER (WHERE delivered = day) AS n_delivered,
+       count(*) FILTER (WHERE bought <= day AND (delivered IS NULL OR delivered > day)) AS n_open,
+       count(*) FILTER (WHERE bought <= day AND (delivered IS NULL OR delivered > day) AND due <= day)
+         AS n_overdue
+FROM days d JOIN counted c ON d.state IS NOT DISTINCT FROM c.state GROUP BY ALL"""
