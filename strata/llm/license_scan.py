@@ -31,22 +31,55 @@ MORE_PHRASES = {
     "lesser general public license": "lgpl",
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "common development and distribution license": "cddl",
+    "boost software license": "bsl",
+    "open font license": "ofl",
+    "artistic license": "artistic",
+    "zlib license": "zlib",
     "mit license": "mit",
     "apache license": "apache",
     "bsd license": "bsd",
     "isc license": "isc",
-    "creative commons": "cc",
-    "cc by nc": "cc-by-nc",
-    "cc by nd": "cc-by-nd",
-    "cc by sa": "cc-by-sa",
     "public domain": "public-domain",
+    "creative commons": "cc",
+    "creative commons zero": "cc0",
+    "creativecommons org publicdomain zero": "cc0",
+    "creativecommons org publicdomain mark": "public-domain",
+}
+# Sentences that licences without a name in their text open with.
+OPENINGS = {
+    "permission is hereby granted free of charge to any person obtaining a copy of this software":
+        "mit",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy":
+        "bsl",
+    "redistribution and use in source and binary forms with or without modification are permitted":
+        "bsd",
+    "distribute this software for any purpose with or without fee is hereby granted provided that":
+        "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "this software is provided as is without any express or implied warranty": "zlib",
 }
+# Terms of Creative Commons licences: short, and in full.
+CC_TERMS = {
+    "by": "attribution",
+    "by sa": "attribution sharealike",
+    "by nd": "attribution noderivatives",
+    "by nc": "attribution noncommercial",
+    "by nc sa": "attribution noncommercial sharealike",
+    "by nc nd": "attribution noncommercial noderivatives",
+}
+CC_PHRASES = {
+    phrase: "cc-" + short.replace(" ", "-") for short, full in CC_TERMS.items()
+    for phrase in (f"cc {short}", f"creativecommons org licenses {short}", f"creative commons {full}")}
+KNOWN_PHRASES = MORE_PHRASES | OPENINGS | CC_PHRASES | BASE_PHRASES
 TAG = "spdx license identifier"
 # How much a licence asks of those who use the text, by the start of its label.
 OBLIGATIONS = {
-    "public-domain": 0.0, "unlicense": 0.0, "cc0": 0.0,
-    "mit": 0.1, "apache": 0.1, "bsd": 0.1, "isc": 0.1,
-    "cc": 0.2, "cc-by": 0.2, "mpl": 0.4, "epl": 0.4, "lgpl": 0.4, "cc-by-sa": 0.5,
+    "public-domain": 0.0, "unlicense": 0.0, "cc0": 0.0, "0bsd": 0.0,
+    "mit": 0.1, "apache": 0.1, "bsd": 0.1, "isc": 0.1, "bsl": 0.1, "zlib": 0.1,
+    "cc": 0.2, "cc-by": 0.2, "ofl": 0.2, "artistic": 0.3,
+    "mpl": 0.4, "epl": 0.4, "cddl": 0.4, "lgpl": 0.4, "eupl": 0.5, "cc-by-sa": 0.5,
     "gpl": 0.6, "agpl": 0.7, "cc-by-nc": 0.8, "cc-by-nd": 0.8, "reserved": 1.0,
 }
 UNKNOWN_OBLIGATION = 0.5
@@ -58,6 +91,13 @@ _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(
 _TAGGED = re.compile(r"spdx-license-identifier:?((?:(?!spdx-license-identifier)[^\r\n])*)",
                      re.IGNORECASE)
 _EXPRESSION_PART = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
+# Identifiers that may follow a tag, by family, and the exceptions after ``with``.
+_IDENTIFIER = re.compile(
+    r"mit(-0)?|isc|0bsd|zlib|unlicense|x11|ncsa|postgresql|wtfpl|bsd-[1-4]-clause(-[a-z-]+)?"
+    r"|(apache|artistic|bsl|cc0|cddl|epl|eupl|mpl|ofl|php|psf|python)-\d\.\d+"
+    r"|[al]?gpl-\d\.\d(\+|-only|-or-later)?"
+    r"|cc-by(-nc)?(-nd|-sa)?-\d\.\d(-[a-z]+)?|licenseref-[a-z0-9.-]+")
+_EXCEPTION = re.compile(r"[a-z0-9.-]+-(exception|note)(-[0-9.]+)?")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 
 
@@ -68,10 +108,10 @@ def obligation(label: str) -> float:
 
 
 def evaluate_expression(expression: str) -> tuple[list[str], float]:
-    """Labels and obligation of a licence expression such as ``(MIT OR GPL-2.0) AND BSD``.
+    """Labels and obligation of a licence expression such as ``(MIT OR GPL-2.0) AND ISC``.
 
-    Reading stops where the text is no longer an expression; an operator left
-    without a side is ignored, an empty expression asks nothing.
+    Reading stops at the first word that is no known identifier or operator; an
+    operator left without a side is ignored, an empty expression asks nothing.
     """
     labels: list[str] = []
     values: list[float] = []
@@ -98,9 +138,11 @@ def evaluate_expression(expression: str) -> tuple[list[str], float]:
                 apply()
             operators.append(part)
             wants_value = True
-        elif wants_value and part not in _BINDING and part != ")":
-            if not (operators and operators[-1] == "with"):
-                labels.append(part)
+        elif wants_value and operators[-1:] == ["with"] and _EXCEPTION.fullmatch(part):
+            values.append(0.0)
+            wants_value = False
+        elif wants_value and operators[-1:] != ["with"] and _IDENTIFIER.fullmatch(part):
+            labels.append(part)
             values.append(obligation(part))
             wants_value = False
         else:
@@ -114,10 +156,9 @@ def evaluate_expression(expression: str) -> tuple[list[str], float]:
 
 def _scanner() -> Callable[[str], tuple]:
     automaton = ahocorasick.Automaton()
-    for phrase in (*BASE_PHRASES, *MORE_PHRASES, TAG):
+    for phrase in (*KNOWN_PHRASES, TAG):
         automaton.add_word(f" {phrase} ", phrase)
     automaton.make_automaton()
-    known = BASE_PHRASES | MORE_PHRASES
 
     def scan(text: str) -> tuple:
         words = text.encode().translate(_WORD_BYTES).split()
@@ -129,9 +170,11 @@ def _scanner() -> Callable[[str], tuple]:
             return len(words), [], [], 0.0
         spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 0x20)
         starts = np.searchsorted(spaces, [start for start, _ in found]).tolist()
-        places = [{"phrase": phrase, "word": word}
-                  for word, (_, phrase) in zip(starts, found) if phrase != TAG]
-        labels = {known[place["phrase"]] for place in places}
+        # Longer phrases end later, so the last one noted for a word is its longest.
+        longest = dict(zip(starts, (phrase for _, phrase in found)))
+        places = [{"phrase": phrase, "word": word} for word, (_, phrase) in zip(starts, found)
+                  if phrase != TAG and (phrase in BASE_PHRASES or longest[word] == phrase)]
+        labels = {KNOWN_PHRASES[place["phrase"]] for place in places}
         score = max(map(obligation, labels), default=0.0)
         if any(phrase == TAG for _, phrase in found):
             for expression in _TAGGED.findall(text):
@@ -163,7 +206,8 @@ def license_notices(documents: DataFrame, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``places`` (each notice
     phrase and the position of its first word), ``labels`` and ``score``, the
-    heaviest obligation found (0 without any).
+    heaviest obligation found (0 without any). Of phrases that start at the same
+    word, the longest counts, and those of ``BASE_PHRASES`` always do.
 
     Words are runs of ASCII letters in lower case, digits and non-ASCII
     characters. Null counts as empty. Other columns are ignored.

@@ -62,11 +62,34 @@ def test_odd_texts(spark):
     ("(MIT OR Apache-2.0) AND GPL-3.0-only", ["mit", "apache-2.0", "gpl-3.0-only"], 0.6),
     ("GPL-2.0-only WITH Classpath-exception-2.0", ["gpl-2.0-only"], 0.3),
     ("(((MIT", ["mit"], 0.1), ("MIT OR", ["mit"], 0.1), (") and", [], 0.0), ("", [], 0.0),
-    ("MIT */ trailing words", ["mit"], 0.1),
+    ("MIT */ trailing words", ["mit"], 0.1), ("see below", [], 0.0),
+    ("MIT or later", ["mit"], 0.1), ("MIT WITH pleasure", ["mit"], 0.1),
+    ("LicenseRef-House-1 AND 0BSD", ["licenseref-house-1", "0bsd"], 0.5),
 ])
 def test_expressions(expression, labels, value):
     assert evaluate_expression(expression) == (labels, pytest.approx(value))
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+     "of this software and associated documentation files", ["mit"]),
+    ("# Redistribution and use in source and binary forms, with or without\n"
+     "# modification, are permitted provided that", ["bsd"]),
+    (" * Redistribution and use in source and binary forms, with or without\n"
+     " * modification, are permitted provided that", ["bsd"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+     "without fee is hereby granted, provided that the above", ["isc"]),
+    ("<a href='https://creativecommons.org/licenses/by-nc-sa/4.0/'>", ["cc-by-nc-sa"]),
+    ("https://creativecommons.org/publicdomain/zero/1.0/", ["cc0"]),
+    ("Creative Commons Attribution-ShareAlike 4.0", ["cc-by-sa"]),
+    ("CC BY-NC 4.0", ["cc-by", "cc-by-nc"]),
+    ("SPDX-License-Identifier: see below", []),
+    ("permission is hereby granted to redistribute the soup", []),
+])
+def test_notices_without_a_tag(spark, text, labels):
+    documents = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert license_notices(documents).first().labels == labels
+
+
 def test_no_rows(spark):
     assert license_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
