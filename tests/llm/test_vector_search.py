@@ -80,6 +80,28 @@ def test_recall_with_many_lists(spark, monkeypatch):
     assert hits >= 0.9 * 10 * 100
 
 
+def test_queries_in_sparse_regions_find_their_neighbours(spark):
+    """Most vectors lie in tight clusters, whose neighbours any search finds; a few lie alone."""
+    random = np.random.default_rng(1)
+    points = random.normal(size=(20_000, 32))
+    clustered = random.random(len(points)) < 0.9
+    centres = 20 * random.normal(size=(100, 32))
+    points[clustered] = (centres[random.integers(0, 100, clustered.sum())]
+                         + 0.01 * random.normal(size=(clustered.sum(), 32)))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)),
+                                              "embedding": list(points)}))
+    found = {}
+    for r in nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    alone = [i for i in range(0, len(points), 100) if not clustered[i]]
+    hits = 0
+    for query_id in alone:
+        gaps = ((points - points[query_id]) ** 2).sum(1)
+        gaps[query_id] = np.inf
+        hits += len(found[query_id] & set(np.argsort(gaps)[:10].tolist()))
+    assert len(alone) > 10 and hits >= 0.9 * 10 * len(alone)
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_neighbours(empty, empty).count() == 0
