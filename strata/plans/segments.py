@@ -32,8 +32,14 @@ def segment_pipeline(k: int = 5, seed: int = 7) -> Pipeline:
 
 
 def customer_segments(rfm: DataFrame, k: int = 5, model_path: str | None = None) -> DataFrame:
-    """Assign each buyer a segment number 0..k-1; optionally store the model."""
-    features = rfm_features(rfm)
+    """Assign each buyer a segment number 0..k-1; optionally store the model.
+
+    Scaling, clustering and assigning each read all buyers, so these are stored
+    once instead of being joined and summed anew every time.
+    """
+    path = f"{run_folder(rfm.sparkSession, 'customer_segments')}/rfm"
+    rfm.write.parquet(path)
+    features = rfm_features(rfm.sparkSession.read.parquet(path))
     model: PipelineModel = segment_pipeline(k).fit(features)
     if model_path:
         model.write().overwrite().save(model_path)

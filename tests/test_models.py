@@ -57,6 +57,21 @@ def test_segments_tell_kinds_of_buyers_apart(spark):
     assert all(len(s) == 1 for s in segments) and len(set.union(*segments)) == 3
 
 
+def test_segments_work_out_each_buyer_once(spark):
+    """Buyers come out of joins and sums over all orders, so repeating that is costly."""
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def spent(number):
+        worked_out.add(1)
+        return float(number)
+
+    rfm = spark.range(60).select(
+        F.col("id").cast("string").alias("customer_unique_id"), (F.col("id") % 9).cast("int").alias("recency_days"),
+        (F.col("id") % 4).alias("frequency"), spent("id").alias("monetary"))
+    assert len(customer_segments(rfm, k=3).collect()) == 60 and worked_out.value == 60
+
+
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_delivery_days_beat_the_mean_of_the_zip_prefix(spark, folder, workdir):
     tables = read_tables(spark, os.path.join(data_root(), folder), "shop_orders", "customers",
