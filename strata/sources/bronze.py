@@ -2,7 +2,8 @@
 
 The document store of a deployment can be any Spark data source that holds
 JSON-like records (``format`` and ``options`` pass through); the default is
-JSON Lines files, which need no connector.
+JSON Lines files, which need no connector. They are compressed, because every
+document repeats its keys.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import types as T
 
 from strata.functions.missing import normalize_missing
 
-JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
+JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8", "compression": "gzip"}
 
 
 def rows_to_documents(df: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Cells are written so that every value survives a round trip: quotes are
 doubled (RFC 4180), outer spaces are kept, NULL is an empty unquoted cell and
-an empty string is ``""``. Values containing line breaks are quoted. Files that
-hold such values can only be read from their start, one task each; all others
-are split among tasks.
+an empty string is ``""``. Values containing line breaks are quoted. Tables that
+arrive as text without such values are split among tasks; with them, a file can
+only be read from its start. Files written here are compressed and therefore read
+by one task each, as they were written by one.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from strata.session import run_independent
 
 CSV_WRITE_OPTIONS = {
+    "compression": "gzip",
     "header": "true",
     "quote": '"',
     "escape": '"',

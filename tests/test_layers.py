@@ -197,3 +197,13 @@ def test_a_large_file_without_broken_lines_is_read_by_several_tasks(spark, workd
         assert raw.read_raw_text(spark, f"{workdir}/t.csv").where("id = 'x'").first().text == "two\nlines"
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_text_layers_are_stored_compressed(spark, workdir):
+    rows = spark.range(5_000).select(F.lit("the same long text in every row").alias("name"))
+    raw.write_raw(rows, f"{workdir}/raw")
+    bronze.write_documents(rows, f"{workdir}/bronze")
+    for layer, plain in (("raw", 32 * 5_000), ("bronze", 43 * 5_000)):
+        files = [f"{workdir}/{layer}/{name}" for name in os.listdir(f"{workdir}/{layer}")]
+        assert 0 < sum(map(os.path.getsize, files)) < plain / 5
+    assert raw.read_raw_text(spark, f"{workdir}/raw").distinct().collect() == rows.distinct().collect()
