@@ -39,8 +39,10 @@ from strata.sources.tables import read_source
 # Fragments that the overlap of a candidate pair is counted in, one after the other.
 OVERLAP_FRAGMENTS = 4
 
-# Parts in which signatures are brought together, one after the other.
+# Parts in which signatures are brought together, one after the other, and passes
+# over the texts that make them. A pass makes the signatures of several parts.
 SIGNATURE_PARTS = 4
+SIGNATURE_PASSES = 2
 
 # 64-bit words of a set's bitmap.
 BITMAP_WORDS = 8
@@ -171,12 +173,14 @@ def _lists(values: np.ndarray, owners: np.ndarray, rows: int) -> pa.ListArray:
                                     pa.array(values[order].view(np.int64)))
 
 
-def _signed(length: int, percent: int):
+def _signed(length: int, percent: int, turn: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
                 values, bounds = shingle_sets(piece.column("text"), length)
                 signatures, owners = segment_signatures(values, bounds, percent)
+                chosen = signatures % np.uint64(SIGNATURE_PASSES) == turn
+                signatures, owners = signatures[chosen], owners[chosen]
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), piece.column("row_key"), pa.array(np.diff(bounds)),
                      _set_ids(values, bounds), _bitmaps(values, bounds),
@@ -290,12 +294,14 @@ def _left_over(members: DataFrame, centres: DataFrame, labels: DataFrame, profil
                percent: int) -> DataFrame:
     """Pairs that share a segment, may link, lie in different components and were
     not compared with each other as centre and member."""
-    labelled = (members.join(labels, "set_id", "left")
+    # With a centre and one more set, a segment has no further pair.
+    labelled = (members.where("width > 2").join(labels, "set_id", "left")
                 .withColumn("label", F.coalesce("label", "set_id")))
     mains = (centres.join(labels, F.col("centre") == F.col("set_id"), "left")
              .select("signature", "centre", F.coalesce("label", "centre").alias("main")))
     placed = labelled.join(mains, "signature").where(F.col("set_id") != F.col("centre"))
-    open_signatures = placed.where(F.col("label") != F.col("main")).select("signature").distinct()
+    open_signatures = (placed.groupBy("signature").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+                       .where("least != most").select("signature"))
     known = placed.join(open_signatures, "signature", "left_semi").join(profiles, "set_id")
 
     # Partners are found by size class, so that a probe meets only rows of a fitting size.
@@ -372,20 +378,27 @@ def _grouped(documents: DataFrame, words_per_shingle: int, percent: int, id_colu
     keyed = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
                              _row_key(id_column, text_column))
     id_type = keyed.schema["doc_id"].dataType.simpleString()
-    signed = stored(keyed.mapInArrow(
-        _signed(words_per_shingle, percent),
-        f"doc_id {id_type}, row_key long, n_shingles long, set_id long, "
-        "bitmap array<long>, signatures array<long>"), folder, "signed")
-    sets = stored(signed.drop("signatures"), folder, "sets")
-
-    # Signatures take more room than all else here, so they are moved in parts.
-    signature = signed.select(F.explode("signatures").alias("signature"), "set_id")
-    members = reduce(DataFrame.unionByName, [stored(
-        signature.where(F.pmod("signature", F.lit(SIGNATURE_PARTS)) == part)
-        .repartitionByRange("signature", "set_id").sortWithinPartitions("signature", "set_id")
-        .mapInArrow(_shared_runs, "signature long, set_id long"), folder, f"shared-{part}")
-        for part in range(SIGNATURE_PARTS)]).distinct()
-    discard(spark, folder, "signed")
+
+    def in_part(part: int) -> Column:
+        return F.pmod("signature", F.lit(SIGNATURE_PARTS)) == part
+
+    # Signatures take more room than all else here, so they are made and moved in parts.
+    shared_parts = []
+    for turn in range(SIGNATURE_PASSES):
+        signed = stored(keyed.mapInArrow(
+            _signed(words_per_shingle, percent, turn),
+            f"doc_id {id_type}, row_key long, n_shingles long, set_id long, "
+            "bitmap array<long>, signatures array<long>"), folder, f"signed-{turn}")
+        if turn == 0:
+            sets = stored(signed.drop("signatures"), folder, "sets")
+        signature = signed.select(F.explode("signatures").alias("signature"), "set_id")
+        shared_parts += [stored(
+            signature.where(in_part(part))
+            .repartitionByRange("signature", "set_id").sortWithinPartitions("signature", "set_id")
+            .mapInArrow(_shared_runs, "signature long, set_id long"), folder, f"shared-{part}")
+            for part in range(turn, SIGNATURE_PARTS, SIGNATURE_PASSES)]
+        discard(spark, folder, f"signed-{turn}")
+    members = reduce(DataFrame.unionByName, shared_parts).distinct()
     shared = (members.groupBy("signature").agg(F.count(F.lit(1)).alias("width"))
               .where("width > 1"))
     members = stored(members.join(shared, "signature"), folder, "members")
@@ -419,12 +432,15 @@ def _grouped(documents: DataFrame, words_per_shingle: int, percent: int, id_colu
     links = links_among(stored(_central_pairs(members, centres, profiles, percent),
                                folder, "central-pairs"), "central")
     labels = stored(_components(links), folder, "labels")
-    more_pairs = stored(_left_over(members, centres, labels, profiles, percent),
-                        folder, "other-pairs")
+    # Here every set goes to its segments with its bitmap, so this is done in parts too.
+    more_pairs = reduce(DataFrame.unionByName, [stored(
+        _left_over(members.where(in_part(part)), centres.where(in_part(part)), labels, profiles, percent),
+        folder, f"other-pairs-{part}") for part in range(SIGNATURE_PARTS)]).distinct()
     if not more_pairs.isEmpty():
         links = links.unionByName(links_among(more_pairs, "other"))
         labels = stored(_components(links), folder, "all-labels")
-    discard(spark, folder, "members", "centres", "profiles", "central-pairs", "other-pairs")
+    discard(spark, folder, "members", "centres", "profiles", "central-pairs",
+            *[f"other-pairs-{part}" for part in range(SIGNATURE_PARTS)])
     return _with_components(sets, labels)
 
 

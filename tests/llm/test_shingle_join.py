@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from strata.llm import shingle_join
 from strata.llm.shingle_join import near_duplicate_components
 
 
@@ -74,3 +75,22 @@ def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     result = near_duplicate_components(empty)
     assert result.columns == ["doc_id", "n_shingles", "component_id"] and result.count() == 0
+
+
+def test_signatures_of_all_texts_are_never_stored_at_once(spark, monkeypatch):
+    """They take more room than the texts, so they would decide how much disk is needed."""
+    held = []
+
+    def counted(df, folder, name, store=shingle_join.stored):
+        table = store(df, folder, name)
+        if "signatures" in table.columns:
+            held.append(table.selectExpr("coalesce(sum(size(signatures)), 0)").first()[0])
+        return table
+
+    monkeypatch.setattr(shingle_join, "stored", counted)
+    texts = [(i, " ".join(f"w{i}x{j}" for j in range(200))) for i in range(20)]
+    texts.append((20, texts[0][1] + " end"))
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.near_duplicate_components(documents).collect()}
+    assert found == {i: i % 20 for i in range(21)}
+    assert sum(held) > 1_000 and max(held) < 0.6 * sum(held)
