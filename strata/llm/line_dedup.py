@@ -3,7 +3,8 @@
 Lines become 128-bit hashes, range-partitioned by hash and sorted by hash,
 document and position. One pass over each partition sees a line's documents in
 order and decides which occurrences go. What comes back to a document is a
-compressed bitmap of the lines it keeps.
+compressed bitmap of the lines it keeps. Only texts that lose lines move to meet
+their bitmap; the others pass through where they were read.
 
 A very common line spans partitions. A pass settles what it can see in full;
 the few lines at a partition's edges are settled from their total counts.
@@ -32,6 +33,10 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 NO_ID = -2 ** 63
 LINE_COLUMNS = ["hash", "hash2", "doc", "row_key", "position"]
 
+# Bits of the table that tells which rows may lose lines. It takes 8 MB however many
+# rows there are; when it fills up, more texts than necessary move.
+MARK_BITS = 2 ** 26
+
 
 def _line_hashes(min_chars: int):
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,17 +179,39 @@ def repeated_line_bitmaps(documents: DataFrame, min_chars: int = 40, min_documen
     return bitmaps
 
 
+def _mark() -> Column:
+    return F.pmod("row_key", F.lit(MARK_BITS))
+
+
+def _with_marks(rows: DataFrame, marked: DataFrame) -> DataFrame:
+    """``rows`` with a column ``is_marked``: true for each ``row_key`` in ``marked``,
+    and for a few others that share a bit with one of them."""
+    marks = (marked.groupBy(F.bitmap_bucket_number(_mark()).alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(_mark())).alias("bits")))
+    position = F.bitmap_bit_position(_mark())
+    byte = F.substring("bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))
+    bit = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (position % 8).cast("int"))
+    return (rows.withColumn("bucket", F.bitmap_bucket_number(_mark()))
+            .join(F.broadcast(marks), "bucket", "left")
+            .withColumn("is_marked", F.coalesce(bit == 1, F.lit(False))).drop("bucket", "bits"))
+
+
 def _cleaned(documents: DataFrame, min_chars: int, min_documents: int,
              id_column: str, text_column: str) -> DataFrame:
     """Each row as a struct ``document``, with its ``kept_text`` and ``n_dropped``."""
     bitmaps = repeated_line_bitmaps(documents, min_chars, min_documents, id_column, text_column)
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns])
                             .alias("document"), _row_key(id_column, text_column).alias("row_key"))
+    rows = _with_marks(rows, bitmaps)
     text = F.col("document").getField(text_column)
     shortened = F.when(F.col("keep_lines").isNotNull(), text)
-    return rows.join(bitmaps, "row_key", "left").select(
-        "document", F.coalesce("n_dropped", F.lit(0).cast("long")).alias("n_dropped"),
-        F.coalesce(_kept_lines(shortened, "keep_lines"), text).alias("kept_text"))
+    none = F.lit(0).cast("long")
+    # Joined by a shuffle at every size, so that disk and memory grow with the documents.
+    changed = (rows.where("is_marked").join(bitmaps.hint("merge"), "row_key", "left")
+               .select("document", F.coalesce("n_dropped", none).alias("n_dropped"),
+                       F.coalesce(_kept_lines(shortened, "keep_lines"), text).alias("kept_text")))
+    return changed.unionByName(rows.where("NOT is_marked").select(
+        "document", none.alias("n_dropped"), text.alias("kept_text")))
 
 
 def remove_repeated_lines(documents: DataFrame, min_chars: int = 40, min_documents: int = 5,

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm.line_dedup import (LINE_COLUMNS, REPEATED_LINES_SQL, _first_occurrences,
                                    remove_repeated_lines, repeated_lines_job)
@@ -65,6 +66,30 @@ def test_one_partition_settles_its_inner_lines(batch_rows):
     assert {r["hash"] for r in out if not r["settled"]} == {1}
 
 
+def test_only_texts_that_lose_lines_move(spark):
+    """Rows that keep all lines stay with those they were read with, also where
+    nothing is small enough to broadcast."""
+    own = F.concat(F.lit("a line that only this one of the documents has, number "), F.col("id"))
+    shared = F.lit("\na line that every tenth of the documents has as well")
+    documents = spark.range(0, 400, numPartitions=4).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") % 10 == 0, F.concat(own, shared)).otherwise(own).alias("text"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = (remove_repeated_lines(documents)
+                .select("doc_id", "text", F.spark_partition_id().alias("place")).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r.doc_id for r in rows) == list(range(400))
+    assert [r.doc_id for r in rows if "\n" in r.text] == [390]
+    origins = defaultdict(set)
+    for row in rows:
+        if row.doc_id % 10:
+            origins[row.place].add(row.doc_id // 100)
+    assert sorted(map(list, origins.values())) == [[0], [1], [2], [3]]
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert remove_repeated_lines(empty).count() == 0
