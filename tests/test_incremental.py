@@ -14,7 +14,8 @@ from strata.plans.silver import build_fact_orders
 from strata.plans import incremental
 from strata.plans.gold import revenue_by_state
 from strata.plans.incremental import incremental_refresh, new_layers
-from strata.plans.upsert import Dimensions, merge_orders, read_merged_silver, silver_tables
+from strata.plans.upsert import (Dimensions, merge_orders, merge_records, read_merged_silver,
+                                 silver_tables)
 from strata.schemas import ORDER_TABLES, source_schema
 from strata.sources import versioned
 from strata.streaming import orders as so
@@ -134,6 +135,35 @@ def test_a_stopped_merge_changes_nothing_until_it_is_repeated(spark, workdir, mo
     assert versioned.read_versioned(spark, tables.orders).count() == 2
 
 
+def test_merged_rows_are_read_back_alone(spark, workdir):
+    """Records that a merge wrote come from its own partitions, not from the whole table."""
+    first = spark.createDataFrame([_order("o1", "c1", "shipped", "2019-01-01 10:00:00")], ORDER_DDL)
+    batch = spark.createDataFrame([_order("o2", "c2", "created", "2019-01-05 10:00:00")], ORDER_DDL)
+    table = _tables(spark, workdir).orders
+    merge_records(spark, table, first, first.select("order_id"))
+    before = set(spark.table(table.name).inputFiles())
+    records = merge_records(spark, table, batch, batch.select("order_id"))
+    assert _same(records, batch.select(*records.columns))
+    assert before and not before & set(records.inputFiles())
+
+
+def test_other_tables_rows_leave_order_records_alone(spark, workdir):
+    """A late payment or item rebuilds an order's fact rows, not its record."""
+    first = spark.createDataFrame([_order("o1", "c1", "shipped", "2019-01-01 10:00:00"),
+                                   _order("o2", "c2", "created", "2019-03-05 10:00:00")], ORDER_DDL)
+    batch = spark.createDataFrame([_order("o4", "c1", "created", "2019-06-05 10:00:00")], ORDER_DDL)
+    dims, tables = _dims(spark), _tables(spark, workdir)
+    merge_orders(spark, tables, first, dims)
+    records = set(spark.table(tables.orders.name).inputFiles())
+    facts = set(spark.table(tables.facts.name).inputFiles())
+    merge_orders(spark, tables, batch, dims, spark.createDataFrame([("o1",)], "order_id string"))
+    assert records and records < set(spark.table(tables.orders.name).inputFiles())
+    assert not facts <= set(spark.table(tables.facts.name).inputFiles())
+    expected = build_fact_orders(first.unionByName(batch), dims.items, dims.products,
+                                 dims.customers, dims.payments)
+    assert _same(read_merged_silver(spark, tables), expected)
+
+
 # ---- daily loads of all tables ---------------------------------------------------
 
 def _late_rows(spark):
