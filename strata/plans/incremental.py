@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from strata.operators.dedup import ORDER_COLUMNS
 from strata.operators.quality import require_schema
 from strata.plans.refresh import publish_revenue_by_state
-from strata.plans.upsert import (Dimensions, SilverTables, merge_orders, read_merged_silver,
-                                 silver_tables)
+from strata.plans.upsert import (Dimensions, SilverTables, has_facts, merge_orders,
+                                 read_merged_silver, silver_tables)
 from strata.schemas import (ORDER_TABLES, SILVER_INPUT_COLUMNS, SOURCE_SCHEMAS, source_schema)
 from strata.session import run_folder, run_independent
 from strata.sources import bronze, raw
-from strata.sources.versioned import merged_loads
+from strata.sources.versioned import COMPRESSION, merged_loads
 
 LOAD = "load"
 
@@ -65,7 +65,8 @@ def add_load(spark: SparkSession, batch: dict[str, DataFrame], layers: Increment
         bronze.write_documents(
             bronze.typed_bronze(raw.read_raw_text(spark, folder, multi_line=True),
                                 source_schema(name)),
-            f"{bronze.bronze_path(layers.bronze_dir, name)}/{LOAD}={load}", "parquet")
+            f"{bronze.bronze_path(layers.bronze_dir, name)}/{LOAD}={load}", "parquet",
+            {"compression": COMPRESSION})
     run_independent({name: (lambda name=name: land(name)) for name in batch})
 
 
@@ -90,7 +91,9 @@ def merge_into_silver(spark: SparkSession, layers: IncrementalLayers, load: str)
     """Rebuild the fact rows of all orders that the rows of ``load`` touch."""
     tables = {name: _bronze(spark, layers, name) for name in ORDER_TABLES}
     new = {name: df.where(F.col(LOAD) == load) for name, df in tables.items()}
-    affected = touched_orders(new, tables["order_items"], tables["shop_orders"])
+    # Before anything is merged, only the load's own orders can have fact rows.
+    affected = touched_orders(new, tables["order_items"], tables["shop_orders"]) \
+        if has_facts(spark, layers.silver) else None
     # An order's current record is chosen among its rows as they were exported.
     exported = raw.read_raw_text(spark, _load_folder(layers, "shop_orders", load), ORDER_COLUMNS,
                                  multi_line=True)

@@ -201,6 +201,13 @@ def _rebuilt(loads):
                                               t["customers"], t["order_payments"]))
 
 
+def test_first_load_looks_for_no_older_orders(spark, monkeypatch):
+    loads = _late_rows(spark)
+    monkeypatch.setattr(incremental, "touched_orders", None)
+    layers = new_layers(spark, "test_first_load")
+    assert _same(incremental_refresh(spark, loads[0], layers, "day-1"), _rebuilt(loads[:1]))
+
+
 def test_late_rows_of_every_table_reach_older_orders(spark):
     loads = _late_rows(spark)
     layers = new_layers(spark, "test_late_rows")
